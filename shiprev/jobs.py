@@ -10,12 +10,17 @@ views named like the tables; the test suite runs both and compares them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiprev.operators import aggregates, checks, filters, joins
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.operators import ordering
+from shiprev import storage
+from shiprev.plans import ingest
 from shiprev.plans import shipping_priority as sp
+from shiprev.sources import feed, sinks
 from shiprev.sources.tables import read_tables, stream_tables
 
 
@@ -401,3 +406,58 @@ def match_release_delay(spark: SparkSession, folder: str, **params) -> DataFrame
     """How long each matched line waited for its order and customer to arrive."""
     c, o, l = _qualifying(spark, folder, **params)
     return checks.match_release_delay(c, o, l)
+
+
+# -- raw delimited feed ----------------------------------------------------
+
+
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_tables(spark, folder, "feed_lines")["feed_lines"]
+
+
+def scan_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed customer feed lines as typed rows, by the fixed positional layout."""
+    return feed.scan(_feed(spark, folder), "customer")
+
+
+def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed orders feed lines as typed rows, by the fixed positional layout."""
+    return feed.scan(_feed(spark, folder), "orders")
+
+
+def scan_lineitem(spark: SparkSession, folder: str) -> DataFrame:
+    """Well-formed lineitem feed lines as typed rows, by the fixed positional layout."""
+    return feed.scan(_feed(spark, folder), "lineitem")
+
+
+def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every malformed feed line with its reason and first offending field."""
+    return feed.rejects(_feed(spark, folder))
+
+
+def shipping_priority_from_feed(spark: SparkSession, folder: str, output: str | None = None, **params) -> DataFrame:
+    """The query over the parsed feed: writes the sorted result and the quarantined lines
+    under ``output`` (replacing what was there) and returns the written result, sorted."""
+    lines = _feed(spark, folder)
+    c, o, l = feed.parsed_relations(lines)
+    out = output or storage.fresh_folder(spark, "shipping_priority_from_feed")
+    sinks.write_parquet(sp.shipping_priority(c, o, l, **params), os.path.join(out, "result"))
+    sinks.write_parquet(feed.rejects(lines), os.path.join(out, "rejects"))
+    return spark.read.parquet(os.path.join(out, "result")).orderBy(*ordering.revenue_order())
+
+
+def sink_overwrite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Writes the query result as comma-separated text lines to ``output``, replacing
+    earlier content, and returns the lines as written."""
+    c, o, l = stream_tables(spark, folder)
+    out = output or storage.fresh_folder(spark, "shipping_priority_text")
+    sinks.write_text(sinks.result_lines(sp.shipping_priority(c, o, l)), out)
+    return sinks.read_text_lines(spark, out)
+
+
+def ingest_feed(spark: SparkSession, folder: str, warehouse: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Loads pending feed files into typed tables under ``warehouse`` and returns the
+    per-file load log. Running it again loads nothing new."""
+    target = warehouse or storage.fresh_folder(spark, "feed_warehouse")
+    ingest.ingest(spark, _feed(spark, folder), target, max_files=max_files)
+    return ingest.file_summary(spark, target)
