@@ -446,6 +446,26 @@ def shipping_priority_from_feed(spark: SparkSession, folder: str, output: str |
     return spark.read.parquet(os.path.join(out, "result")).orderBy(*ordering.revenue_order())
 
 
+SINK_OVERWRITE_SQL = """
+WITH r AS (
+  SELECT l_orderkey,
+         CAST(SUM(l_extendedprice * (1 - l_discount)) AS DECIMAL(31,4)) AS revenue,
+         o_orderdate, o_shippriority
+  FROM cust_stream
+  JOIN order_stream ON o_custkey = c_custkey
+  JOIN line_stream ON l_orderkey = o_orderkey
+  WHERE c_mktsegment = 'BUILDING'
+    AND o_orderdate < DATE '1995-03-15'
+    AND l_shipdate > DATE '1993-03-15'
+  GROUP BY l_orderkey, o_orderdate, o_shippriority
+)
+SELECT concat_ws(',', coalesce(CAST(l_orderkey AS VARCHAR), ''), coalesce(CAST(revenue AS VARCHAR), ''),
+                 coalesce(strftime(o_orderdate, '%Y-%m-%d'), ''), coalesce(CAST(o_shippriority AS VARCHAR), ''))
+       AS line
+FROM r
+"""
+
+
 def sink_overwrite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Writes the query result as comma-separated text lines to ``output``, replacing
     earlier content, and returns the lines as written."""

@@ -42,13 +42,17 @@ def classify(feed: DataFrame, relation: str) -> DataFrame:
     """Parses the feed lines of one relation.
 
     Output: ``file_name, line_no, received_at, line, relation, status, reason,
-    field`` and the relation's typed columns (null unless ``status`` is loaded).
+    field`` and the relation's typed columns, which are complete only when
+    ``status`` is loaded (a rejected line may carry some typed fields).
     """
     layout = schemas.LAYOUTS[relation]
     rows = feed.where(F.col("file_name").startswith(relation + "/"))
     is_tbl = F.col("file_name").endswith(".tbl")
     fields = F.when(is_tbl, tbl_fields(F.col("line"))).otherwise(csv_fields(F.col("line")))
-    staged = rows.withColumn("_fields", fields)
+    # Exploding a one-element array yields the same row once, but as a Generate
+    # node: the optimizer cannot inline the tokenizer into the many expressions
+    # (and pushed-down filters) that read the fields, so each line is split once.
+    staged = rows.select("*", F.explode(F.array(fields)).alias("_fields"))
 
     f = F.col("_fields")
     count_ok = F.coalesce(F.size(f) == len(layout), F.lit(False))
@@ -65,7 +69,7 @@ def classify(feed: DataFrame, relation: str) -> DataFrame:
     reason = F.when(skipped, None).when(~count_ok, F.lit(FIELD_COUNT)).otherwise(first_reason)
     status = F.when(skipped, F.lit(SKIPPED)).when(reason.isNotNull(), F.lit(REJECTED)).otherwise(F.lit(LOADED))
 
-    out = staged.select(
+    return staged.select(
         "file_name",
         "line_no",
         "received_at",
@@ -76,11 +80,6 @@ def classify(feed: DataFrame, relation: str) -> DataFrame:
         F.when(skipped | ~count_ok, None).otherwise(first_field).alias("field"),
         *values,
     )
-    # Typed values only for loaded lines.
-    return out.select(
-        *[c for c in out.columns if c not in {n for n, _ in layout}],
-        *[F.when(F.col("status") == LOADED, F.col(n)).alias(n) for n, _ in layout],
-    )
 
 
 def scan(feed: DataFrame, relation: str) -> DataFrame:
