@@ -1,0 +1,203 @@
+"""Continuous forms of the query's operators over insert-only streams.
+
+No watermark is set: order and ship dates are business dates, not arrival
+times, and a customer may arrive days after its orders, so no row is ever too
+late and join state keeps every qualifying row. Filters and projections run
+before the joins to keep that state small; use the RocksDB state store when
+it outgrows executor memory.
+
+The running total needs ordered, per-group state that Spark's built-in
+aggregates cannot produce after a stream-stream join, so it is a
+``applyInPandasWithState`` function: per micro-batch, each group's new matches
+arrive as Arrow batches, are ordered by release time and numbered on from the
+``seq`` and total kept in the group's state.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shiprev.functions.revenue import line_revenue
+from shiprev.operators.filters import (
+    ORDERED_BEFORE,
+    SEGMENT,
+    SHIPPED_AFTER,
+    filter_order_date,
+    filter_segment,
+    filter_ship_date,
+)
+
+GROUP_COLUMNS = ["l_orderkey", "o_orderdate", "o_shippriority"]
+SCALE = 10_000  # revenue is kept in state as a whole number of ten-thousandths
+
+
+# -- first sighting ---------------------------------------------------------
+
+FIRST_SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("c_custkey", T.LongType()),
+        T.StructField("c_mktsegment", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+    ]
+)
+
+
+def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    earliest = None
+    for frame in batches:
+        m = frame["arrived_at"].min()
+        earliest = m if earliest is None or m < earliest else earliest
+    if state.exists or earliest is None:
+        return
+    state.update((True,))
+    yield pd.DataFrame({"c_custkey": [key[0]], "c_mktsegment": [key[1]], "arrived_at": [earliest]})
+
+
+def stream_distinct(customers: DataFrame, segment: str = SEGMENT) -> DataFrame:
+    """Each qualifying ``(c_custkey, c_mktsegment)`` once, the first time it is seen.
+
+    Keys already emitted stay in checkpointed state, so copies arriving later,
+    even after a restart, are dropped; ``arrived_at`` is the earliest arrival
+    among the qualifying copies of the batch that first holds the key.
+    """
+    rows = filter_segment(customers, segment).select("c_custkey", "c_mktsegment", "arrived_at")
+    return rows.groupBy("c_custkey", "c_mktsegment").applyInPandasWithState(
+        _first_seen, FIRST_SEEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# -- joins ------------------------------------------------------------------
+
+
+def stream_join_customer_orders(
+    customers: DataFrame,
+    orders: DataFrame,
+    segment: str = SEGMENT,
+    ordered_before: dt.date | str = ORDERED_BEFORE,
+) -> DataFrame:
+    """Each pair of a qualifying customer row and order row, emitted once when the later
+    of the two arrives, with ``released_at`` = that later arrival."""
+    c = filter_segment(customers, segment).select(
+        "c_custkey", "c_mktsegment", F.col("arrived_at").alias("c_arrived_at")
+    )
+    o = filter_order_date(orders, ordered_before).select(
+        "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority", F.col("arrived_at").alias("o_arrived_at")
+    )
+    pairs = c.join(o, F.col("c_custkey") == F.col("o_custkey"), "inner")
+    return pairs.select(
+        "c_custkey",
+        "c_mktsegment",
+        "o_orderkey",
+        "o_orderdate",
+        "o_shippriority",
+        F.greatest("c_arrived_at", "o_arrived_at").alias("released_at"),
+    )
+
+
+def stream_join_order_lines(
+    customers: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
+    segment: str = SEGMENT,
+    ordered_before: dt.date | str = ORDERED_BEFORE,
+    shipped_after: dt.date | str = SHIPPED_AFTER,
+) -> DataFrame:
+    """Each three-way match, emitted once when the last of its rows arrives, with
+    ``released_at`` = the latest arrival of its customer, order and line rows."""
+    pairs = stream_join_customer_orders(customers, orders, segment, ordered_before).withColumnRenamed(
+        "released_at", "pair_released_at"
+    )
+    l = filter_ship_date(lines, shipped_after).select(
+        "l_orderkey",
+        "l_linenumber",
+        "l_extendedprice",
+        "l_discount",
+        "l_shipdate",
+        F.col("arrived_at").alias("l_arrived_at"),
+    )
+    matches = pairs.join(l, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
+    return matches.select(
+        "c_custkey",
+        "o_orderkey",
+        "o_orderdate",
+        "o_shippriority",
+        "l_linenumber",
+        "l_extendedprice",
+        "l_discount",
+        "l_shipdate",
+        F.greatest("pair_released_at", "l_arrived_at").alias("released_at"),
+    )
+
+
+# -- running total ----------------------------------------------------------
+
+UPDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("l_orderkey", T.LongType()),
+        T.StructField("o_orderdate", T.DateType()),
+        T.StructField("o_shippriority", T.IntegerType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("released_at", T.TimestampType()),
+        T.StructField("revenue", T.DecimalType(31, 4)),
+    ]
+)
+RUNNING_STATE = "seq long, total long, has_value boolean"
+
+
+def _to_revenue(units: int) -> decimal.Decimal:
+    return decimal.Decimal(int(units)).scaleb(-4)
+
+
+def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    frame = pd.concat(list(batches), ignore_index=True)
+    if frame.empty:
+        return
+    frame = frame.sort_values("released_at", kind="stable")
+    seq, total, has_value = state.get if state.exists else (0, 0, False)
+    units = frame["units"].to_numpy(dtype="int64")
+    present = frame["has_term"].to_numpy(dtype=bool)
+    totals = total + units.cumsum()
+    seen = has_value | present.cumsum().astype(bool)
+    n = len(frame)
+    state.update((seq + n, int(totals[-1]), bool(seen[-1])))
+    yield pd.DataFrame(
+        {
+            "l_orderkey": [key[0]] * n,
+            "o_orderdate": [key[1]] * n,
+            "o_shippriority": [key[2]] * n,
+            "seq": range(seq + 1, seq + n + 1),
+            "released_at": frame["released_at"].to_numpy(),
+            "revenue": [_to_revenue(t) if s else None for t, s in zip(totals, seen)],
+        }
+    )
+
+
+def running_revenue_updates(matches: DataFrame) -> DataFrame:
+    """The update log: one row per match with its group's ``seq`` and revenue so far.
+
+    ``matches`` carries ``o_orderkey, o_orderdate, o_shippriority, l_extendedprice,
+    l_discount, released_at``. Within a group, ``seq`` counts matches in release
+    order across batches and restarts; a null term adds nothing and revenue stays
+    null until the first non-null term. A match's term enters the state as a whole
+    number of ten-thousandths, so sums are exact.
+    """
+    term = line_revenue()
+    prepared = matches.select(
+        F.col("o_orderkey").alias("l_orderkey"),
+        "o_orderdate",
+        "o_shippriority",
+        "released_at",
+        F.coalesce((term * SCALE).cast("long"), F.lit(0).cast("long")).alias("units"),
+        term.isNotNull().alias("has_term"),
+    )
+    return prepared.groupBy(*GROUP_COLUMNS).applyInPandasWithState(
+        _running, UPDATE_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
+    )

@@ -18,8 +18,13 @@ def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library too; they inherit PYTHONPATH from the JVM.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH")] if p)
     scratch = tempfile.mkdtemp(prefix="shiprev-tests-")
     session = (
         SparkSession.builder.master("local[*]")
