@@ -53,7 +53,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v else None
+        return format(v.normalize(), "f") if v == v else None
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

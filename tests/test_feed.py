@@ -115,7 +115,7 @@ def feed_rows(folder):
 
 def norm(v):
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize())
+        return format(v.normalize(), "f")
     if isinstance(v, dt.date):
         return v.isoformat()
     return v
