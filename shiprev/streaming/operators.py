@@ -160,7 +160,9 @@ def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     frame = pd.concat(list(batches), ignore_index=True)
     if frame.empty:
         return
-    frame = frame.sort_values("released_at", kind="stable")
+    # Matches released at the same instant are taken smallest term first, so a
+    # replayed batch numbers them the same way.
+    frame = frame.sort_values(["released_at", "has_term", "units"], kind="stable")
     seq, total, has_value = state.get if state.exists else (0, 0, False)
     units = frame["units"].to_numpy(dtype="int64")
     present = frame["has_term"].to_numpy(dtype=bool)
