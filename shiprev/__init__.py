@@ -1,0 +1 @@
+"""Shipping-priority revenue analysis on Spark: tables, raw feeds and continuous streams."""
