@@ -6,6 +6,14 @@ late and join state keeps every qualifying row. Filters and projections run
 before the joins to keep that state small; use the RocksDB state store when
 it outgrows executor memory.
 
+Both joins are salted: a hot parent (one customer with a large share of all
+orders, one order with a large share of all lines) would otherwise keep all of
+its children in one state partition. Each child row gets a salt from a hash
+of its own columns (so a replayed batch salts it the same way) and each parent
+row is replicated once per salt value, so the children of one key spread over
+``salts`` state partitions while every child still meets every parent copy
+exactly once. Parents are the smaller side, so the replication is cheap.
+
 The running total needs ordered, per-group state that Spark's built-in
 aggregates cannot produce after a stream-stream join, so it is a
 ``applyInPandasWithState`` function: per micro-batch, each group's new matches
@@ -36,6 +44,7 @@ from shiprev.operators.filters import (
 )
 
 GROUP_COLUMNS = ["l_orderkey", "o_orderdate", "o_shippriority"]
+SALTS = 8  # state partitions a hot join key is spread over
 SCALE = 10_000  # revenue is kept in state as a whole number of ten-thousandths
 
 
@@ -77,21 +86,31 @@ def stream_distinct(customers: DataFrame, segment: str = SEGMENT) -> DataFrame:
 # -- joins ------------------------------------------------------------------
 
 
+def _salt(*cols: str, salts: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(salts)).cast("int")
+
+
+def _replicate(salts: int):
+    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+
+
 def stream_join_customer_orders(
     customers: DataFrame,
     orders: DataFrame,
     segment: str = SEGMENT,
     ordered_before: dt.date | str = ORDERED_BEFORE,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Each pair of a qualifying customer row and order row, emitted once when the later
     of the two arrives, with ``released_at`` = that later arrival."""
     c = filter_segment(customers, segment).select(
-        "c_custkey", "c_mktsegment", F.col("arrived_at").alias("c_arrived_at")
+        "c_custkey", "c_mktsegment", F.col("arrived_at").alias("c_arrived_at"), _replicate(salts).alias("c_salt")
     )
     o = filter_order_date(orders, ordered_before).select(
-        "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority", F.col("arrived_at").alias("o_arrived_at")
+        "o_orderkey", "o_custkey", "o_orderdate", "o_shippriority", F.col("arrived_at").alias("o_arrived_at"),
+        _salt("o_orderkey", "o_orderdate", "arrived_at", salts=salts).alias("o_salt"),
     )
-    pairs = c.join(o, F.col("c_custkey") == F.col("o_custkey"), "inner")
+    pairs = c.join(o, (F.col("c_custkey") == F.col("o_custkey")) & (F.col("c_salt") == F.col("o_salt")), "inner")
     return pairs.select(
         "c_custkey",
         "c_mktsegment",
@@ -109,12 +128,13 @@ def stream_join_order_lines(
     segment: str = SEGMENT,
     ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Each three-way match, emitted once when the last of its rows arrives, with
     ``released_at`` = the latest arrival of its customer, order and line rows."""
-    pairs = stream_join_customer_orders(customers, orders, segment, ordered_before).withColumnRenamed(
-        "released_at", "pair_released_at"
-    )
+    pairs = stream_join_customer_orders(customers, orders, segment, ordered_before, salts).select(
+        "*", F.col("released_at").alias("pair_released_at"), _replicate(salts).alias("p_salt")
+    ).drop("released_at")
     l = filter_ship_date(lines, shipped_after).select(
         "l_orderkey",
         "l_linenumber",
@@ -122,8 +142,11 @@ def stream_join_order_lines(
         "l_discount",
         "l_shipdate",
         F.col("arrived_at").alias("l_arrived_at"),
+        _salt("l_linenumber", "l_extendedprice", "l_discount", "l_shipdate", "arrived_at", salts=salts).alias("l_salt"),
+    )
+    matches = pairs.join(
+        l, (F.col("o_orderkey") == F.col("l_orderkey")) & (F.col("p_salt") == F.col("l_salt")), "inner"
     )
-    matches = pairs.join(l, F.col("o_orderkey") == F.col("l_orderkey"), "inner")
     return matches.select(
         "c_custkey",
         "o_orderkey",
