@@ -29,17 +29,28 @@ from shiprev.sources import sinks
 from shiprev.sources.tables import read_table
 from shiprev.streaming import jobs as sj
 
-# Settings applied when the launcher did not set them.
+# Session settings applied when the launcher did not set them.
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Join and running-total state grows with the data: keep it off the heap.
+    # (A checkpoint keeps the provider it was started with.)
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+# Context settings, fixed when the context starts.
+CONTEXT_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def session(app: str) -> SparkSession:
-    spark = SparkSession.builder.appName(app).getOrCreate()
+    builder = SparkSession.builder.appName(app)
+    for key, value in CONTEXT_DEFAULTS.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -408,6 +408,31 @@ def match_release_delay(spark: SparkSession, folder: str, **params) -> DataFrame
     return checks.match_release_delay(c, o, l)
 
 
+HOT_KEYS_SQL = """
+WITH k AS (
+  SELECT 'cust_stream' AS relation, 'c_custkey' AS key_column, c_custkey AS key FROM cust_stream WHERE c_custkey IS NOT NULL
+  UNION ALL
+  SELECT 'order_stream', 'o_custkey', o_custkey FROM order_stream WHERE o_custkey IS NOT NULL
+  UNION ALL
+  SELECT 'line_stream', 'l_orderkey', l_orderkey FROM line_stream WHERE l_orderkey IS NOT NULL
+), c AS (
+  SELECT relation, key_column, key, COUNT(*) AS rows,
+         SUM(COUNT(*)) OVER (PARTITION BY relation) AS total
+  FROM k GROUP BY relation, key_column, key
+), r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY relation ORDER BY rows DESC, key) AS position FROM c
+)
+SELECT relation, key_column, CAST(position AS BIGINT) AS position, CAST(key AS BIGINT) AS key,
+       CAST(rows AS BIGINT) AS rows, rows / total AS share
+FROM r WHERE position <= 10
+"""
+
+
+def hot_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """The join-key values holding the most rows of each stream table: sizes skew handling."""
+    return checks.hot_keys(*stream_tables(spark, folder), top=top)
+
+
 # -- raw delimited feed ----------------------------------------------------
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprev.operators.joins import COPIES, collapse, expand
@@ -107,3 +107,42 @@ def match_release_delay(customers: DataFrame, orders: DataFrame, lines: DataFram
         COPIES,
     )
     return expand(out)
+
+
+# Join keys whose rows a hot key would pile into one task: (relation, key column).
+JOIN_KEYS = [
+    ("cust_stream", "c_custkey"),
+    ("order_stream", "o_custkey"),
+    ("line_stream", "l_orderkey"),
+]
+
+
+def hot_keys(customers: DataFrame, orders: DataFrame, lines: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` join-key values holding the most rows of each stream table, with their share.
+
+    Counts are partial+final aggregates; the top rows per table come from a
+    distributed top-k, so only ``top`` rows per table are ever numbered together.
+    Null keys join nothing and are left out. Output: ``relation, key_column,
+    position, key, rows, share`` (share of the table's rows with a non-null key).
+    """
+    frames = {"cust_stream": customers, "order_stream": orders, "line_stream": lines}
+    parts = []
+    for relation, column in JOIN_KEYS:
+        keyed = frames[relation].select(F.col(column).alias("key")).where(F.col("key").isNotNull())
+        counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows"))
+        # The table's row count as a scalar subquery: one value, no join.
+        total = keyed.select(F.count(F.lit(1))).scalar()
+        top_rows = counts.orderBy(F.col("rows").desc(), F.col("key").asc()).limit(int(top))
+        ranked = top_rows.select(
+            F.lit(relation).alias("relation"),
+            F.lit(column).alias("key_column"),
+            F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("key").asc())).cast("long").alias("position"),
+            F.col("key").cast("long").alias("key"),
+            F.col("rows").cast("long").alias("rows"),
+            (F.col("rows") / total).alias("share"),
+        )
+        parts.append(ranked)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

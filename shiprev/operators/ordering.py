@@ -5,9 +5,9 @@ holding a third of all rows (or a global ranking with no group at all) would
 run in a single task. :func:`running_totals` instead range-partitions the rows
 by ``(group, order)`` so a large group is cut into several chunks, numbers and
 sums rows inside each ``(group, chunk)``, and adds the counts and sums of the
-earlier chunks of the same group. The per-chunk summary has at most one row per
-group and chunk, and any group has at most ``chunks`` of them, so the window
-that turns it into offsets never holds more than ``chunks`` rows per group.
+earlier chunks of the same group. Only groups cut by a chunk boundary have
+earlier chunks, so those offsets form a table of at most two rows per chunk,
+small enough to broadcast whatever the data size.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def running_totals(
         n, *[F.col(g).asc_nulls_first() for g in groups], *order
     ).withColumn("_chunk", F.spark_partition_id())
     # The chunk of a row depends on the sampled range bounds, so it is fixed once
-    # by a reliable checkpoint; both branches below then read the same chunks.
+    # by a reliable checkpoint; every branch below then reads the same chunks.
     ranged = materialize(ranged)
 
     part = [*groups, "_chunk"]
@@ -79,18 +79,36 @@ def running_totals(
         local = local.withColumn("_ls", F.sum("_v").over(frame))
         sums.append(F.sum("_v").alias("_cs"))
 
-    sizes = ranged.groupBy(*part).agg(*sums)
+    # Only a group cut by a chunk boundary needs the totals of its earlier chunks,
+    # and such a group is the first or last group of some chunk. There are at
+    # most 2 * n of those, and each chunk holds at most two of them, so the
+    # offset table below has at most 2 * n rows and is broadcast.
+    if groups:
+        key = F.struct(*[F.col(g) for g in groups])
+        ends = ranged.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+        edges = (
+            ends.select(F.col("_first.*")).union(ends.select(F.col("_last.*"))).distinct()
+            .toDF(*[f"_e{i}" for i in range(len(groups))])
+        )
+        edge_rows = ranged.join(
+            F.broadcast(edges), [ranged[g].eqNullSafe(edges[f"_e{i}"]) for i, g in enumerate(groups)], "left_semi"
+        )
+    else:
+        edge_rows = ranged
+    sizes = edge_rows.groupBy(*part).agg(*sums)
     earlier = (Window.partitionBy(*groups) if groups else Window).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offset_cols = [F.coalesce(F.sum("_cn").over(earlier), F.lit(0)).alias("_on")]
+    offset_cols = [F.sum("_cn").over(earlier).alias("_on")]
     if value is not None:
         offset_cols.append(F.sum("_cs").over(earlier).alias("_os"))
-    offsets = sizes.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(part)], *offset_cols)
+    offsets = sizes.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(part)], *offset_cols).where(
+        F.col("_on").isNotNull()
+    )
 
     cond = [local[c].eqNullSafe(offsets[f"_k{i}"]) for i, c in enumerate(part)]
-    joined = local.join(offsets, cond, "inner")
-    out = joined.withColumn(count_name, (F.col("_on") + F.col("_ln")).cast("long"))
+    joined = local.join(F.broadcast(offsets), cond, "left")
+    out = joined.withColumn(count_name, (F.coalesce(F.col("_on"), F.lit(0)) + F.col("_ln")).cast("long"))
     if value is not None:
         out = out.withColumn(sum_name or "running_sum", add_nullable(F.col("_os"), F.col("_ls")))
     drop = ["_v", "_chunk", "_ln", "_ls", "_cn", "_on", "_os", *[f"_k{i}" for i in range(len(part))]]

@@ -28,6 +28,35 @@ REJECTED = "rejected"
 LOADED = "loaded"
 
 
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Splits whole-file text rows (``value`` plus the file ``_metadata``) into numbered lines:
+    ``file_name`` (``<relation>/<file>``), ``line_no`` (from 1), ``line``, ``received_at``
+    (the file's modification time). A final line break ends the last line; it does
+    not start an empty one."""
+    path_parts = F.split(F.col("_metadata.file_path"), "/")
+    named = files.select(
+        F.concat_ws("/", F.element_at(path_parts, -2), F.element_at(path_parts, -1)).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.regexp_replace(F.col("value"), r"\r?\n\z", "").alias("text"),
+    )
+    lines = named.select(
+        "file_name",
+        "received_at",
+        F.posexplode(F.split(F.col("text"), r"\r?\n", -1)).alias("pos", "line"),
+    )
+    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "received_at")
+
+
+def read_files(spark, root: str) -> DataFrame:
+    """The lines of the delimited files under ``root/<relation>/``, in the feed-line shape.
+
+    Each file is read whole (``wholetext``) so that line numbers are exact; a file
+    is one task's input, so files are expected to be of moderate size.
+    """
+    files = spark.read.format("text").option("wholetext", True).option("pathGlobFilter", "*.*")
+    return numbered_lines(files.load(root.rstrip("/") + "/*/"))
+
+
 def relation_of(file_name: Column) -> Column:
     """The folder part of a feed file name, such as ``orders``."""
     return F.substring_index(file_name, "/", 1)

@@ -25,12 +25,14 @@ def result_lines(result: DataFrame) -> DataFrame:
     return result.select(F.concat_ws(",", *fields).alias("line"))
 
 
-def write_text(lines: DataFrame, path: str) -> None:
+def write_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes a one-column ``line`` frame as text files under ``path``, replacing its content.
 
-    A sorted frame keeps its order: part files follow the range partitions.
+    A sorted frame keeps its order: part files follow the range partitions. With
+    ``single_file`` the partitions are concatenated in order into one file, which
+    funnels the whole result through one task: use it for small results only.
     """
-    lines.write.mode("overwrite").text(path)
+    (lines.coalesce(1) if single_file else lines).write.mode("overwrite").text(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -7,9 +7,9 @@ query resumes with the next unread file and never reads a file twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiprev import schemas
+from shiprev.sources import feed
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,18 +31,4 @@ def feed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None
     reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.*")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(root.rstrip("/") + "/*/")
-    path_parts = F.split(F.col("_metadata.file_path"), "/")
-    named = files.select(
-        F.concat_ws("/", F.element_at(path_parts, -2), F.element_at(path_parts, -1)).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.regexp_replace(F.col("value"), r"\r?\n\z", "").alias("text"),
-    )
-    lines = named.select(
-        "file_name",
-        "received_at",
-        F.posexplode(F.split(F.col("text"), r"\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "received_at"
-    )
+    return feed.numbered_lines(reader.load(root.rstrip("/") + "/*/"))

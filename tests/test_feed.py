@@ -241,3 +241,22 @@ def test_ingest_feed_loads_each_file_once(spark, scratch):
         assert sorted(rows_of(table), key=sort_key) == sorted(rows_of(feed.scan(lines, relation)), key=sort_key)
     rejected = ingest.loaded_table(spark, warehouse, "rejects").count()
     assert rejected == feed.rejects(lines).count() == int(summary.rejected.sum())
+
+
+def test_files_in_folders_read_like_the_line_table(spark, scratch):
+    """Feed lines written out as files per relation folder parse to the same rows."""
+    folder = data_dir("sf0.01")
+    frame = pd.read_parquet(os.path.join(folder, "feed_lines.parquet"))
+    root = os.path.join(scratch, "feed")
+    for name, group in frame.groupby("file_name"):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(group.sort_values("line_no").line) + "\n")
+    from_files = feed.read_files(spark, root)
+    table = spark.read.schema(schemas.FEED_LINES).parquet(os.path.join(folder, "feed_lines.parquet"))
+    for relation in feed.RELATIONS:
+        assert sorted(rows_of(feed.scan(from_files, relation)), key=sort_key) == sorted(
+            rows_of(feed.scan(table, relation)), key=sort_key
+        )
+    assert sorted(rows_of(feed.rejects(from_files)), key=sort_key) == sorted(rows_of(feed.rejects(table)), key=sort_key)

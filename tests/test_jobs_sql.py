@@ -33,6 +33,7 @@ CASES = {
     "key_conflicts": (jobs.key_conflicts, jobs.KEY_CONFLICTS_SQL, False),
     "orphan_rows": (jobs.orphan_rows, jobs.ORPHAN_ROWS_SQL, False),
     "match_release_delay": (jobs.match_release_delay, jobs.MATCH_RELEASE_DELAY_SQL, False),
+    "hot_keys": (jobs.hot_keys, jobs.HOT_KEYS_SQL, False),
 }
 
 
