@@ -91,7 +91,8 @@ class RevenueSink:
             if self.text_log:
                 text = log.select(
                     _text_line([F.col(c) for c in ["l_orderkey", "o_orderdate", "o_shippriority", "seq"]]
-                               + [F.date_format("released_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
+                               + [F.date_format(F.to_utc_timestamp("released_at", F.current_timezone()),
+                                                "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
                                   F.col("revenue")]).alias("value"),
                     "batch_id",
                 )
