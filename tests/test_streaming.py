@@ -46,7 +46,7 @@ def final(spark, out):
     return sorted(rows_of(snap))
 
 
-@pytest.mark.parametrize("order", ["col", "loc"])
+@pytest.mark.parametrize("order", ["col", "clo", "ocl", "olc", "lco", "loc"])
 def test_any_arrival_order_gives_the_batch_answer(spark, scratch, order):
     arrivals = Arrivals(spark, scratch)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
