@@ -90,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     _query_args(s)
     s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     s.add_argument("--trigger", default="1 minute")
+    s.add_argument("--max-files-per-trigger", type=int, default=None)
 
     f = sub.add_parser("stream-feed", help="continuous query over arriving delimited files")
     for name in ("feed-root", "output", "checkpoint"):
@@ -97,6 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     _query_args(f)
     f.add_argument("--continuous", action="store_true")
     f.add_argument("--trigger", default="1 minute")
+    f.add_argument("--max-files-per-trigger", type=int, default=None)
 
     a = parser.parse_args(argv)
     spark = session(f"shiprev-{a.command}")
@@ -118,13 +120,15 @@ def main(argv: list[str] | None = None) -> int:
     elif a.command == "stream":
         q = sj.start_shipping_priority(
             spark, a.customers, a.orders, a.lines, a.output, a.checkpoint,
-            available_now=not a.continuous, processing_time=a.trigger, **_params(a),
+            available_now=not a.continuous, processing_time=a.trigger,
+            max_files_per_trigger=a.max_files_per_trigger, **_params(a),
         )
         q.awaitTermination()
     else:
         main_q, quarantine = sj.start_shipping_priority_from_feed(
             spark, a.feed_root, a.output, a.checkpoint,
-            available_now=not a.continuous, processing_time=a.trigger, **_params(a),
+            available_now=not a.continuous, processing_time=a.trigger,
+            max_files_per_trigger=a.max_files_per_trigger, **_params(a),
         )
         main_q.awaitTermination()
         quarantine.awaitTermination()

@@ -119,14 +119,27 @@ def scan(feed: DataFrame, relation: str) -> DataFrame:
 
 def rejects(feed: DataFrame) -> DataFrame:
     """Every malformed line of every relation, with the reason and first offending field."""
-    parts = [
-        classify(feed, r).where(F.col("status") == REJECTED)
-        .select("file_name", "line_no", "relation", "reason", "field", "line")
-        for r in RELATIONS
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rejected({r: classify(feed, r) for r in RELATIONS})
 
 
 def parsed_relations(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Typed customer, orders and lineitem rows of the feed, in that order."""
     return scan(feed, "customer"), scan(feed, "orders"), scan(feed, "lineitem")
+
+
+def loaded(classified: DataFrame, relation: str) -> DataFrame:
+    """The typed rows of an already classified relation (see :func:`classify`)."""
+    names = [n for n, _ in schemas.LAYOUTS[relation]]
+    return classified.where(F.col("status") == LOADED).select("file_name", "line_no", *names)
+
+
+def rejected(classified: dict[str, DataFrame]) -> DataFrame:
+    """The malformed lines of already classified relations, as :func:`rejects` lists them."""
+    parts = [
+        c.where(F.col("status") == REJECTED).select("file_name", "line_no", "relation", "reason", "field", "line")
+        for c in classified.values()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -95,16 +95,20 @@ def start_shipping_priority(
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The continuous query over three folders of arriving stream-table files.
 
     Appends every update to ``output/update_log`` and rewrites the sorted
     per-order snapshot (``output/snapshot``) after each batch; see
-    :mod:`shiprev.streaming.snapshot` for reading them.
+    :mod:`shiprev.streaming.snapshot` for reading them. ``max_files_per_trigger``
+    bounds each micro-batch per source, and with it the rows one hot order hands
+    to the running-total function in one batch.
     """
+    n = max_files_per_trigger
     matches = ops.stream_join_order_lines(
-        stream_table(spark, customers, "cust_stream"), stream_table(spark, orders, "order_stream"),
-        stream_table(spark, lines, "line_stream"), segment, ordered_before, shipped_after,
+        stream_table(spark, customers, "cust_stream", n), stream_table(spark, orders, "order_stream", n),
+        stream_table(spark, lines, "line_stream", n), segment, ordered_before, shipped_after,
     )
     updates = ops.running_revenue_updates(matches)
     return _start(updates, checkpoint, available_now, processing_time, "shipping_priority",
