@@ -5,7 +5,8 @@ Under an output folder the sink keeps
 * ``update_log/batch_id=N/``: the batch's update rows, Parquet (and, on request,
   ``update_log_text/batch_id=N/`` with the same rows as comma-separated text);
 * ``snapshot/v=N/``: the full per-order snapshot after batch ``N``, sorted by
-  revenue, written as a new version.
+  revenue, written as a new version; versions the sink wrote in the same run
+  are deleted once two newer ones exist.
 
 Both are keyed by the micro-batch id, so a batch replayed after a failure
 overwrites its own output and nothing is duplicated. A snapshot version is the
@@ -76,9 +77,14 @@ def _text_line(c: list[Column]) -> Column:
 class RevenueSink:
     """``foreachBatch`` handler writing the update log and the next snapshot version."""
 
+    # Versions kept behind the newest one: a replayed batch needs the one before
+    # it, and a reader may still be reading the one before that.
+    KEEP = 2
+
     def __init__(self, output: str, text_log: bool = False):
         self.output = output
         self.text_log = text_log
+        self._written: list[int] = []  # versions written by this sink, in this run
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -114,9 +120,21 @@ class RevenueSink:
             snapshot.orderBy(*revenue_order()).write.mode("overwrite").parquet(
                 _version_path(self.output, batch_id)
             )
+            if batch_id not in self._written:
+                self._written.append(batch_id)
+            self._drop_old_versions(spark, batch_id)
         finally:
             batch.unpersist()
 
+    def _drop_old_versions(self, spark: SparkSession, newest: int) -> None:
+        """Deletes versions this sink wrote itself that are more than ``KEEP`` versions old."""
+        keep = set(v for v in snapshot_versions(spark, self.output) if v <= newest)
+        keep = set(sorted(keep)[-(self.KEEP + 1):])
+        for v in [v for v in self._written if v not in keep and v < newest]:
+            path, fs = _fs(spark, _version_path(self.output, v))
+            fs.delete(path, True)
+            self._written.remove(v)
+
     @staticmethod
     def _write_partition(df: DataFrame, path: str, fmt: str) -> None:
         (

@@ -37,6 +37,12 @@ def test_replayed_batch_and_late_old_update_change_nothing(spark, scratch):
     assert snap == {1: ("30", 3), 2: ("7", 1), 3: ("1", 1)}
     log = rows_of(snapshot.read_update_log(spark, scratch))
     assert len(log) == 6  # batch 0 written once, not twice
+    # Later batches: versions this sink wrote are dropped once two newer ones exist.
+    sink(updates(spark, [(2, 2, 7, "9")]), 3)
+    sink(updates(spark, [(4, 1, 8, "2")]), 4)
+    assert snapshot.snapshot_versions(spark, scratch) == [2, 3, 4]
+    snap = {r[0]: (r[3], r[4]) for r in rows_of(snapshot.read_snapshot(spark, scratch))}
+    assert snap == {1: ("30", 3), 2: ("9", 2), 3: ("1", 1), 4: ("2", 1)}
 
 
 def test_ingest_redoes_a_batch_that_died_before_its_log(spark, scratch):
