@@ -434,6 +434,38 @@ def hot_keys(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     return checks.hot_keys(*stream_tables(spark, folder), top=top)
 
 
+JOIN_STATE_SIZE_SQL = """
+WITH c AS (SELECT c_custkey, min(arrived_at) AS c_first FROM cust_stream
+           WHERE c_mktsegment = 'BUILDING' GROUP BY c_custkey),
+     o AS (SELECT o_orderkey, o.arrived_at AS o_at,
+                  CASE WHEN c_first IS NOT NULL THEN greatest(o.arrived_at, c_first) END AS released_at
+           FROM order_stream o LEFT JOIN c ON o_custkey = c_custkey
+           WHERE o_orderdate < DATE '1995-03-15'),
+     p AS (SELECT o_orderkey, min(released_at) AS p_first FROM o WHERE released_at IS NOT NULL GROUP BY o_orderkey),
+     l AS (SELECT l.arrived_at AS l_at,
+                  CASE WHEN p_first IS NOT NULL THEN greatest(l.arrived_at, p_first) END AS released_at
+           FROM line_stream l LEFT JOIN p ON l_orderkey = o_orderkey
+           WHERE l_shipdate > DATE '1993-03-15'),
+     e AS (SELECT 'order_stream' AS relation, date_trunc('hour', o_at) AS hour, 1 AS a, 0 AS r FROM o
+           UNION ALL SELECT 'order_stream', date_trunc('hour', released_at), 0, 1 FROM o WHERE released_at IS NOT NULL
+           UNION ALL SELECT 'line_stream', date_trunc('hour', l_at), 1, 0 FROM l
+           UNION ALL SELECT 'line_stream', date_trunc('hour', released_at), 0, 1 FROM l WHERE released_at IS NOT NULL),
+     h AS (SELECT relation, hour, sum(a) AS a, sum(r) AS r FROM e GROUP BY relation, hour)
+SELECT relation, hour,
+       CAST(sum(a) OVER w AS BIGINT) AS arrived,
+       CAST(sum(r) OVER w AS BIGINT) AS released,
+       CAST(sum(a) OVER w - sum(r) OVER w AS BIGINT) AS waiting
+FROM h
+WINDOW w AS (PARTITION BY relation ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def join_state_size(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """Per arrival hour, child rows received and still waiting in the continuous join."""
+    c, o, l = _qualifying(spark, folder, **params)
+    return checks.join_state_size(c, o, l)
+
+
 # -- raw delimited feed ----------------------------------------------------
 
 

@@ -146,3 +146,52 @@ def hot_keys(customers: DataFrame, orders: DataFrame, lines: DataFrame, top: int
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def join_state_size(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per arrival hour, how many child rows the continuous join has received and how many
+    still wait for their parents: sizes its state store.
+
+    Inputs are rows that already passed their filters. An order waits from its
+    arrival until the first qualifying row of its customer arrives; a line waits
+    until its order has a qualifying customer, i.e. until the earliest release of
+    any of its customer-order pairs. Rows whose parents never arrive wait forever.
+    Each arrival and release is a +1 event in its hour; per relation the events
+    are summed per hour and accumulated in hour order (one row per hour with an
+    event, so the window holds hours, not rows). Output: ``relation, hour (start
+    of the hour, UTC), arrived, released, waiting`` with cumulative counts.
+    """
+    first_customer = customers.where(F.col("c_custkey").isNotNull()).groupBy("c_custkey").agg(
+        F.min("arrived_at").alias("c_first")
+    )
+    o = orders.select("o_orderkey", "o_custkey", F.col("arrived_at").alias("o_at"))
+    o_rel = o.join(first_customer, o["o_custkey"] == first_customer["c_custkey"], "left").select(
+        "o_orderkey",
+        "o_at",
+        F.when(F.col("c_first").isNotNull(), F.greatest("o_at", "c_first")).alias("released_at"),
+    )
+    pair_first = o_rel.where(F.col("released_at").isNotNull()).groupBy("o_orderkey").agg(
+        F.min("released_at").alias("p_first")
+    )
+    l = lines.select("l_orderkey", F.col("arrived_at").alias("l_at"))
+    l_rel = l.join(pair_first, l["l_orderkey"] == pair_first["o_orderkey"], "left").select(
+        "l_at",
+        F.when(F.col("p_first").isNotNull(), F.greatest("l_at", "p_first")).alias("released_at"),
+    )
+
+    def events(df: DataFrame, relation: str, arrived: str) -> DataFrame:
+        arrivals = df.select(F.date_trunc("hour", arrived).alias("hour"), F.lit(1).alias("a"), F.lit(0).alias("r"))
+        releases = df.where(F.col("released_at").isNotNull()).select(
+            F.date_trunc("hour", "released_at").alias("hour"), F.lit(0).alias("a"), F.lit(1).alias("r")
+        )
+        return arrivals.unionByName(releases).groupBy("hour").agg(
+            F.sum("a").alias("a"), F.sum("r").alias("r")
+        ).select(F.lit(relation).alias("relation"), "*")
+
+    per_hour = events(o_rel, "order_stream", "o_at").unionByName(events(l_rel, "line_stream", "l_at"))
+    upto = Window.partitionBy("relation").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrived = F.sum("a").over(upto).cast("long")
+    released = F.sum("r").over(upto).cast("long")
+    return per_hour.select(
+        "relation", "hour", arrived.alias("arrived"), released.alias("released"), (arrived - released).alias("waiting")
+    )

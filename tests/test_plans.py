@@ -36,7 +36,7 @@ BATCH = [
     "shipping_priority_by_params", "filter_segment", "filter_order_date", "filter_ship_date", "line_revenue_job",
     "join_customer_orders", "join_order_lines", "waiting_orders", "waiting_lines", "order_revenue",
     "distinct_customers", "distinct_lines", "running_revenue", "sort_by_revenue", "key_conflicts", "orphan_rows",
-    "match_release_delay", "hot_keys", "scan_customer", "scan_orders", "scan_lineitem", "feed_rejects",
+    "match_release_delay", "hot_keys", "join_state_size", "scan_customer", "scan_orders", "scan_lineitem", "feed_rejects",
 ]
 
 
