@@ -260,3 +260,24 @@ def test_files_in_folders_read_like_the_line_table(spark, scratch):
             rows_of(feed.scan(table, relation)), key=sort_key
         )
     assert sorted(rows_of(feed.rejects(from_files)), key=sort_key) == sorted(rows_of(feed.rejects(table)), key=sort_key)
+
+
+def test_pipe_and_comma_forms_give_the_same_rows(spark):
+    # Made-up records, each written once comma-separated and once pipe-separated.
+    records = [
+        ["10", "1", "7", "1", "17.00", "24710.35", "0.04", "0.02", "N", "O", "1996-03-13", "1996-02-12", "1996-03-22",
+         "DELIVER IN PERSON", "TRUCK", "egular courts above the"],
+        ["10", "2", "8", "2", "36.00", "56688.12", "0.09", "0.06", "N", "O", "1996-04-12", "1996-02-28", "1996-04-20",
+         "TAKE BACK RETURN", "MAIL", "ly final dependencies: slyly bold"],
+    ]
+    rows = []
+    for i, rec in enumerate(records):
+        quoted = [f'"{x}"' if "," in x else x for x in rec]
+        rows.append((2 * i, "lineitem/a.csv", i + 1, ",".join(quoted), dt.datetime(2026, 1, 5)))
+        rows.append((2 * i + 1, "lineitem/b.tbl", i + 1, "|".join(rec) + "|", dt.datetime(2026, 1, 5)))
+    lines = spark.createDataFrame(rows, schemas.FEED_LINES)
+    got = rows_of(feed.scan(lines, "lineitem"))
+    csv = sorted(r[1:] for r in got if r[0].endswith(".csv"))
+    tbl = sorted(r[1:] for r in got if r[0].endswith(".tbl"))
+    assert csv == tbl and len(csv) == 2
+    assert rows_of(feed.rejects(lines)) == []
