@@ -2,7 +2,9 @@
 
 The per-order sum is taken in two steps. Lines are first summed per order key
 (partial hash aggregate on each map task, then a final one after the shuffle),
-so an order holding millions of lines leaves each map task as one row. The
+so an order holding millions of lines leaves each map task as one row. When
+the qualifying order keys are few enough (counted, then bounded), they are
+broadcast and filter the lines before that shuffle. The
 per-order totals then join the customer-order pairs many-to-one, and each pair
 contributes ``total * copies``. The join's output is already hash-partitioned
 by order key, so the final group-by reuses that partitioning without another
@@ -22,6 +24,13 @@ from shiprev.operators.joins import COPIES, ORDER_COLUMNS, customer_order_counts
 GROUP_COLUMNS = ["l_orderkey", "o_orderdate", "o_shippriority"]
 LINE_TOTAL = "_line_total"
 
+# Largest number of qualifying order keys that is broadcast to filter lines
+# map-side (a hashed set of this many longs stays well under 200 MB).
+BROADCAST_KEY_LIMIT = 5_000_000
+# Orders whose planned size is beyond this are not counted for that broadcast:
+# they hold far more qualifying keys than the limit, and counting would cost a pass.
+COUNT_BUDGET_BYTES = 16 * 1024**3
+
 
 def with_line_revenue(lines: DataFrame) -> DataFrame:
     """Line rows with ``l_orderkey, l_linenumber, l_extendedprice, l_discount, line_revenue``."""
@@ -39,21 +48,53 @@ def line_totals(lines: DataFrame, keys: Sequence[str] = ("l_orderkey",)) -> Data
     return lines.groupBy(*keys).agg(F.sum(line_revenue()).alias(LINE_TOTAL))
 
 
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes; no data is read)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lines_of_qualifying_orders(
+    lines: DataFrame,
+    pairs: DataFrame,
+    orders: DataFrame,
+    key_limit: int = BROADCAST_KEY_LIMIT,
+    count_budget: int = COUNT_BUDGET_BYTES,
+) -> DataFrame:
+    """``lines`` restricted map-side to the order keys of ``pairs`` when those are few.
+
+    The distinct keys are counted first (a job over orders and customers only);
+    up to ``key_limit`` of them are broadcast and semi-joined to the lines before
+    any shuffle, so lines of other orders are never shuffled. Beyond the limit,
+    or when ``orders`` is planned at more than ``count_budget`` bytes so that
+    counting is not worth a pass, the lines are returned as they are: the
+    per-order pre-aggregation then handles them, and the join drops the orders
+    that do not qualify. Either way the result is the same.
+    """
+    if planned_bytes(orders) > count_budget:
+        return lines
+    keys = pairs.select(F.col("o_orderkey").alias("_key")).distinct()
+    if keys.count() > key_limit:
+        return lines
+    return lines.join(F.broadcast(keys), lines["l_orderkey"] == keys["_key"], "left_semi")
+
+
 def order_revenue(
     customers: DataFrame,
     orders: DataFrame,
     lines: DataFrame,
     segment_column: bool = False,
+    key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
     """Revenue per ``(l_orderkey, o_orderdate, o_shippriority)`` over the three-way matches.
 
     Inputs are rows that already passed their filters. With ``segment_column`` the
     groups are also split by ``c_mktsegment``, which then leads the output columns.
-    Output ends with ``revenue decimal(31,4)``.
+    Output ends with ``revenue decimal(31,4)``. ``key_limit`` bounds the order keys
+    broadcast to filter lines before their shuffle (see :func:`lines_of_qualifying_orders`).
     """
     customer_columns = ["c_mktsegment"] if segment_column else []
     pairs = customer_order_counts(customers, orders, ORDER_COLUMNS, customer_columns)
-    totals = line_totals(lines)
+    totals = line_totals(lines_of_qualifying_orders(lines, pairs, orders, key_limit))
     joined = pairs.join(totals, pairs["o_orderkey"] == totals["l_orderkey"], "inner")
     keys = customer_columns + GROUP_COLUMNS
     return joined.groupBy(*keys).agg(
