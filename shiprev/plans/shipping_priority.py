@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprev.functions.revenue import as_revenue, line_revenue
-from shiprev.operators.aggregates import GROUP_COLUMNS, LINE_TOTAL, line_totals, order_revenue
+from shiprev.operators.aggregates import (
+    GROUP_COLUMNS,
+    LINE_TOTAL,
+    line_totals,
+    lines_of_qualifying_orders,
+    order_revenue,
+)
 from shiprev.operators.filters import (
     ORDERED_BEFORE,
     SEGMENT,
@@ -124,7 +130,8 @@ def shipping_priority_by_params(
     segment, orders on the customer key with ``o_orderdate < ordered_before``, and
     per-(order, ship date) line totals with ``l_shipdate > shipped_after``. Lines
     are aggregated per order and ship date before that join, so the line side is
-    bounded by the number of distinct ship dates of an order, not its line count.
+    bounded by the number of distinct ship dates of an order, not its line count;
+    when the orders of all sets are few, their keys filter the lines first.
     """
     n_sets = params.count()
     if n_sets > max_param_sets:
@@ -141,7 +148,8 @@ def shipping_priority_by_params(
         "inner",
     ).select("param_id", *ORDER_COLUMNS, COPIES, "shipped_after", "top_n")
 
-    days = line_totals(lines.where(F.col("l_shipdate").isNotNull()), ["l_orderkey", "l_shipdate"])
+    kept_lines = lines_of_qualifying_orders(lines.where(F.col("l_shipdate").isNotNull()), pairs, o)
+    days = line_totals(kept_lines, ["l_orderkey", "l_shipdate"])
     joined = pairs.join(
         days,
         (pairs["o_orderkey"] == days["l_orderkey"]) & (days["l_shipdate"] > pairs["shipped_after"]),
