@@ -41,10 +41,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _parallelism(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
@@ -61,11 +57,12 @@ def running_totals(
     The sum ignores null terms and stays null until the first non-null term.
     """
     groups = list(groups)
-    n = chunks or _parallelism(df)
     staged = df.withColumn("_v", value) if value is not None else df
-    ranged = staged.repartitionByRange(
-        n, *[F.col(g).asc_nulls_first() for g in groups], *order
-    ).withColumn("_chunk", F.spark_partition_id())
+    sort_keys = [*[F.col(g).asc_nulls_first() for g in groups], *order]
+    # Without a chunk count, adaptive execution sizes the range partitions; it
+    # only merges neighbouring ranges, so every chunk stays a contiguous range.
+    ranged = staged.repartitionByRange(chunks, *sort_keys) if chunks else staged.repartitionByRange(*sort_keys)
+    ranged = ranged.withColumn("_chunk", F.spark_partition_id())
     # The chunk of a row depends on the sampled range bounds, so it is fixed once
     # by a reliable checkpoint; every branch below then reads the same chunks.
     ranged = materialize(ranged)
@@ -81,8 +78,8 @@ def running_totals(
 
     # Only a group cut by a chunk boundary needs the totals of its earlier chunks,
     # and such a group is the first or last group of some chunk. There are at
-    # most 2 * n of those, and each chunk holds at most two of them, so the
-    # offset table below has at most 2 * n rows and is broadcast.
+    # most two per chunk, so the offset table below has at most two rows per
+    # chunk (chunks are bounded by the shuffle partitions) and is broadcast.
     if groups:
         key = F.struct(*[F.col(g) for g in groups])
         ends = ranged.groupBy("_chunk").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))

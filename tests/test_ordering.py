@@ -28,8 +28,9 @@ def brute(rows, with_groups):
     return out
 
 
+@pytest.mark.parametrize("chunks", [5, None])
 @pytest.mark.parametrize("with_groups", [True, False])
-def test_running_totals_match_brute_force(spark, with_groups):
+def test_running_totals_match_brute_force(spark, with_groups, chunks):
     rnd = random.Random(7)
     rows = []
     for _ in range(3000):
@@ -46,7 +47,7 @@ def test_running_totals_match_brute_force(spark, with_groups):
         value=F.col("v"),
         count_name="n",
         sum_name="s",
-        chunks=5,
+        chunks=chunks,
     ).collect()
     want = brute(rows, with_groups)
     seen = {}
