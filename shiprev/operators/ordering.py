@@ -55,6 +55,8 @@ def running_totals(
     Rows are numbered within each ``groups`` value (the whole frame when empty) in
     ``order``. Rows tied on ``order`` get distinct consecutive numbers in any order.
     The sum ignores null terms and stays null until the first non-null term.
+    ``chunks`` fixes the number of range chunks; by default adaptive execution
+    sizes them from the data.
     """
     groups = list(groups)
     staged = df.withColumn("_v", value) if value is not None else df
