@@ -55,3 +55,24 @@ def test_command_parquet_output_matches_query(spark, scratch):
     got = sorted(rows_of(spark.read.parquet(out)), key=str)
     want = sorted(rows_of(jobs.shipping_priority(spark, folder, ordered_before="1998-03-15", shipped_after="1998-03-15")), key=str)
     assert got == want and len(got) > 0
+
+
+def test_stream_command_catches_up_and_resumes(spark, scratch):
+    from shiprev.streaming import snapshot
+    from tests import fixtures as fx
+    from tests.test_streaming import Arrivals
+
+    arrivals = Arrivals(spark, scratch)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    args = [
+        "stream",
+        "--customers", arrivals.inbox["c"], "--orders", arrivals.inbox["o"], "--lines", arrivals.inbox["l"],
+        "--output", out, "--checkpoint", ckpt,
+    ]
+    arrivals.deliver("o", fx.orders_df(spark))
+    arrivals.deliver("l", fx.lines_df(spark))
+    assert cli.main(args) == 0  # catches up and stops: nothing matches without customers
+    arrivals.deliver("c", fx.customers_df(spark))
+    assert cli.main(args) == 0  # resumes from the checkpoint with the late customers
+    got = sorted(rows_of(snapshot.read_snapshot(spark, out).select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")))
+    assert got == sorted(fx.EXPECTED)
