@@ -90,3 +90,17 @@ def test_late_parent_releases_waiting_rows_and_later_lines_update(spark, scratch
     assert [r[5] for r in sorted(by_group[10], key=lambda r: r[3])][-1] == "250"
     snap = {r[0]: r for r in rows_of(snapshot.read_snapshot(spark, out))}
     assert snap[10][4] == 3 and snap[14][4] == 1
+
+
+def test_scan_delivers_every_row_once_across_restarts(spark, scratch):
+    arrivals = Arrivals(spark, scratch)
+    out, ckpt = os.path.join(scratch, "scan"), os.path.join(scratch, "scan-ckpt")
+    first = fx.customers_df(spark, fx.CUSTOMERS[:3])
+    second = fx.customers_df(spark, fx.CUSTOMERS[3:] + [fx.CUSTOMERS[0]])  # a repeated row stays repeated
+    for part in (first, second):
+        arrivals.deliver("c", part)
+        sj.run_until_done(sj.start_scan(spark, arrivals.inbox["c"], "cust_stream", out, ckpt), 600)
+    sj.run_until_done(sj.start_scan(spark, arrivals.inbox["c"], "cust_stream", out, ckpt), 600)  # nothing new
+    got = sorted(rows_of(spark.read.parquet(out)), key=str)
+    want = sorted(rows_of(first) + rows_of(second), key=str)
+    assert got == want
