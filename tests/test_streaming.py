@@ -104,3 +104,20 @@ def test_scan_delivers_every_row_once_across_restarts(spark, scratch):
     got = sorted(rows_of(spark.read.parquet(out)), key=str)
     want = sorted(rows_of(first) + rows_of(second), key=str)
     assert got == want
+
+
+def test_distinct_customers_never_emit_a_pair_twice(spark, scratch):
+    arrivals = Arrivals(spark, scratch)
+    out, ckpt = os.path.join(scratch, "distinct"), os.path.join(scratch, "distinct-ckpt")
+    early = fx.customers_df(spark, [(1, "BUILDING"), (1, "BUILDING"), (2, "BUILDING"), (3, "building")],
+                            arrived={1: fx.at(1), 2: fx.at(2), 3: fx.at(1)})
+    late = fx.customers_df(spark, [(1, "BUILDING"), (4, "BUILDING")], arrived={1: fx.at(9), 4: fx.at(9)})
+    for part in (early, late):
+        arrivals.deliver("c", part)
+        sj.run_until_done(sj.start_distinct_customers(spark, arrivals.inbox["c"], out, ckpt), 600)
+    got = sorted(rows_of(spark.read.parquet(out)))
+    assert got == [
+        (1, "BUILDING", fx.at(1).isoformat()),
+        (2, "BUILDING", fx.at(2).isoformat()),
+        (4, "BUILDING", fx.at(9).isoformat()),
+    ]
