@@ -76,3 +76,15 @@ def test_stream_command_catches_up_and_resumes(spark, scratch):
     assert cli.main(args) == 0  # resumes from the checkpoint with the late customers
     got = sorted(rows_of(snapshot.read_snapshot(spark, out).select("l_orderkey", "revenue", "o_orderdate", "o_shippriority")))
     assert got == sorted(fx.EXPECTED)
+
+
+def test_single_file_text_keeps_the_sort_order(spark, scratch):
+    from shiprev.sources import sinks
+
+    folder = data_dir("sf0.01")
+    result = jobs.shipping_priority(spark, folder)
+    out = os.path.join(scratch, "one")
+    sinks.write_text(sinks.result_lines(result), out, single_file=True)
+    files = glob.glob(os.path.join(out, "part-*"))
+    assert len(files) == 1
+    assert _text_lines(out) == [r["line"] for r in sinks.result_lines(result).collect()]
