@@ -3,19 +3,37 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``); it must be set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for checkpoints")
-    return root
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    A local session without one gets a temporary folder. On a cluster the folder
+    has to be shared by all machines, so there it must be set.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shiprev-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint folder, for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Cuts the lineage, so a lost executor costs a re-read rather than a recomputation,
+    and gives later joins the table's measured size.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
