@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiprev.llm import simhash
+from shiprev.llm import decontaminate, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,3 +17,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the group of near copies that it belongs to."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, radius=4)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its words inside benchmark passages and a digest of their items."""
+    found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
