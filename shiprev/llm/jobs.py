@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprev.llm import decontaminate, simhash
+from shiprev.llm import decontaminate, mixing, simhash, token_store, wordpiece
+from shiprev.storage import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +31,34 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def token_store_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents and returns each document's place in the store.
+
+    ``tokenizer`` defaults to the byte-level BPE in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = fresh_folder(spark, "tokens")
+    token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer)
+    return token_store.read_documents(spark, path)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words that the mix of sources takes of it."""
+    mixed = mixing.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document with its words and its greedy word pieces.
+
+    ``model`` is a SentencePiece model whose pieces are the vocabulary; it defaults to the
+    one in the folder that TOKENIZER_DIR names.
+    """
+    from sentencepiece import SentencePieceProcessor
+
+    read = SentencePieceProcessor(model_file=model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = [read.id_to_piece(i) for i in range(read.get_piece_size()) if not (read.is_control(i) or read.is_byte(i))]
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return wordpiece.with_token_counts(docs, pieces, word_start="▁")
