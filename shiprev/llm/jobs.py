@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprev.llm import decontaminate, mixing, simhash, token_store, wordpiece
+from shiprev.llm import decontaminate, mixing, quality_rules, simhash, token_store, wordpiece
 from shiprev.storage import fresh_folder
 
 
@@ -62,3 +62,10 @@ def token_counts(spark: SparkSession, folder: str, model: str | None = None) ->
     pieces = [read.id_to_piece(i) for i in range(read.get_piece_size()) if not (read.is_control(i) or read.is_byte(i))]
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return wordpiece.with_token_counts(docs, pieces, word_start="▁")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality counts and whether the adaptive rules keep it."""
+    judged = quality_rules.judge(_table(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed", ",").alias("failed"))
