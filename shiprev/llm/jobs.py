@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprev.llm import decontaminate, mixing, quality_rules, simhash, token_store, wordpiece
+from shiprev.llm import (
+    decontaminate,
+    mixing,
+    quality_net,
+    quality_rules,
+    simhash,
+    token_store,
+    toxicity,
+    wordpiece,
+)
+from shiprev.llm.labelled import labelled_sample
 from shiprev.storage import fresh_folder
 
 
@@ -69,3 +79,37 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality_rules.judge(_table(spark, folder, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed", ",").alias("failed"))
+
+
+def _remainder(id: str, parts: int) -> Column:
+    """A fixed split of documents into ``parts`` by the checksum of their ids."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's toxicity; labels of the held-out third are not learned from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    examples = labelled_sample(docs, labels, "toxic", _remainder("doc_id", 3) != 1, toxicity.SAMPLE)
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), toxicity.learn(examples))
+    return scored.select(
+        "doc_id",
+        (_remainder("doc_id", 3) == 1).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= threshold).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Every document's quality; labels of the held-out quarter are not learned from."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    examples = labelled_sample(docs, labels, "quality", _remainder("doc_id", 4) != 2, quality_net.SAMPLE)
+    rows = examples.orderBy("doc_id", "quality").collect()
+    weights = quality_net.train([(r["text"] or "").encode() for r in rows], [r["quality"] for r in rows])
+    scored = quality_net.with_quality(docs.select("doc_id", "text"), weights)
+    return scored.select(
+        "doc_id",
+        (_remainder("doc_id", 4) == 2).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= threshold).cast("int").alias("predicted"),
+    )

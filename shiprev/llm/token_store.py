@@ -10,12 +10,12 @@ half-written file, and any store that Spark reaches can hold them.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from pyspark.sql.window import Window
 
 #: A block is closed once it holds so many ids.
 BLOCK_IDS = 2_000_000
-#: Pieces of text whose ids a task remembers before it starts anew; bounds its memory.
-REMEMBERED = 300_000
+#: Pieces of text whose ids a worker process remembers; bounds its memory.
+REMEMBERED = 600_000
 #: Ones between the sampled positions of the high bits.
 SAMPLE = 64
 
@@ -102,32 +102,67 @@ class PieceEncoder:
 
     Such a tokenizer never merges across a single white space between two other characters,
     so a text may be cut before each, and the ids of the pieces, in order, are those of the
-    text. Runs of white space stay whole.
+    text. A text with longer runs of white space, or with any at its ends, is encoded whole.
     """
 
-    _RUN = re.compile(r"\s\s|^\s|\s$")
-    _CUT = re.compile(r"(?<=\S)(?= \S)")
-
     def __init__(self, definition: str, dtype: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
-
-    def pieces(self, text: str) -> list[str]:
-        if self._RUN.search(text):
-            return self._CUT.split(text)
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *[p if p[0] == "\n" else " " + p for p in rest]]
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), np.dtype(dtype)
+        # Ids of pieces that follow a space, or open with a line break; None where unsafe.
+        self.known: dict[str, bytes | None] = {}
+        # The byte-level alphabet writes a space and a line break as these two letters.
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[i for t, i in vocabulary.items() if t[0] in "\u0120\u010a"]] = True
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+
+    def _learn(self, new: list[str], together: int = 100) -> None:
+        """Encodes new pieces, many as one text, which is cut where tokens open a piece."""
+        words = []
+        for p in new:
+            core = p[1:] if p[:1] == "\n" else p
+            if core.split() == [core]:
+                words.append(p)
+            else:  # other white space within a piece is harmless, at its ends it is not
+                safe = core and not core[0].isspace() and not core[-1].isspace()
+                self.known[p] = self._whole(p if p[0] == "\n" else " " + p) if safe else None
+        parts = [words[i : i + together] for i in range(0, len(words), together)]
+        texts = ["".join([p if p[0] == "\n" else " " + p for p in part]) for part in parts]
+        for part, e in zip(parts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(e.ids)
+            cuts = np.flatnonzero(self.opens[ids])
+            if len(cuts) == len(part):
+                data, cuts = ids.astype(self.dtype).tobytes(), [*(cuts * self.dtype.itemsize).tolist(), None]
+                self.known.update(zip(part, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+            else:
+                self.known.update((p, self._whole(p if p[0] == "\n" else " " + p)) for p in part)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as a byte string of ``dtype`` numbers."""
-        cut = [self.pieces(t) for t in texts]
+        """The ids of each text as a byte string of numbers."""
+        cut = [t.replace("\n", " \n").split(" ") for t in texts]
+        firsts = [c.pop(0) for c in cut]
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*cut) - self.known.keys())
-        for piece, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(e.ids, dtype=self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+            # The pieces seen first are mostly the frequent ones.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        self._learn(list(set().union(*cut) - self.known.keys()))
+        encoded = []
+        for text, first, rest in zip(texts, firsts, cut):
+            try:
+                ids = b"".join(map(self.known.__getitem__, rest))
+            except TypeError:  # a piece with white space at its ends
+                first = ""
+            encoded.append(self._whole(first) + ids if first and not first[-1].isspace() else self._whole(text))
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, dtype: str) -> PieceEncoder:
+    """The encoder of this process, whose tasks share what it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return PieceEncoder(definition, dtype)
 
 
 def _groups(texts: list[str], chars: int = 1_000_000) -> Iterator[list[str]]:
@@ -162,8 +197,7 @@ def write_tokens(
     def run(batches):
         from pyspark import TaskContext
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, shard = PieceEncoder(shared.value, f"<u{width}"), TaskContext.get().partitionId()
+        encoder, shard = _encoder(shared.value, f"<u{width}"), TaskContext.get().partitionId()
         ids, encoded, size, block, first = [], [], 0, 0, 0
 
         def closed():
