@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprev.llm import (
+    brown,
     decontaminate,
     mixing,
     quality_net,
@@ -113,3 +114,10 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
         F.col("quality").alias("score"),
         (F.col("quality") >= threshold).cast("int").alias("predicted"),
     )
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a class-based model of six sevenths of them."""
+    held_out = _remainder("doc_id", 7) == 2
+    scored = brown.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -75,6 +75,7 @@ def mix(
     shards: int = 16,
     seed: int = SEED,
     blocks: int = BLOCKS,
+    distinct_ids: bool = False,
 ) -> DataFrame:
     """One row per document with what the mix takes of it.
 
@@ -84,10 +85,13 @@ def mix(
     ``MOST_PASSES`` times its size. ``place`` is its first word's in the source's ring, and
     ``shard_ends`` are the words that the ring has given when each shard is full. The result
     depends on ids, sizes and ``seed`` alone, so reruns agree. Texts without words are never
-    taken. Repeated rows take places of their own; further columns are ignored.
+    taken. Repeated rows take places of their own, or with ``distinct_ids`` one for each id;
+    further columns are ignored.
     """
     columns = [F.col(f"`{c}`").alias(a) for c, a in ((id, "id"), (source, "source"), (text, "text"))]
     sized = with_text_columns(docs.select(*columns), "size long", lambda: lambda texts: [[len(t.split()) for t in texts]])
+    if distinct_ids:
+        sized = sized.groupBy("id").agg(F.min(F.struct("source", "size")).alias("r")).select("id", "r.*")
     sized = stored(sized.withColumn("key", F.xxhash64(F.lit(seed), F.col("id"))), "mix-sizes")
 
     # Ranges of the seeded key cut even a source with most documents into small pieces.
@@ -139,3 +143,34 @@ def mix(
         place.alias("place"),
         "shard_ends",
     )
+
+
+def mixed_documents(docs: DataFrame, id: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
+    """The mix itself: ``docs`` with a row for each time that a document is taken.
+
+    Where a source's share ends or begins within a document, that row has only the words
+    taken, with the white space between them. ``shard`` numbers the shard whose quota the
+    row's first word fills. Documents without a word, and those the mix leaves out, have no
+    row. Rows with the same id count as one document.
+    """
+    plan = mix(docs, id, source, text, distinct_ids=True, **options).where("taken > 0")
+    given, place, ring = F.element_at("shard_ends", -1), F.col("place"), F.col("source_size")
+    passes = F.explode(F.sequence(F.lit(0), F.floor((given - 1 - place) / ring))).alias("pass")
+    copies = (
+        plan.select(F.col(f"`{id}`").alias("mixed id"), "size", "shard_ends", "source_size", "place", passes)
+        .withColumn("at", F.col("pass") * ring + place)
+        .withColumn("words", F.least(F.col("size"), given - F.col("at")))
+        .withColumn("shard", F.size(F.filter("shard_ends", lambda e: e <= F.col("at"))))
+        .select("mixed id", "pass", "size", "words", "shard")
+    )
+    # Cut before each word: white space that opens the text is a piece without one.
+    white, column = r"[\x20\x09-\x0D]", F.col(f"`{text}`")
+    pieces = F.split(column, f"(?<={white})(?!{white})")
+    count = (F.col("words") + column.rlike(f"^{white}").cast("int")).cast("int")
+    cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, 1, count), "")).otherwise(column)
+    kept = [c for c in docs.columns if c.lower() not in (text.lower(), "shard")]
+    return (
+        docs.join(copies, F.col(f"`{id}`").eqNullSafe(F.col("mixed id")))
+        .dropDuplicates(["mixed id", "pass"])
+        .select(*[F.col(f"`{c}`") for c in kept], cut.alias(text), "shard")
+    )
