@@ -9,9 +9,9 @@ from shiprev.storage import stored
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """``(node, root)`` for every node of ``links`` (``a``, ``b``, both long).
+    """``(node, root)`` for every node of ``links`` (``a``, ``b``, both long) but the roots.
 
-    ``root`` is the smallest node of the group; links to itself and repeated links do no
+    The root is the smallest node of a group; links to itself and repeated links do no
     harm. Each pass points every node's larger neighbours, and then its smaller ones, at the
     smallest node it knows, which shortens all paths at once; passes number about the
     logarithm of the longest path. A node with very many links is never gathered: only

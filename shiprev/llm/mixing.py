@@ -157,20 +157,21 @@ def mixed_documents(docs: DataFrame, id: str = "doc_id", source: str = "source",
     given, place, ring = F.element_at("shard_ends", -1), F.col("place"), F.col("source_size")
     passes = F.explode(F.sequence(F.lit(0), F.floor((given - 1 - place) / ring))).alias("pass")
     copies = (
-        plan.select(F.col(f"`{id}`").alias("mixed id"), "size", "shard_ends", "source_size", "place", passes)
+        plan.select(F.col(f"`{id}`").alias("mixed id"), F.col("size").alias("all words"), "shard_ends", "source_size", "place", passes)
         .withColumn("at", F.col("pass") * ring + place)
-        .withColumn("words", F.least(F.col("size"), given - F.col("at")))
+        .withColumn("words", F.least(F.col("all words"), given - F.col("at")))
         .withColumn("shard", F.size(F.filter("shard_ends", lambda e: e <= F.col("at"))))
-        .select("mixed id", "pass", "size", "words", "shard")
+        .select("mixed id", F.col("pass").alias("mixed pass"), "all words", F.col("words").alias("mixed words"), F.col("shard").alias("mixed shard"))
     )
     # Cut before each word: white space that opens the text is a piece without one.
     white, column = r"[\x20\x09-\x0D]", F.col(f"`{text}`")
     pieces = F.split(column, f"(?<={white})(?!{white})")
-    count = (F.col("words") + column.rlike(f"^{white}").cast("int")).cast("int")
-    cut = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(pieces, 1, count), "")).otherwise(column)
+    words = F.col("mixed words")
+    count = (words + column.rlike(f"^{white}").cast("int")).cast("int")
+    cut = F.when(words < F.col("all words"), F.array_join(F.slice(pieces, 1, count), "")).otherwise(column)
     kept = [c for c in docs.columns if c.lower() not in (text.lower(), "shard")]
     return (
         docs.join(copies, F.col(f"`{id}`").eqNullSafe(F.col("mixed id")))
-        .dropDuplicates(["mixed id", "pass"])
-        .select(*[F.col(f"`{c}`") for c in kept], cut.alias(text), "shard")
+        .dropDuplicates(["mixed id", "mixed pass"])
+        .select(*[F.col(f"`{c}`") for c in kept], cut.alias(text), F.col("mixed shard").alias("shard"))
     )

@@ -126,7 +126,9 @@ def _gradients(texts: list[bytes], y: np.ndarray, w: Weights) -> Weights:
     d_inputs = d_hidden @ w["hidden"].T
     owner = np.repeat(np.arange(len(texts)), counts[:, 0].astype(int))
     d_pooled = (d_inputs[:, :FILTERS] / counts)[owner]
-    d_pooled = d_pooled + d_inputs[:, FILTERS : 2 * FILTERS][owner] * (pooled == most[owner])
+    strongest = (pooled == most[owner]).astype(np.float32)
+    ties = np.add.reduceat(strongest, starts)
+    d_pooled = d_pooled + (d_inputs[:, FILTERS : 2 * FILTERS] / ties)[owner] * strongest
     d_response = d_pooled * (1 - pooled**2)
     # Only the place of the strongest response passes a gradient on.
     under = windows[np.arange(len(pieces))[:, None], place]
