@@ -154,7 +154,7 @@ def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: st
 
     rows = examples.select(*[F.col(f"`{c}`").alias(a) for c, a in ((id, "id"), (label, "label"), (text, "text"))])
     rows = with_text_columns(rows, "terms array<string>, signature long", prepare)
-    rows = rows.groupBy("signature").agg(F.min(F.struct("id", "label", "terms")).alias("r")).select("r.*")
+    rows = rows.groupBy("signature").agg(F.min(F.struct("id", "label", "terms")).alias("r")).select("signature", "r.*")
     rows = stored(rows, "toxicity-examples")
     count, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
 
@@ -172,10 +172,17 @@ def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: st
     chosen = telling.orderBy(F.desc("ratio"), "term").limit(TERMS).collect()
     rarity = {r["term"]: float(np.log(1 + count / r["n"])) for r in chosen}
 
-    wanted = F.array(*[F.lit(t) for t in rarity]).cast("array<string>")
-    kept = rows.select("id", "label", F.array_intersect("terms", wanted).alias("d"), "terms").where(F.size("d") > 0)
-    kept = kept.select("id", "label", F.filter("terms", lambda t: F.array_contains(F.col("d"), t)).alias("terms"))
-    found = [(r["id"], r["label"], Counter(r["terms"])) for r in kept.orderBy("id").collect()]
+    # At most as many small rows as examples times their telling terms come to the driver.
+    table = rows.sparkSession.createDataFrame([(t,) for t in rarity], "term string")
+    kept = (
+        rows.select("id", "label", "signature", F.explode("terms").alias("term"))
+        .join(F.broadcast(table), "term")
+        .groupBy("signature", "id", "label", "term")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("signature", "id", "label")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("terms"))
+    )
+    found = [(r["id"], r["label"], r["terms"]) for r in sorted(kept.collect(), key=lambda r: r["signature"])]
     others = count - len(found)
     otherwise = (toxic - sum(f[1] for f in found)) / others if others else 0.5
     return Votes(rarity, found, float(otherwise))
