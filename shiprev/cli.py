@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--max-files", type=int, default=None)
 
     s = sub.add_parser("stream", help="continuous query over arriving Parquet files")
-    for name in ("customers", "orders", "lines", "output", "checkpoint"):
+    for name in ("arrivals", "output", "checkpoint"):
         s.add_argument(f"--{name}", required=True)
     _query_args(s)
     s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
@@ -119,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
         print("nothing pending" if batch is None else f"loaded batch {batch}")
     elif a.command == "stream":
         q = sj.start_shipping_priority(
-            spark, a.customers, a.orders, a.lines, a.output, a.checkpoint,
+            spark, a.arrivals, a.output, a.checkpoint,
             available_now=not a.continuous, processing_time=a.trigger,
             max_files_per_trigger=a.max_files_per_trigger, **_params(a),
         )
@@ -130,8 +130,12 @@ def main(argv: list[str] | None = None) -> int:
             available_now=not a.continuous, processing_time=a.trigger,
             max_files_per_trigger=a.max_files_per_trigger, **_params(a),
         )
-        main_q.awaitTermination()
-        quarantine.awaitTermination()
+        # Either query may fail; waiting for any of them raises its error at once.
+        while main_q.isActive or quarantine.isActive:
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+        for query in (main_q, quarantine):
+            sj.run_until_done(query)
     return 0
 
 

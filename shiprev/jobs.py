@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shiprev.operators import aggregates, checks, filters, joins
@@ -497,17 +496,12 @@ def shipping_priority_from_feed(spark: SparkSession, folder: str, output: str |
     """The query over the parsed feed: writes the sorted result and the quarantined lines
     under ``output`` (replacing what was there) and returns the written result, sorted."""
     lines = _feed(spark, folder)
-    # Both outputs come from one parse per relation; parsing is deterministic, so
-    # a lost cached block is simply parsed again.
-    parsed = {r: feed.classify(lines, r).persist(StorageLevel.MEMORY_AND_DISK) for r in feed.RELATIONS}
+    # Both outputs come from one parse per relation.
+    parsed = {r: storage.stored(feed.classify(lines, r), f"parsed-{r}") for r in feed.RELATIONS}
     out = output or storage.fresh_folder(spark, "shipping_priority_from_feed")
-    try:
-        c, o, l = (feed.loaded(parsed[r], r) for r in feed.RELATIONS)
-        sinks.write_parquet(sp.shipping_priority(c, o, l, **params), os.path.join(out, "result"))
-        sinks.write_parquet(feed.rejected(parsed), os.path.join(out, "rejects"))
-    finally:
-        for p in parsed.values():
-            p.unpersist()
+    c, o, l = (feed.loaded(parsed[r], r) for r in feed.RELATIONS)
+    sinks.write_parquet(sp.shipping_priority(c, o, l, **params), os.path.join(out, "result"))
+    sinks.write_parquet(feed.rejected(parsed), os.path.join(out, "rejects"))
     return spark.read.parquet(os.path.join(out, "result")).orderBy(*ordering.revenue_order())
 
 

@@ -18,13 +18,16 @@ PRIMARY_KEYS = {
 def _key_conflicts_of(df: DataFrame, relation: str, key1: str, key2: str | None) -> DataFrame:
     content = [c for c in df.columns if c != "arrived_at"]
     keys = [key1] + ([key2] if key2 else [])
-    # Distinct rows first (nulls equal), then per key: both are partial+final
+    # Only keys are shuffled to find the few that several rows hold; the contents of
+    # those rows alone are then compared (nulls equal). All steps are partial+final
     # aggregates, so a key with many copies leaves each map task as one row.
-    variants = collapse(df.select(*content), content)
-    per_key = variants.groupBy(*keys).agg(
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    repeated = repeated.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    held = df.select(*content).join(repeated, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
+    per_key = collapse(held, content).groupBy(*keys).agg(
         F.sum(COPIES).cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("variants")
     )
-    return per_key.where(F.col("copies") >= 2).select(
+    return per_key.select(
         F.lit(relation).alias("relation"),
         F.col(key1).cast("long").alias("key1"),
         (F.col(key2) if key2 else F.lit(None)).cast("int").alias("key2"),
@@ -50,26 +53,21 @@ def key_conflicts(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
 def orphan_rows(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Order rows whose customer, and line rows whose order, appear in no parent row.
 
-    Dangling keys are found on distinct keys first (aggregates, skew-free); only then
-    are child rows matched to that key set, usually a small broadcast side.
+    Parents are distinct by key and one column more, so the anti join has a shuffle of
+    its own and a hot key's children are split over tasks.
     """
-    cust_keys = customers.select(F.col("c_custkey").alias("k")).distinct()
-    order_keys = orders.select(F.col("o_orderkey").alias("k")).distinct()
+    parents = customers.select(F.col("c_custkey").alias("k"), "c_mktsegment").distinct()
+    order_keys = orders.select(F.col("o_orderkey").alias("k"), "o_orderdate").distinct()
 
-    bad_cust = (
-        orders.select(F.col("o_custkey").alias("k")).where(F.col("k").isNotNull()).distinct()
-        .join(cust_keys, "k", "left_anti")
-    )
-    bad_order = lines.select(F.col("l_orderkey").alias("k")).distinct().join(order_keys, "k", "left_anti")
-
-    order_orphans = orders.join(bad_cust, orders["o_custkey"] == bad_cust["k"], "left_semi").select(
+    with_customer = orders.where(F.col("o_custkey").isNotNull())
+    order_orphans = with_customer.join(parents, F.col("o_custkey") == F.col("k"), "left_anti").select(
         F.lit("order_stream").alias("relation"),
         F.col("o_orderkey").alias("child_key"),
         F.lit(None).cast("int").alias("line_number"),
         F.col("o_custkey").alias("parent_key"),
         "arrived_at",
     )
-    line_orphans = lines.join(bad_order, lines["l_orderkey"] == bad_order["k"], "left_semi").select(
+    line_orphans = lines.join(order_keys, F.col("l_orderkey") == F.col("k"), "left_anti").select(
         F.lit("line_stream").alias("relation"),
         F.col("l_orderkey").alias("child_key"),
         F.col("l_linenumber").alias("line_number"),
@@ -161,28 +159,32 @@ def join_state_size(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
     event, so the window holds hours, not rows). Output: ``relation, hour (start
     of the hour, UTC), arrived, released, waiting`` with cumulative counts.
     """
-    first_customer = customers.where(F.col("c_custkey").isNotNull()).groupBy("c_custkey").agg(
+    # All have the segment asked for; grouping by it too gives the join its own shuffle.
+    first_customer = customers.where(F.col("c_custkey").isNotNull()).groupBy("c_custkey", "c_mktsegment").agg(
         F.min("arrived_at").alias("c_first")
     )
     o = orders.select("o_orderkey", "o_custkey", F.col("arrived_at").alias("o_at"))
-    o_rel = o.join(first_customer, o["o_custkey"] == first_customer["c_custkey"], "left").select(
+    o_rel = o.withColumn("n", F.lit(1)).join(first_customer, o["o_custkey"] == first_customer["c_custkey"], "left").select(
         "o_orderkey",
         "o_at",
+        "n",
         F.when(F.col("c_first").isNotNull(), F.greatest("o_at", "c_first")).alias("released_at"),
     )
     pair_first = o_rel.where(F.col("released_at").isNotNull()).groupBy("o_orderkey").agg(
         F.min("released_at").alias("p_first")
     )
-    l = lines.select("l_orderkey", F.col("arrived_at").alias("l_at"))
+    # Only hours count below, so an order's lines are counted per hour before the join.
+    l = lines.groupBy("l_orderkey", F.date_trunc("hour", "arrived_at").alias("l_at")).agg(F.count(F.lit(1)).alias("n"))
     l_rel = l.join(pair_first, l["l_orderkey"] == pair_first["o_orderkey"], "left").select(
         "l_at",
+        "n",
         F.when(F.col("p_first").isNotNull(), F.greatest("l_at", "p_first")).alias("released_at"),
     )
 
     def events(df: DataFrame, relation: str, arrived: str) -> DataFrame:
-        arrivals = df.select(F.date_trunc("hour", arrived).alias("hour"), F.lit(1).alias("a"), F.lit(0).alias("r"))
+        arrivals = df.select(F.date_trunc("hour", arrived).alias("hour"), F.col("n").alias("a"), F.lit(0).alias("r"))
         releases = df.where(F.col("released_at").isNotNull()).select(
-            F.date_trunc("hour", "released_at").alias("hour"), F.lit(0).alias("a"), F.lit(1).alias("r")
+            F.date_trunc("hour", "released_at").alias("hour"), F.lit(0).alias("a"), F.col("n").alias("r")
         )
         return arrivals.unionByName(releases).groupBy("hour").agg(
             F.sum("a").alias("a"), F.sum("r").alias("r")

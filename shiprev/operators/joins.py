@@ -8,6 +8,10 @@ all orders, one order holding a large share of all lines) to a single row on
 the parent side, which lets adaptive execution split the child side of a
 skewed partition, and it shrinks what is shuffled. Copies are restored with
 ``explode(sequence(1, _copies))`` only where the output lists pairs.
+
+Parents are grouped by one column more than the join key. Were they grouped by the
+key alone, the join would reuse that shuffle, and adaptive execution splits only
+partitions of a shuffle made for the join itself.
 """
 
 from __future__ import annotations
@@ -46,9 +50,10 @@ def customer_order_counts(
     """Orders joined to their customer, with ``_copies`` = number of matching customer rows.
 
     Output: ``c_custkey``, ``customer_columns``, ``order_columns`` and ``_copies``.
-    One row per order row (order copies stay separate rows); a null key never matches.
+    One row per order row and segment of its customer (order copies stay separate
+    rows); a null key never matches.
     """
-    parents = collapse(customers.where(F.col("c_custkey").isNotNull()), ["c_custkey", *customer_columns])
+    parents = collapse(customers.where(F.col("c_custkey").isNotNull()), ["c_custkey", "c_mktsegment"])
     kids = orders.select("o_custkey", *order_columns)
     joined = kids.join(parents, kids["o_custkey"] == parents["c_custkey"], "inner")
     return joined.select("c_custkey", *customer_columns, *order_columns, COPIES)
@@ -84,12 +89,12 @@ def join_order_lines(customers: DataFrame, orders: DataFrame, lines: DataFrame)
 
 def waiting_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Order rows with no customer row among ``customers``; null customer keys included."""
-    keys = customers.select("c_custkey").where(F.col("c_custkey").isNotNull()).distinct()
+    keys = customers.select("c_custkey", "c_mktsegment").where(F.col("c_custkey").isNotNull()).distinct()
     return orders.join(keys, orders["o_custkey"] == keys["c_custkey"], "left_anti")
 
 
 def waiting_lines(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Line rows whose order key is the key of no customer-order pair."""
-    paired = customer_order_counts(customers, orders, ["o_orderkey"], customer_columns=())
-    keys = paired.select("o_orderkey").distinct()
+    paired = customer_order_counts(customers, orders, ["o_orderkey", "o_orderdate"], customer_columns=())
+    keys = paired.select("o_orderkey", "o_orderdate").distinct()
     return lines.join(keys, lines["l_orderkey"] == keys["o_orderkey"], "left_anti")

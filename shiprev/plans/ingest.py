@@ -6,26 +6,27 @@ Every table is partitioned by ``batch_id``. One run:
 
 1. finds the feed files not in the load log, in ``received_at`` order
    (optionally only the first ``max_files`` of them);
-2. parses their lines once (kept with ``persist``: parsing is deterministic, so a
-   lost block is simply recomputed);
-3. overwrites partition ``batch_id = N`` of the typed and quarantine tables;
-4. writes the files' counts to the load log's partition ``N`` last.
-
-The load log is the commit record: readers see only batches it lists, and a run
-that died before step 4 is redone with the same ``N``, overwriting its partial
-output. Re-running on the same input therefore loads nothing new.
+2. parses their lines once, to a table on shared storage;
+3. adds partition ``batch_id = N`` to the typed and quarantine tables;
+4. adds the files' counts to the load log as partition ``N``, last.
+
+The load log is the commit record: readers see only batches it lists. Every
+attempt gets a batch id of its own, so what a run that died before step 4 left
+behind is never listed, whichever files the next run takes. Re-running on the
+same input therefore loads nothing new. One run at a time may load a warehouse.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiprev import schemas
 from shiprev.sources import feed as fd
+from shiprev.storage import stored
 
 LOG = "load_log"
 REJECTS = "rejects"
@@ -61,12 +62,7 @@ def loaded_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str) -> None:
-    (
-        df.write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.write.mode("append").partitionBy("batch_id").parquet(path)
 
 
 def ingest(spark: SparkSession, feed: DataFrame, warehouse: str, max_files: int | None = None) -> int | None:
@@ -80,39 +76,35 @@ def ingest(spark: SparkSession, feed: DataFrame, warehouse: str, max_files: int
     if pending.isEmpty():
         return None
     last = log.agg(F.max("batch_id")).first()[0]
-    batch_id = 0 if last is None else int(last) + 1
+    batch_id = max(time.time_ns() // 1000, 0 if last is None else int(last) + 1)
 
     lines = feed.join(pending, "file_name", "left_semi")
-    parsed = {r: fd.classify(lines, r).persist(StorageLevel.MEMORY_AND_DISK) for r in fd.RELATIONS}
-    try:
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
-        for r, p in parsed.items():
-            names = [n for n, _ in schemas.LAYOUTS[r]]
-            typed = p.where(F.col("status") == fd.LOADED).select("file_name", "line_no", *names, stamp)
-            _write_batch(typed, _path(warehouse, r))
-        quarantined = [
-            p.where(F.col("status") == fd.REJECTED).select(
-                "file_name", "line_no", "relation", "reason", "field", "line", "received_at", stamp
-            )
-            for p in parsed.values()
-        ]
-        _write_batch(quarantined[0].unionByName(quarantined[1]).unionByName(quarantined[2]), _path(warehouse, REJECTS))
-
-        def counts(p: DataFrame) -> DataFrame:
-            return p.groupBy("file_name", "relation").agg(
-                F.min("received_at").alias("received_at"),
-                F.count(F.lit(1)).alias("lines"),
-                F.count(F.when(F.col("status") == fd.SKIPPED, 1)).alias("skipped"),
-                F.count(F.when(F.col("status") == fd.REJECTED, 1)).alias("rejected"),
-                F.count(F.when(F.col("status") == fd.LOADED, 1)).alias("loaded"),
-            )
-
-        stats = [counts(p) for p in parsed.values()]
-        log_rows = stats[0].unionByName(stats[1]).unionByName(stats[2]).select("*", stamp)
-        _write_batch(log_rows, _path(warehouse, LOG))
-    finally:
-        for p in parsed.values():
-            p.unpersist()
+    parsed = {r: stored(fd.classify(lines, r), f"parsed-{r}") for r in fd.RELATIONS}
+    stamp = F.lit(batch_id).cast("long").alias("batch_id")
+    for r, p in parsed.items():
+        names = [n for n, _ in schemas.LAYOUTS[r]]
+        typed = p.where(F.col("status") == fd.LOADED).select("file_name", "line_no", *names, stamp)
+        _write_batch(typed, _path(warehouse, r))
+    quarantined = [
+        p.where(F.col("status") == fd.REJECTED).select(
+            "file_name", "line_no", "relation", "reason", "field", "line", "received_at", stamp
+        )
+        for p in parsed.values()
+    ]
+    _write_batch(quarantined[0].unionByName(quarantined[1]).unionByName(quarantined[2]), _path(warehouse, REJECTS))
+
+    def counts(p: DataFrame) -> DataFrame:
+        return p.groupBy("file_name", "relation").agg(
+            F.min("received_at").alias("received_at"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("status") == fd.SKIPPED, 1)).alias("skipped"),
+            F.count(F.when(F.col("status") == fd.REJECTED, 1)).alias("rejected"),
+            F.count(F.when(F.col("status") == fd.LOADED, 1)).alias("loaded"),
+        )
+
+    stats = [counts(p) for p in parsed.values()]
+    log_rows = stats[0].unionByName(stats[1]).unionByName(stats[2]).select("*", stamp)
+    _write_batch(log_rows, _path(warehouse, LOG))
     return batch_id
 
 

@@ -18,7 +18,6 @@ from shiprev.operators.aggregates import (
     GROUP_COLUMNS,
     LINE_TOTAL,
     line_totals,
-    lines_of_qualifying_orders,
     order_revenue,
 )
 from shiprev.operators.filters import (
@@ -121,22 +120,16 @@ def shipping_priority_by_params(
     customers: DataFrame,
     orders: DataFrame,
     lines: DataFrame,
-    max_param_sets: int = 10_000,
 ) -> DataFrame:
     """Runs the query once per parameter set in one job, tagging rows with ``param_id``.
 
     ``params`` has ``param_id, c_mktsegment, ordered_before, shipped_after, top_n``.
-    Its row count is checked before it is broadcast; it joins customers on the
-    segment, orders on the customer key with ``o_orderdate < ordered_before``, and
+    It joins customers on the segment, orders on the customer key with ``o_orderdate < ordered_before``, and
     per-(order, ship date) line totals with ``l_shipdate > shipped_after``. Lines
     are aggregated per order and ship date before that join, so the line side is
-    bounded by the number of distinct ship dates of an order, not its line count;
-    when the orders of all sets are few, their keys filter the lines first.
+    bounded by the number of distinct ship dates of an order, not its line count.
     """
-    n_sets = params.count()
-    if n_sets > max_param_sets:
-        raise ValueError(f"{n_sets} parameter sets exceed the broadcast bound of {max_param_sets}")
-    p = F.broadcast(params.select("param_id", "c_mktsegment", "ordered_before", "shipped_after", "top_n"))
+    p = params.select("param_id", "c_mktsegment", "ordered_before", "shipped_after", "top_n")
 
     cust = collapse(customers.where(F.col("c_custkey").isNotNull()), ["c_custkey", "c_mktsegment"])
     cust_sets = cust.join(p, "c_mktsegment").select("param_id", "c_custkey", COPIES, "ordered_before", "shipped_after", "top_n")
@@ -148,8 +141,7 @@ def shipping_priority_by_params(
         "inner",
     ).select("param_id", *ORDER_COLUMNS, COPIES, "shipped_after", "top_n")
 
-    kept_lines = lines_of_qualifying_orders(lines.where(F.col("l_shipdate").isNotNull()), pairs, o)
-    days = line_totals(kept_lines, ["l_orderkey", "l_shipdate"])
+    days = line_totals(lines.where(F.col("l_shipdate").isNotNull()), ["l_orderkey", "l_shipdate"])
     joined = pairs.join(
         days,
         (pairs["o_orderkey"] == days["l_orderkey"]) & (days["l_shipdate"] > pairs["shipped_after"]),

@@ -41,5 +41,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def read_text_lines(spark, path: str) -> DataFrame:
-    """The lines of a text folder as a ``line`` column."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """The ``line`` column of a text folder written by :func:`write_text`, in the result's order.
+
+    Part files are read in no fixed order, so the lines are sorted on their fields again.
+    """
+    fields = F.split("line", ",")
+    return (
+        spark.read.text(path)
+        .withColumnRenamed("value", "line")
+        .orderBy(
+            F.get(fields, 1).try_cast("decimal(31,4)").desc_nulls_last(),
+            F.get(fields, 2).try_cast("date").asc_nulls_first(),
+            F.get(fields, 0).try_cast("long").asc_nulls_first(),
+            F.get(fields, 3).try_cast("int").asc_nulls_first(),
+        )
+    )

@@ -21,7 +21,7 @@ from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.sources import feed
 from shiprev.streaming import operators as ops
 from shiprev.streaming.snapshot import RevenueSink
-from shiprev.streaming.sources import feed_files, stream_table
+from shiprev.streaming.sources import arriving_tables, feed_files, stream_table
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str, name: str, **sink) -> StreamingQuery:
@@ -32,9 +32,11 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, processing_time:
     return writer.outputMode("append").format("parquet").option("path", sink["path"]).start()
 
 
-def run_until_done(query: StreamingQuery, timeout_s: float = 1800) -> None:
-    """Waits for an ``availableNow`` query to finish; raises its error, or on timeout."""
-    if not query.awaitTermination(timeout_s):
+def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Waits for an ``availableNow`` query to finish; raises its error, or on a given timeout."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s} s")
     if query.exception() is not None:
@@ -91,27 +93,23 @@ def start_order_lines(
 
 
 def start_shipping_priority(
-    spark: SparkSession, customers: str, orders: str, lines: str, output: str, checkpoint: str,
+    spark: SparkSession, arrivals: str, output: str, checkpoint: str,
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
 ) -> StreamingQuery:
-    """The continuous query over three folders of arriving stream-table files.
+    """The continuous query over the stream-table files arriving anywhere under ``arrivals``.
 
     Appends every update to ``output/update_log`` and rewrites the sorted
     per-order snapshot (``output/snapshot``) after each batch; see
     :mod:`shiprev.streaming.snapshot` for reading them. ``max_files_per_trigger``
-    bounds each micro-batch per source, and with it the rows one hot order hands
-    to the running-total function in one batch.
+    bounds each micro-batch; files are taken oldest first. ``salts`` is the number of
+    state partitions that a hot customer or order is spread over.
     """
-    n = max_files_per_trigger
-    matches = ops.stream_join_order_lines(
-        stream_table(spark, customers, "cust_stream", n), stream_table(spark, orders, "order_stream", n),
-        stream_table(spark, lines, "line_stream", n), segment, ordered_before, shipped_after,
-    )
-    updates = ops.running_revenue_updates(matches)
-    return _start(updates, checkpoint, available_now, processing_time, "shipping_priority",
+    customers, orders, lines = arriving_tables(spark, arrivals, max_files_per_trigger)
+    matches = ops.stream_join_order_lines(customers, orders, lines, segment, ordered_before, shipped_after, salts)
+    return _start(matches, checkpoint, available_now, processing_time, "shipping_priority",
                   foreach_batch=RevenueSink(output))
 
 
@@ -142,8 +140,7 @@ def start_shipping_priority_from_feed(
         _feed_relation(lines, "customer"), _feed_relation(lines, "orders"), _feed_relation(lines, "lineitem"),
         segment, ordered_before, shipped_after,
     )
-    updates = ops.running_revenue_updates(matches)
-    main = _start(updates, checkpoint.rstrip("/") + "/query", available_now, processing_time,
+    main = _start(matches, checkpoint.rstrip("/") + "/query", available_now, processing_time,
                   "shipping_priority_from_feed", foreach_batch=RevenueSink(output, text_log=True))
     rejects = feed.rejects(lines).select("file_name", "line_no", "relation", "reason", "field", "line")
     quarantine = _start(rejects, checkpoint.rstrip("/") + "/rejects", available_now, processing_time,

@@ -14,17 +14,13 @@ row is replicated once per salt value, so the children of one key spread over
 ``salts`` state partitions while every child still meets every parent copy
 exactly once. Parents are the smaller side, so the replication is cheap.
 
-The running total needs ordered, per-group state that Spark's built-in
-aggregates cannot produce after a stream-stream join, so it is a
-``applyInPandasWithState`` function: per micro-batch, each group's new matches
-arrive as Arrow batches, are ordered by release time and numbered on from the
-``seq`` and total kept in the group's state.
+Running totals are taken from the matches of each micro-batch by
+:class:`shiprev.streaming.snapshot.RevenueSink`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shiprev.functions.revenue import line_revenue
 from shiprev.operators.filters import (
     ORDERED_BEFORE,
     SEGMENT,
@@ -43,9 +38,20 @@ from shiprev.operators.filters import (
     filter_ship_date,
 )
 
-GROUP_COLUMNS = ["l_orderkey", "o_orderdate", "o_shippriority"]
 SALTS = 8  # state partitions a hot join key is spread over
-SCALE = 10_000  # revenue is kept in state as a whole number of ten-thousandths
+
+
+#: The update log: one row per match with its group's number and revenue so far.
+UPDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("l_orderkey", T.LongType()),
+        T.StructField("o_orderdate", T.DateType()),
+        T.StructField("o_shippriority", T.IntegerType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("released_at", T.TimestampType()),
+        T.StructField("revenue", T.DecimalType(31, 4)),
+    ]
+)
 
 
 # -- first sighting ---------------------------------------------------------
@@ -158,71 +164,3 @@ def stream_join_order_lines(
         "l_shipdate",
         F.greatest("pair_released_at", "l_arrived_at").alias("released_at"),
     )
-
-
-# -- running total ----------------------------------------------------------
-
-UPDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("l_orderkey", T.LongType()),
-        T.StructField("o_orderdate", T.DateType()),
-        T.StructField("o_shippriority", T.IntegerType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("released_at", T.TimestampType()),
-        T.StructField("revenue", T.DecimalType(31, 4)),
-    ]
-)
-RUNNING_STATE = "seq long, total long, has_value boolean"
-
-
-def _to_revenue(units: int) -> decimal.Decimal:
-    return decimal.Decimal(int(units)).scaleb(-4)
-
-
-def _running(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frame = pd.concat(list(batches), ignore_index=True)
-    if frame.empty:
-        return
-    # Matches released at the same instant are taken smallest term first, so a
-    # replayed batch numbers them the same way.
-    frame = frame.sort_values(["released_at", "has_term", "units"], kind="stable")
-    seq, total, has_value = state.get if state.exists else (0, 0, False)
-    units = frame["units"].to_numpy(dtype="int64")
-    present = frame["has_term"].to_numpy(dtype=bool)
-    totals = total + units.cumsum()
-    seen = has_value | present.cumsum().astype(bool)
-    n = len(frame)
-    state.update((seq + n, int(totals[-1]), bool(seen[-1])))
-    yield pd.DataFrame(
-        {
-            "l_orderkey": [key[0]] * n,
-            "o_orderdate": [key[1]] * n,
-            "o_shippriority": [key[2]] * n,
-            "seq": range(seq + 1, seq + n + 1),
-            "released_at": frame["released_at"].to_numpy(),
-            "revenue": [_to_revenue(t) if s else None for t, s in zip(totals, seen)],
-        }
-    )
-
-
-def running_revenue_updates(matches: DataFrame) -> DataFrame:
-    """The update log: one row per match with its group's ``seq`` and revenue so far.
-
-    ``matches`` carries ``o_orderkey, o_orderdate, o_shippriority, l_extendedprice,
-    l_discount, released_at``. Within a group, ``seq`` counts matches in release
-    order across batches and restarts; a null term adds nothing and revenue stays
-    null until the first non-null term. A match's term enters the state as a whole
-    number of ten-thousandths, so sums are exact.
-    """
-    term = line_revenue()
-    prepared = matches.select(
-        F.col("o_orderkey").alias("l_orderkey"),
-        "o_orderdate",
-        "o_shippriority",
-        "released_at",
-        F.coalesce((term * SCALE).cast("long"), F.lit(0).cast("long")).alias("units"),
-        term.isNotNull().alias("has_term"),
-    )
-    return prepared.groupBy(*GROUP_COLUMNS).applyInPandasWithState(
-        _running, UPDATE_SCHEMA, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
-    )

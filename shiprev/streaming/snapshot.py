@@ -19,17 +19,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from shiprev.operators.ordering import revenue_order
-from shiprev.streaming.operators import GROUP_COLUMNS
+from shiprev.functions.revenue import add_nullable, as_revenue, line_revenue
+from shiprev.operators.aggregates import GROUP_COLUMNS
+from shiprev.operators.ordering import revenue_order, running_totals
+from shiprev.storage import stored
+from shiprev.streaming.operators import UPDATE_SCHEMA
 
 LOG = "update_log"
 TEXT_LOG = "update_log_text"
 SNAPSHOT = "snapshot"
-VERSION_DIGITS = 12
+#: Snapshot versions kept: each replaces the one so many batches older. A replayed batch
+#: needs the version before it, and a reader may still be reading the one before that.
+SLOTS = 3
 
 
 def _fs(spark: SparkSession, path: str):
@@ -38,23 +43,21 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def snapshot_versions(spark: SparkSession, output: str) -> list[int]:
-    """Batch ids of the complete snapshot versions under ``output``, ascending."""
+def _path_of(output: str, batch_id: int) -> str:
+    return os.path.join(output, SNAPSHOT, f"slot={batch_id % SLOTS}")
+
+
+def snapshot_versions(spark: SparkSession, output: str) -> list[str]:
+    """Paths of the complete snapshot versions under ``output``, oldest first."""
     root, fs = _fs(spark, os.path.join(output, SNAPSHOT))
     if not fs.exists(root):
         return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            done = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _version_path(output: str, batch_id: int) -> str:
-    return os.path.join(output, SNAPSHOT, f"v={batch_id:0{VERSION_DIGITS}d}")
+    written = []
+    for slot in fs.listStatus(root):
+        done = slot.getPath().suffix("/_SUCCESS")
+        if fs.exists(done):
+            written.append((fs.getFileStatus(done).getModificationTime(), slot.getPath().toString()))
+    return [path for _, path in sorted(written)]
 
 
 def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
@@ -62,78 +65,91 @@ def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
     versions = snapshot_versions(spark, output)
     if not versions:
         raise FileNotFoundError(f"no snapshot under {output}")
-    return spark.read.parquet(_version_path(output, versions[-1]))
+    return spark.read.parquet(versions[-1])
 
 
 def read_update_log(spark: SparkSession, output: str) -> DataFrame:
     """All update-log rows written so far."""
-    return spark.read.parquet(os.path.join(output, LOG)).drop("batch_id")
+    return _read_log(spark, output).drop("batch_id")
+
+
+def _read_log(spark: SparkSession, output: str) -> DataFrame:
+    # Declared, as there is no file to take a schema from before the first match.
+    schema = StructType([*UPDATE_SCHEMA.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(os.path.join(output, LOG))
 
 
 def _text_line(c: list[Column]) -> Column:
     return F.concat_ws(",", *[F.coalesce(x.cast("string"), F.lit("")) for x in c])
 
 
+def _with_totals(matches: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """One row per match with its group's ``seq`` and revenue so far, on from ``previous``.
+
+    Matches are numbered by release time; those released at the same instant are taken
+    smallest term first, so a replayed batch numbers them the same way. A null term adds
+    nothing, and revenue stays null until the first non-null term.
+    """
+    rows = matches.select(
+        F.col("o_orderkey").alias("l_orderkey"), "o_orderdate", "o_shippriority", "released_at", line_revenue().alias("term")
+    )
+    order = [F.col("released_at").asc_nulls_first(), F.col("term").asc_nulls_first()]
+    rows = running_totals(
+        rows, order, groups=GROUP_COLUMNS, value=F.col("term"), count_name="seq", sum_name="revenue"
+    )
+    if previous is None:
+        return rows.select(*GROUP_COLUMNS, "seq", "released_at", as_revenue(F.col("revenue")).alias("revenue"))
+    before = previous.select(
+        *[F.col(c).alias(f"_{c}") for c in GROUP_COLUMNS], F.col("revenue").alias("_revenue"), "updates"
+    )
+    return rows.join(before, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP_COLUMNS], "left").select(
+        *GROUP_COLUMNS,
+        (F.col("seq") + F.coalesce("updates", F.lit(0))).alias("seq"),
+        "released_at",
+        as_revenue(add_nullable(F.col("_revenue"), F.col("revenue"))).alias("revenue"),
+    )
+
+
 class RevenueSink:
-    """``foreachBatch`` handler writing the update log and the next snapshot version."""
+    """``foreachBatch`` handler that turns matches into the update log and the next snapshot.
 
-    # Versions kept behind the newest one: a replayed batch needs the one before
-    # it, and a reader may still be reading the one before that.
-    KEEP = 2
+    The snapshot is also the state that running totals go on from. A batch reads the version
+    of the batch before it, so a replayed batch starts from the same totals again.
+    """
 
     def __init__(self, output: str, text_log: bool = False):
         self.output = output
         self.text_log = text_log
-        self._written: list[int] = []  # versions written by this sink, in this run
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch feeds several writes; keep it so the stateful plan runs once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stamp = F.lit(batch_id).cast("long").alias("batch_id")
-            log = batch.select("*", stamp)
-            self._write_partition(log, os.path.join(self.output, LOG), "parquet")
-            if self.text_log:
-                text = log.select(
-                    _text_line([F.col(c) for c in ["l_orderkey", "o_orderdate", "o_shippriority", "seq"]]
-                               + [F.date_format(F.to_utc_timestamp("released_at", F.current_timezone()),
-                                                "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
-                                  F.col("revenue")]).alias("value"),
-                    "batch_id",
-                )
-                self._write_partition(text, os.path.join(self.output, TEXT_LOG), "text")
-
-            latest = batch.groupBy(*GROUP_COLUMNS).agg(
-                F.max_by("revenue", "seq").alias("revenue"),
-                F.max("seq").alias("updates"),
-                F.max("released_at").alias("last_released_at"),
+        # The joins run once, whatever is then read from their matches.
+        matches = stored(batch, "matches")
+        previous = spark.read.parquet(_path_of(self.output, batch_id - 1)) if batch_id else None
+
+        log = _with_totals(matches, previous).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._write_partition(log, os.path.join(self.output, LOG), "parquet")
+        log = _read_log(spark, self.output).where(F.col("batch_id") == batch_id)
+        if self.text_log:
+            at = F.to_utc_timestamp("released_at", F.current_timezone())
+            fields = [F.col(c) for c in [*GROUP_COLUMNS, "seq"]]
+            fields += [F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"), F.col("revenue")]
+            self._write_partition(
+                log.select(_text_line(fields).alias("value"), "batch_id"), os.path.join(self.output, TEXT_LOG), "text"
             )
-            earlier = [v for v in snapshot_versions(spark, self.output) if v < batch_id]
-            if earlier:
-                previous = spark.read.parquet(_version_path(self.output, earlier[-1]))
-                latest = previous.unionByName(latest).groupBy(*GROUP_COLUMNS).agg(
-                    F.max_by(F.struct("revenue", "last_released_at"), "updates").alias("_row"),
-                    F.max("updates").alias("updates"),
-                ).select(*GROUP_COLUMNS, "_row.revenue", "updates", "_row.last_released_at")
-            snapshot = latest.select(*GROUP_COLUMNS, "revenue", "updates", "last_released_at")
-            snapshot.orderBy(*revenue_order()).write.mode("overwrite").parquet(
-                _version_path(self.output, batch_id)
+
+        latest = log.groupBy(*GROUP_COLUMNS).agg(
+            F.max_by("revenue", "seq").alias("revenue"),
+            F.max("seq").alias("updates"),
+            F.max("released_at").alias("last_released_at"),
+        )
+        if previous is not None:
+            latest = previous.unionByName(latest).groupBy(*GROUP_COLUMNS).agg(
+                F.max_by("revenue", "updates").alias("revenue"),
+                F.max("updates").alias("updates"),
+                F.max("last_released_at").alias("last_released_at"),
             )
-            if batch_id not in self._written:
-                self._written.append(batch_id)
-            self._drop_old_versions(spark, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _drop_old_versions(self, spark: SparkSession, newest: int) -> None:
-        """Deletes versions this sink wrote itself that are more than ``KEEP`` versions old."""
-        keep = set(v for v in snapshot_versions(spark, self.output) if v <= newest)
-        keep = set(sorted(keep)[-(self.KEEP + 1):])
-        for v in [v for v in self._written if v not in keep and v < newest]:
-            path, fs = _fs(spark, _version_path(self.output, v))
-            fs.delete(path, True)
-            self._written.remove(v)
+        latest.orderBy(*revenue_order()).write.mode("overwrite").parquet(_path_of(self.output, batch_id))
 
     @staticmethod
     def _write_partition(df: DataFrame, path: str, fmt: str) -> None:

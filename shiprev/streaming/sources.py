@@ -7,6 +7,8 @@ query resumes with the next unread file and never reads a file twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiprev import schemas
 from shiprev.sources import feed
@@ -21,6 +23,27 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def arriving_tables(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Customer, order and line rows from Parquet files arriving anywhere under ``root``.
+
+    One source reads the files of all three tables, oldest first, so a bounded batch never
+    runs ahead in one table. A row belongs to the table whose key it has.
+    """
+    names = ("cust_stream", "order_stream", "line_stream")
+    fields = {f.name: f for n in names for f in schemas.STREAM_SCHEMAS[n]}
+    reader = spark.readStream.schema(StructType(list(fields.values()))).option("recursiveFileLookup", True)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    rows = reader.parquet(root)
+    keys = ("c_custkey", "o_orderkey", "l_orderkey")
+    customers, orders, lines = (
+        rows.where(F.col(k).isNotNull()).select(*schemas.STREAM_SCHEMAS[n].fieldNames()) for k, n in zip(keys, names)
+    )
+    return customers, orders, lines
+
+
 def feed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of delimited feed files arriving under ``root/<relation>/``, one stream for all
     relations: ``file_name`` (``<relation>/<file>``), ``line_no``, ``line``, ``received_at``.

@@ -66,7 +66,7 @@ def test_stream_command_catches_up_and_resumes(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     args = [
         "stream",
-        "--customers", arrivals.inbox["c"], "--orders", arrivals.inbox["o"], "--lines", arrivals.inbox["l"],
+        "--arrivals", os.path.join(scratch, "inbox"),
         "--output", out, "--checkpoint", ckpt,
     ]
     arrivals.deliver("o", fx.orders_df(spark))

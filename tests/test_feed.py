@@ -229,13 +229,13 @@ def test_ingest_feed_loads_each_file_once(spark, scratch):
     first = ingest.ingest(spark, lines, warehouse, max_files=2)
     second = ingest.ingest(spark, lines, warehouse)
     third = ingest.ingest(spark, lines, warehouse)
-    assert (first, second, third) == (0, 1, None)
+    assert first < second and third is None
     summary = ingest.file_summary(spark, warehouse).toPandas()
     assert summary.file_name.is_unique
     assert (summary.loaded == summary.lines - summary.skipped - summary.rejected).all()
     # The first batch took the earliest files.
     log = ingest.load_log(spark, warehouse).toPandas()
-    assert log[log.batch_id == 0].received_at.max() <= log[log.batch_id == 1].received_at.min()
+    assert log[log.batch_id == first].received_at.max() <= log[log.batch_id == second].received_at.min()
     for relation in feed.RELATIONS:
         table = ingest.loaded_table(spark, warehouse, relation).drop("batch_id")
         assert sorted(rows_of(table), key=sort_key) == sorted(rows_of(feed.scan(lines, relation)), key=sort_key)

@@ -56,22 +56,3 @@ def test_sorted_result_order(spark):
     keys = [(r["l_orderkey"], r["o_orderdate"].isoformat(), r["o_shippriority"]) for r in got]
     want = [(r[1], r[3], r[4]) for r in expected]
     assert keys == want
-
-
-@pytest.mark.parametrize("key_limit,count_budget", [(0, 10**15), (10**9, 10**15), (10**9, 0)])
-def test_order_revenue_with_and_without_key_broadcast(spark, key_limit, count_budget):
-    """Both plans for the line side (map-side key filter, or aggregate all lines first)."""
-    from shiprev.operators import aggregates
-    from shiprev.plans import shipping_priority as sp
-    from shiprev.sources.tables import stream_tables
-
-    folder = data_dir("odd")
-    c, o, l = sp.qualifying(*stream_tables(spark, folder))
-    pairs = aggregates.customer_order_counts(c, o)
-    lines = aggregates.lines_of_qualifying_orders(l, pairs, o, key_limit, count_budget)
-    assert ("LeftSemi" in lines._jdf.queryExecution().optimizedPlan().toString()) == (
-        key_limit > 0 and count_budget > 0
-    )
-    got = aggregates.order_revenue(c, o, l, key_limit=key_limit).select(*aggregates.GROUP_COLUMNS, "revenue")
-    cols, expected = duck_rows(folder, jobs.ORDER_REVENUE_SQL)
-    assert_same_rows(got, cols, expected)

@@ -46,3 +46,47 @@ def test_batch_plans_stay_in_the_jvm_without_cross_products(spark, name):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name}: {bad}"
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, tmp_path_factory):
+    """The stream tables in several files each, as a large table would be."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name in ("cust_stream", "order_stream", "line_stream"):
+        table = spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet")
+        table.repartition(6).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+HOT = [
+    "waiting_orders",
+    "waiting_lines",
+    "join_customer_orders",
+    "join_order_lines",
+    "order_revenue",
+    "orphan_rows",
+    "join_state_size",
+    "match_release_delay",
+]
+
+
+@pytest.mark.parametrize("name", HOT)
+def test_hot_keys_are_split_over_tasks(spark, many_files, name):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = getattr(jobs, name)(spark, many_files)
+        df.collect()
+        assert "skew=true" in plan_of(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

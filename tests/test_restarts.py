@@ -6,54 +6,76 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from shiprev import schemas
 from shiprev.plans import ingest
 from shiprev.sources import feed
-from shiprev.streaming import operators as ops
 from shiprev.streaming import snapshot
 from tests.conftest import data_dir, rows_of, sort_key
 
 T0 = dt.datetime(2026, 1, 5)
 
 
-def updates(spark, rows):
-    """Update-log rows (order, seq, hours after T0, revenue) of orders dated 1995-01-01."""
+def matches(spark, rows):
+    """Matches (order, hours after T0, revenue) of orders dated 1995-01-01."""
+    schema = (
+        "o_orderkey long, o_orderdate date, o_shippriority int, released_at timestamp, "
+        "l_extendedprice decimal(15,2), l_discount decimal(4,2)"
+    )
+    day = dt.date(1995, 1, 1)
     return spark.createDataFrame(
-        [(k, dt.date(1995, 1, 1), 0, s, T0 + dt.timedelta(hours=h), Decimal(r)) for k, s, h, r in rows],
-        ops.UPDATE_SCHEMA,
+        [(k, day, 0, T0 + dt.timedelta(hours=h), None if r is None else Decimal(r), Decimal(0)) for k, h, r in rows],
+        schema,
     )
 
 
-def test_replayed_batch_and_late_old_update_change_nothing(spark, scratch):
+def test_totals_go_on_across_batches_replays_and_restarts(spark, scratch):
+    first = matches(spark, [(1, 1, "10"), (1, 2, "15"), (2, 2, "7"), (3, 3, None)])
+    snapshot.RevenueSink(scratch)(first, 0)
+    snapshot.RevenueSink(scratch)(first, 0)  # the same batch again, as after a failure before its commit
+    later = matches(spark, [(1, 5, "5"), (3, 5, "1"), (2, 1, "2")])  # the last was released earlier
+    snapshot.RevenueSink(scratch)(later, 1)
+    snapshot.RevenueSink(scratch)(later, 1)
+    snap = {r[0]: r[3:] for r in rows_of(snapshot.read_snapshot(spark, scratch))}
+    hour = lambda h: (T0 + dt.timedelta(hours=h)).isoformat()
+    assert snap == {1: ("30", 3, hour(5)), 2: ("9", 2, hour(2)), 3: ("1", 2, hour(5))}
+    log = sorted((r[0], r[3], r[5]) for r in rows_of(snapshot.read_update_log(spark, scratch)))
+    assert log == [(1, 1, "10"), (1, 2, "25"), (1, 3, "30"), (2, 1, "7"), (2, 2, "9"), (3, 1, None), (3, 2, "1")]
+    for batch in range(2, 6):  # old versions go, whichever run wrote them
+        snapshot.RevenueSink(scratch)(matches(spark, [(4, 9, "1")]), batch)
+    assert len(snapshot.snapshot_versions(spark, scratch)) == snapshot.SLOTS
+    assert {r[0]: r[3] for r in rows_of(snapshot.read_snapshot(spark, scratch))}[4] == "4"
+
+
+def test_totals_are_exact_beyond_64_bits(spark, scratch):
+    big = "9999999999999.99"
     sink = snapshot.RevenueSink(scratch)
-    first = updates(spark, [(1, 1, 1, "10"), (1, 2, 2, "25"), (2, 1, 2, "7")])
-    sink(first, 0)
-    sink(first, 0)  # the same batch again, as after a failure before its commit
-    later = updates(spark, [(1, 3, 5, "30"), (3, 1, 5, "1")])
-    sink(later, 1)
-    # A batch carrying an older update of order 1 must not move it back.
-    sink(updates(spark, [(1, 2, 6, "25")]), 2)
-    snap = {r[0]: (r[3], r[4]) for r in rows_of(snapshot.read_snapshot(spark, scratch))}
-    assert snap == {1: ("30", 3), 2: ("7", 1), 3: ("1", 1)}
-    log = rows_of(snapshot.read_update_log(spark, scratch))
-    assert len(log) == 6  # batch 0 written once, not twice
-    # Later batches: versions this sink wrote are dropped once two newer ones exist.
-    sink(updates(spark, [(2, 2, 7, "9")]), 3)
-    sink(updates(spark, [(4, 1, 8, "2")]), 4)
-    assert snapshot.snapshot_versions(spark, scratch) == [2, 3, 4]
-    snap = {r[0]: (r[3], r[4]) for r in rows_of(snapshot.read_snapshot(spark, scratch))}
-    assert snap == {1: ("30", 3), 2: ("9", 2), 3: ("1", 1), 4: ("2", 1)}
-
-
-def test_ingest_redoes_a_batch_that_died_before_its_log(spark, scratch):
-    folder = data_dir("sf0.01")
-    lines = spark.read.schema(schemas.FEED_LINES).parquet(os.path.join(folder, "feed_lines.parquet"))
-    warehouse = os.path.join(scratch, "wh")
-    # A run that wrote part of batch 0's customer rows, then died before the load log.
-    partial = feed.scan(lines, "customer").limit(3).selectExpr("*", "CAST(0 AS BIGINT) AS batch_id")
-    partial.write.partitionBy("batch_id").parquet(os.path.join(warehouse, "customer"))
-    assert ingest.loaded_table(spark, warehouse, "customer").count() == 0  # not committed, not visible
-    assert ingest.ingest(spark, lines, warehouse) == 0
-    got = ingest.loaded_table(spark, warehouse, "customer").drop("batch_id")
-    assert sorted(rows_of(got), key=sort_key) == sorted(rows_of(feed.scan(lines, "customer")), key=sort_key)
-    assert ingest.ingest(spark, lines, warehouse) is None
+    for batch in range(2):
+        sink(matches(spark, [(1, h, big) for h in range(150)]), batch)
+    assert rows_of(snapshot.read_snapshot(spark, scratch))[0][3] == format((300 * Decimal(big)).normalize(), "f")
+
+
+def test_ingest_after_a_run_that_died_before_its_log(spark, scratch, monkeypatch):
+    lines = spark.read.schema(schemas.FEED_LINES).parquet(os.path.join(data_dir("sf0.01"), "feed_lines.parquet"))
+    names = [r[0] for r in lines.select("file_name").distinct().orderBy(F.substring_index("file_name", "-", -1)).limit(3).collect()]
+    lines = lines.where(F.col("file_name").isin(names))
+    warehouse, write = os.path.join(scratch, "wh"), ingest._write_batch
+
+    def dies_at_the_log(df, path):
+        if path.endswith(ingest.LOG):
+            raise RuntimeError("died")
+        write(df, path)
+
+    monkeypatch.setattr(ingest, "_write_batch", dies_at_the_log)
+    with pytest.raises(RuntimeError):
+        ingest.ingest(spark, lines, warehouse)  # took all files
+    monkeypatch.undo()
+    runs = 0
+    while ingest.ingest(spark, lines, warehouse, max_files=1) is not None:
+        runs += 1
+    assert runs == len(names)
+    for relation in feed.RELATIONS:
+        got = ingest.loaded_table(spark, warehouse, relation).drop("batch_id")
+        assert sorted(rows_of(got), key=sort_key) == sorted(rows_of(feed.scan(lines, relation)), key=sort_key)

@@ -32,8 +32,8 @@ class Arrivals:
             shutil.copy(f, os.path.join(self.inbox[key], f"delivery-{self.n:04d}.parquet"))
         self.n += 1
 
-    def run(self, out, ckpt):
-        q = sj.start_shipping_priority(self.spark, self.inbox["c"], self.inbox["o"], self.inbox["l"], out, ckpt)
+    def run(self, out, ckpt, **options):
+        q = sj.start_shipping_priority(self.spark, os.path.join(self.root, "inbox"), out, ckpt, **options)
         sj.run_until_done(q, 600)
 
 
@@ -92,6 +92,22 @@ def test_late_parent_releases_waiting_rows_and_later_lines_update(spark, scratch
     assert snap[10][4] == 3 and snap[14][4] == 1
 
 
+def test_bounded_batches_keep_release_times_in_order(spark, scratch):
+    arrivals = Arrivals(spark, scratch)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    lines = [(10, n, "10.00", "0.00", "1995-04-01") for n in range(1, 5)]
+    arrivals.deliver("c", fx.customers_df(spark, [(1, "BUILDING")], arrived={1: fx.at(0)}))
+    arrivals.deliver("o", fx.orders_df(spark, [fx.ORDERS[0]]))
+    for i, line in enumerate(lines):  # the customer comes again between the lines
+        arrivals.deliver("l", fx.lines_df(spark, [line], arrived={(10, i + 1): fx.at(10 + 2 * i)}))
+        arrivals.deliver("c", fx.customers_df(spark, [(1, "BUILDING")], arrived={1: fx.at(11 + 2 * i)}))
+    arrivals.run(out, ckpt, max_files_per_trigger=1)
+    log = sorted((r[3], r[4]) for r in rows_of(snapshot.read_update_log(spark, out)))
+    assert [seq for seq, _ in log] == list(range(1, 21))
+    assert [at for _, at in log] == sorted(at for _, at in log)
+    assert len(snapshot.snapshot_versions(spark, out)) == snapshot.SLOTS
+
+
 def test_scan_delivers_every_row_once_across_restarts(spark, scratch):
     arrivals = Arrivals(spark, scratch)
     out, ckpt = os.path.join(scratch, "scan"), os.path.join(scratch, "scan-ckpt")
