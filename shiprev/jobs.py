@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiprev.operators import aggregates, checks, filters, joins
+from shiprev.operators import aggregates, backlog, checks, filters, joins
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.operators import ordering
 from shiprev import storage
@@ -465,6 +465,78 @@ def join_state_size(spark: SparkSession, folder: str, **params) -> DataFrame:
     return checks.join_state_size(c, o, l)
 
 
+SHIPPING_BACKLOG_SQL = """
+WITH m AS (
+  SELECT o_orderkey, o_orderdate, l_shipdate, l_extendedprice * (1 - l_discount) AS term
+  FROM cust_stream
+  JOIN order_stream ON o_custkey = c_custkey
+  JOIN line_stream ON l_orderkey = o_orderkey
+  WHERE c_mktsegment = 'BUILDING' AND l_shipdate > o_orderdate
+), days AS (
+  SELECT CAST(unnest(generate_series(MIN(o_orderdate), MAX(l_shipdate), INTERVAL 1 DAY)) AS DATE) AS day FROM m
+)
+SELECT day, COUNT(DISTINCT o_orderkey) AS open_orders, COUNT(*) AS open_lines,
+       CAST(SUM(term) AS DECIMAL(31,4)) AS open_revenue
+FROM days JOIN m ON o_orderdate < day AND l_shipdate > day
+GROUP BY day
+"""
+
+
+def shipping_backlog(spark: SparkSession, folder: str, segment: str = SEGMENT) -> DataFrame:
+    """Per calendar day, the orders placed and not fully shipped, and the revenue they hold."""
+    c, o, l = stream_tables(spark, folder)
+    return backlog.shipping_backlog(filters.filter_segment(c, segment), o, l)
+
+
+REFRESH_REVENUE_SQL = """
+WITH m AS (
+  SELECT l_orderkey, o_orderdate, o_shippriority, l_extendedprice * (1 - l_discount) AS term,
+         greatest(c.arrived_at, o.arrived_at, l.arrived_at) >= TIMESTAMPTZ '2026-01-11 00:00:00+00' AS fresh
+  FROM cust_stream c
+  JOIN order_stream o ON o_custkey = c_custkey
+  JOIN line_stream l ON l_orderkey = o_orderkey
+  WHERE c_mktsegment = 'BUILDING' AND o_orderdate < DATE '1995-03-15' AND l_shipdate > DATE '1993-03-15'
+)
+SELECT l_orderkey, o_orderdate, o_shippriority, bool_and(fresh) AS is_new,
+       COUNT(*) FILTER (fresh) AS new_matches,
+       CAST(SUM(term) FILTER (NOT fresh) AS DECIMAL(31,4)) AS revenue_before,
+       CAST(SUM(term) AS DECIMAL(31,4)) AS revenue
+FROM m GROUP BY ALL HAVING bool_or(fresh)
+"""
+
+
+def refresh_revenue(spark: SparkSession, folder: str, since="2026-01-11 00:00:00+00:00", **params) -> DataFrame:
+    """The orders whose revenue rows arriving since an instant have changed or added."""
+    return backlog.refresh_revenue(*_qualifying(spark, folder, **params), since)
+
+
+RETENTION_LOSS_SQL = """
+WITH m AS (
+  SELECT l_orderkey, o_orderdate, o_shippriority, l_extendedprice * (1 - l_discount) AS term,
+         greatest(epoch_us(c.arrived_at) - epoch_us(o.arrived_at),
+                  greatest(epoch_us(c.arrived_at), epoch_us(o.arrived_at)) - epoch_us(l.arrived_at)) AS wait
+  FROM cust_stream c
+  JOIN order_stream o ON o_custkey = c_custkey
+  JOIN line_stream l ON l_orderkey = o_orderkey
+  WHERE c_mktsegment = 'BUILDING' AND o_orderdate < DATE '1995-03-15' AND l_shipdate > DATE '1993-03-15'
+), g AS (
+  SELECT CAST(d AS INTEGER) AS retention_days, l_orderkey, o_orderdate, o_shippriority,
+         COUNT(*) AS n, COUNT(*) FILTER (wait > d * 86400000000) AS lost,
+         SUM(term) FILTER (wait > d * 86400000000) AS lost_term
+  FROM m, range(1, 8) AS r(d) GROUP BY ALL
+)
+SELECT retention_days, CAST(SUM(lost) AS BIGINT) AS lost_matches,
+       CAST(coalesce(SUM(lost_term), 0) AS DECIMAL(31,4)) AS lost_revenue,
+       COUNT(*) FILTER (lost > 0) AS changed_orders, COUNT(*) FILTER (lost = n) AS missing_orders
+FROM g GROUP BY retention_days
+"""
+
+
+def retention_loss(spark: SparkSession, folder: str, **params) -> DataFrame:
+    """What dropping waiting rows after 1 to 7 days would cost the continuous query."""
+    return backlog.retention_loss(*_qualifying(spark, folder, **params))
+
+
 # -- raw delimited feed ----------------------------------------------------
 
 

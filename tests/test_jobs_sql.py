@@ -34,6 +34,9 @@ CASES = {
     "orphan_rows": (jobs.orphan_rows, jobs.ORPHAN_ROWS_SQL, False),
     "match_release_delay": (jobs.match_release_delay, jobs.MATCH_RELEASE_DELAY_SQL, False),
     "hot_keys": (jobs.hot_keys, jobs.HOT_KEYS_SQL, False),
+    "shipping_backlog": (jobs.shipping_backlog, jobs.SHIPPING_BACKLOG_SQL, False),
+    "refresh_revenue": (jobs.refresh_revenue, jobs.REFRESH_REVENUE_SQL, False),
+    "retention_loss": (jobs.retention_loss, jobs.RETENTION_LOSS_SQL, False),
     "join_state_size": (jobs.join_state_size, jobs.JOIN_STATE_SIZE_SQL, False),
 }
 
