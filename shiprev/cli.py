@@ -22,6 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from shiprev import jobs
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.plans import ingest
 from shiprev.plans import shipping_priority as sp
@@ -79,6 +80,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--limit", type=int, default=None)
     q.add_argument("--format", choices=["parquet", "text"], default="parquet")
 
+    t = sub.add_parser("shipping-priority-files", help="run the query on three delimited text files")
+    for name in ("customers", "orders", "lines", "output"):
+        t.add_argument(f"--{name}", required=True)
+    _query_args(t)
+
     i = sub.add_parser("ingest", help="load pending feed files into typed tables")
     i.add_argument("--feed", required=True, help="Parquet table of feed lines")
     i.add_argument("--warehouse", required=True)
@@ -114,6 +120,8 @@ def main(argv: list[str] | None = None) -> int:
             sinks.write_text(sinks.result_lines(result), a.output)
         else:
             sinks.write_parquet(result, a.output)
+    elif a.command == "shipping-priority-files":
+        jobs.shipping_priority_from_files(spark, a.customers, a.orders, a.lines, a.output, **_params(a))
     elif a.command == "ingest":
         batch = ingest.ingest(spark, read_table(spark, a.feed, "feed_lines"), a.warehouse, a.max_files)
         print("nothing pending" if batch is None else f"loaded batch {batch}")

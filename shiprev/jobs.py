@@ -568,9 +568,24 @@ def shipping_priority_from_feed(spark: SparkSession, folder: str, output: str |
     """The query over the parsed feed: writes the sorted result and the quarantined lines
     under ``output`` (replacing what was there) and returns the written result, sorted."""
     lines = _feed(spark, folder)
-    # Both outputs come from one parse per relation.
-    parsed = {r: storage.stored(feed.classify(lines, r), f"parsed-{r}") for r in feed.RELATIONS}
     out = output or storage.fresh_folder(spark, "shipping_priority_from_feed")
+    return _query_lines(spark, {r: lines for r in feed.RELATIONS}, out, **params)
+
+
+def shipping_priority_from_files(
+    spark: SparkSession, customers: str, orders: str, lines: str, output: str, **params
+) -> DataFrame:
+    """The query over three delimited text files, one per relation and of any size.
+
+    Writes the sorted result and the malformed lines under ``output``, replacing what was
+    there, and returns the written result, sorted."""
+    paths = dict(zip(feed.RELATIONS, (customers, orders, lines)))
+    return _query_lines(spark, {r: feed.read_large_files(spark, r, p) for r, p in paths.items()}, output, **params)
+
+
+def _query_lines(spark: SparkSession, lines: dict[str, DataFrame], out: str, **params) -> DataFrame:
+    # Both outputs come from one parse per relation.
+    parsed = {r: storage.stored(feed.classify(df, r), f"parsed-{r}") for r, df in lines.items()}
     c, o, l = (feed.loaded(parsed[r], r) for r in feed.RELATIONS)
     sinks.write_parquet(sp.shipping_priority(c, o, l, **params), os.path.join(out, "result"))
     sinks.write_parquet(feed.rejected(parsed), os.path.join(out, "rejects"))

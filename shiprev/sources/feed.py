@@ -2,8 +2,8 @@
 
 The feed arrives as one row per text line (``file_name, line_no, line,
 received_at``). ``file_name``'s folder names the relation (``customer/``,
-``orders/``, ``lineitem/``) and its extension the format (``.tbl`` is
-pipe-separated, anything else comma-separated). Each line is classified as
+``orders/``, ``lineitem/``) and its extension the format (``.tbl``, also of a
+folder of part files, is pipe-separated, anything else comma-separated). Each line is classified as
 
 * ``skipped``: blank, or equal to the relation's column names joined by commas;
 * ``rejected``: wrong field count, or a field that fails its type;
@@ -15,11 +15,14 @@ shuffle), so it scales with the number of lines and never shifts a field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprev import schemas
 from shiprev.functions.parsing import FIELD_COUNT, csv_fields, tbl_fields, typed
+from shiprev.storage import stored
 
 RELATIONS = ("customer", "orders", "lineitem")
 
@@ -57,6 +60,33 @@ def read_files(spark, root: str) -> DataFrame:
     return numbered_lines(files.load(root.rstrip("/") + "/*/"))
 
 
+def read_large_files(spark, relation: str, path: str) -> DataFrame:
+    """The lines of one delimited file, or of a folder of them, in the feed-line shape.
+
+    Files are read in pieces by several tasks, so one may be larger than any worker's
+    memory. A line's number is its place in its piece plus the lines of the file's earlier
+    pieces; only one count per piece is gathered for that.
+    """
+    found = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    pieces = found.groupBy("path", "piece").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = stored(pieces.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0))), "file-pieces")
+    top = path.rstrip("/").rsplit("/", 1)[-1]
+    name = F.concat(F.lit(f"{relation}/{top}"), F.element_at(F.split("path", f"/{re.escape(top)}", 2), 2))
+    return found.join(pieces.drop("n"), ["path", "piece"]).select(
+        name.alias("file_name"),
+        (F.col("at") - F.col("first") + F.col("earlier") + 1).cast("int").alias("line_no"),
+        "line",
+        "received_at",
+    )
+
+
 def header_line(relation: str) -> str:
     """The header line a csv file of ``relation`` may start with."""
     return ",".join(name for name, _ in schemas.LAYOUTS[relation])
@@ -71,7 +101,7 @@ def classify(feed: DataFrame, relation: str) -> DataFrame:
     """
     layout = schemas.LAYOUTS[relation]
     rows = feed.where(F.col("file_name").startswith(relation + "/"))
-    is_tbl = F.col("file_name").endswith(".tbl")
+    is_tbl = F.col("file_name").rlike(r"\.tbl(/|$)")
     fields = F.when(is_tbl, tbl_fields(F.col("line"))).otherwise(csv_fields(F.col("line")))
     # Exploding a one-element array yields the same row once, but as a Generate
     # node: the optimizer cannot inline the tokenizer into the many expressions

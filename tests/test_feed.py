@@ -281,3 +281,22 @@ def test_pipe_and_comma_forms_give_the_same_rows(spark):
     tbl = sorted(r[1:] for r in got if r[0].endswith(".tbl"))
     assert csv == tbl and len(csv) == 2
     assert rows_of(feed.rejects(lines)) == []
+
+
+def test_one_large_file_is_read_in_pieces_with_exact_line_numbers(spark, scratch):
+    path = os.path.join(scratch, "customer.tbl")
+    with open(path, "w", encoding="utf-8") as f:
+        for i in range(1, 5001):  # every 500th line is malformed on purpose
+            f.write(f"{i}|Name é {i}|Street|{'x' if i % 500 == 0 else 3}|1-2|10.00|BUILDING|text|\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        lines = feed.read_large_files(spark, "customer", path)
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        good, bad = feed.scan(lines, "customer"), feed.rejects(lines)
+        assert all(r.line_no == r.c_custkey for r in good.collect()) and good.count() == 4990
+        assert sorted((r.file_name, r.line_no, r.field) for r in bad.collect()) == [
+            ("customer/customer.tbl", n, "c_nationkey") for n in range(500, 5001, 500)
+        ]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
