@@ -448,19 +448,25 @@ WITH c AS (SELECT c_custkey, min(arrived_at) AS c_first FROM cust_stream
      e AS (SELECT 'order_stream' AS relation, date_trunc('hour', o_at) AS hour, 1 AS a, 0 AS r FROM o
            UNION ALL SELECT 'order_stream', date_trunc('hour', released_at), 0, 1 FROM o WHERE released_at IS NOT NULL
            UNION ALL SELECT 'line_stream', date_trunc('hour', l_at), 1, 0 FROM l
-           UNION ALL SELECT 'line_stream', date_trunc('hour', released_at), 0, 1 FROM l WHERE released_at IS NOT NULL),
+           UNION ALL SELECT 'line_stream', date_trunc('hour', released_at), 0, 1 FROM l WHERE released_at IS NOT NULL
+           UNION ALL SELECT 'cust_stream', date_trunc('hour', arrived_at), 1, 1 FROM cust_stream
+                     WHERE c_mktsegment = 'BUILDING'
+           UNION ALL SELECT 'customer_orders', date_trunc('hour', greatest(c.arrived_at, o.arrived_at)), 1, 1
+                     FROM cust_stream c JOIN order_stream o ON o_custkey = c_custkey
+                     WHERE c_mktsegment = 'BUILDING' AND o_orderdate < DATE '1995-03-15'),
      h AS (SELECT relation, hour, sum(a) AS a, sum(r) AS r FROM e GROUP BY relation, hour)
 SELECT relation, hour,
        CAST(sum(a) OVER w AS BIGINT) AS arrived,
        CAST(sum(r) OVER w AS BIGINT) AS released,
-       CAST(sum(a) OVER w - sum(r) OVER w AS BIGINT) AS waiting
+       CAST(sum(a) OVER w - sum(r) OVER w AS BIGINT) AS waiting,
+       CAST(sum(a) OVER w * CASE WHEN relation IN ('cust_stream', 'customer_orders') THEN 8 ELSE 1 END AS BIGINT) AS held
 FROM h
 WINDOW w AS (PARTITION BY relation ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 
 def join_state_size(spark: SparkSession, folder: str, **params) -> DataFrame:
-    """Per arrival hour, child rows received and still waiting in the continuous join."""
+    """Per arrival hour, the rows that the continuous join holds, and those still waiting."""
     c, o, l = _qualifying(spark, folder, **params)
     return checks.join_state_size(c, o, l)
 

@@ -146,9 +146,9 @@ def hot_keys(customers: DataFrame, orders: DataFrame, lines: DataFrame, top: int
     return out
 
 
-def join_state_size(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per arrival hour, how many child rows the continuous join has received and how many
-    still wait for their parents: sizes its state store.
+def join_state_size(customers: DataFrame, orders: DataFrame, lines: DataFrame, copies: int = 8) -> DataFrame:
+    """Per arrival hour, the rows that the continuous join holds in its state store, and how
+    many of them still wait for their parents.
 
     Inputs are rows that already passed their filters. An order waits from its
     arrival until the first qualifying row of its customer arrives; a line waits
@@ -157,7 +157,11 @@ def join_state_size(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
     Each arrival and release is a +1 event in its hour; per relation the events
     are summed per hour and accumulated in hour order (one row per hour with an
     event, so the window holds hours, not rows). Output: ``relation, hour (start
-    of the hour, UTC), arrived, released, waiting`` with cumulative counts.
+    of the hour, UTC), arrived, released, waiting, held`` with cumulative counts.
+
+    The join never drops a row, so ``held`` counts all that arrived. It keeps ``copies`` of
+    each parent, one per state partition that a hot key is spread over: of customers, and of
+    the pairs they form with orders (relation ``customer_orders``). These never wait.
     """
     # All have the segment asked for; grouping by it too gives the join its own shuffle.
     first_customer = customers.where(F.col("c_custkey").isNotNull()).groupBy("c_custkey", "c_mktsegment").agg(
@@ -190,10 +194,24 @@ def join_state_size(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
             F.sum("a").alias("a"), F.sum("r").alias("r")
         ).select(F.lit(relation).alias("relation"), "*")
 
+    arrivals = customers.where(F.col("c_custkey").isNotNull()).groupBy(
+        "c_custkey", F.date_trunc("hour", "arrived_at").alias("c_at")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    pairs = o.join(arrivals, F.col("o_custkey") == F.col("c_custkey")).select("n", F.greatest("o_at", "c_at").alias("at"))
+    parents = [
+        events(df.withColumn("released_at", F.col(at)), relation, at)
+        for df, relation, at in ((arrivals, "cust_stream", "c_at"), (pairs, "customer_orders", "at"))
+    ]
     per_hour = events(o_rel, "order_stream", "o_at").unionByName(events(l_rel, "line_stream", "l_at"))
+    per_hour = per_hour.unionByName(parents[0]).unionByName(parents[1])
     upto = Window.partitionBy("relation").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     arrived = F.sum("a").over(upto).cast("long")
     released = F.sum("r").over(upto).cast("long")
     return per_hour.select(
-        "relation", "hour", arrived.alias("arrived"), released.alias("released"), (arrived - released).alias("waiting")
+        "relation",
+        "hour",
+        arrived.alias("arrived"),
+        released.alias("released"),
+        (arrived - released).alias("waiting"),
+        (arrived * F.when(F.col("relation").isin("cust_stream", "customer_orders"), copies).otherwise(1)).alias("held"),
     )
