@@ -29,6 +29,7 @@ from shiprev.plans import shipping_priority as sp
 from shiprev.sources import sinks
 from shiprev.sources.tables import read_table
 from shiprev.streaming import jobs as sj
+from shiprev.streaming.operators import SALTS
 
 # Session settings applied when the launcher did not set them.
 DEFAULTS = {
@@ -97,6 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     s.add_argument("--trigger", default="1 minute")
     s.add_argument("--max-files-per-trigger", type=int, default=None)
+    s.add_argument("--salts", type=int, default=SALTS, help="state partitions that a hot key is spread over")
 
     f = sub.add_parser("stream-feed", help="continuous query over arriving delimited files")
     for name in ("feed-root", "output", "checkpoint"):
@@ -105,6 +107,7 @@ def main(argv: list[str] | None = None) -> int:
     f.add_argument("--continuous", action="store_true")
     f.add_argument("--trigger", default="1 minute")
     f.add_argument("--max-files-per-trigger", type=int, default=None)
+    f.add_argument("--salts", type=int, default=SALTS)
 
     a = parser.parse_args(argv)
     spark = session(f"shiprev-{a.command}")
@@ -129,14 +132,14 @@ def main(argv: list[str] | None = None) -> int:
         q = sj.start_shipping_priority(
             spark, a.arrivals, a.output, a.checkpoint,
             available_now=not a.continuous, processing_time=a.trigger,
-            max_files_per_trigger=a.max_files_per_trigger, **_params(a),
+            max_files_per_trigger=a.max_files_per_trigger, salts=a.salts, **_params(a),
         )
         q.awaitTermination()
     else:
         main_q, quarantine = sj.start_shipping_priority_from_feed(
             spark, a.feed_root, a.output, a.checkpoint,
             available_now=not a.continuous, processing_time=a.trigger,
-            max_files_per_trigger=a.max_files_per_trigger, **_params(a),
+            max_files_per_trigger=a.max_files_per_trigger, salts=a.salts, **_params(a),
         )
         # Either query may fail; waiting for any of them raises its error at once.
         while main_q.isActive or quarantine.isActive:

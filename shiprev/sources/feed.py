@@ -35,10 +35,10 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     """Splits whole-file text rows (``value`` plus the file ``_metadata``) into numbered lines:
     ``file_name`` (``<relation>/<file>``), ``line_no`` (from 1), ``line``, ``received_at``
     (the file's modification time). A final line break ends the last line; it does
-    not start an empty one."""
-    path_parts = F.split(F.col("_metadata.file_path"), "/")
+    not start an empty one. A folder with one part file counts as a file of its name."""
+    path = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
     named = files.select(
-        F.concat_ws("/", F.element_at(path_parts, -2), F.element_at(path_parts, -1)).alias("file_name"),
+        F.regexp_extract(path, "[^/]+/[^/]+$", 0).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.regexp_replace(F.col("value"), r"\r?\n\z", "").alias("text"),
     )
@@ -56,8 +56,8 @@ def read_files(spark, root: str) -> DataFrame:
     Each file is read whole (``wholetext``) so that line numbers are exact; a file
     is one task's input, so files are expected to be of moderate size.
     """
-    files = spark.read.format("text").option("wholetext", True).option("pathGlobFilter", "*.*")
-    return numbered_lines(files.load(root.rstrip("/") + "/*/"))
+    files = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    return numbered_lines(files.load(root))
 
 
 def read_large_files(spark, relation: str, path: str) -> DataFrame:

@@ -58,10 +58,10 @@ def start_scan(
 
 def start_distinct_customers(
     spark: SparkSession, source: str, output: str, checkpoint: str, segment: str = SEGMENT,
-    available_now: bool = True, processing_time: str = "1 minute",
+    available_now: bool = True, processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Emits each qualifying customer (key, segment) once, to Parquet at ``output``."""
-    rows = ops.stream_distinct(stream_table(spark, source, "cust_stream"), segment)
+    rows = ops.stream_distinct(stream_table(spark, source, "cust_stream", max_files_per_trigger), segment)
     return _start(rows, checkpoint, available_now, processing_time, "distinct_customers", path=output)
 
 
@@ -69,11 +69,13 @@ def start_customer_orders(
     spark: SparkSession, customers: str, orders: str, output: str, checkpoint: str,
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     available_now: bool = True, processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
 ) -> StreamingQuery:
     """Emits each customer-order match once, whichever side arrives first, to ``output``."""
     pairs = ops.stream_join_customer_orders(
-        stream_table(spark, customers, "cust_stream"), stream_table(spark, orders, "order_stream"),
-        segment, ordered_before,
+        stream_table(spark, customers, "cust_stream", max_files_per_trigger),
+        stream_table(spark, orders, "order_stream", max_files_per_trigger),
+        segment, ordered_before, salts,
     )
     return _start(pairs, checkpoint, available_now, processing_time, "customer_orders", path=output)
 
@@ -83,11 +85,14 @@ def start_order_lines(
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
 ) -> StreamingQuery:
     """Emits each three-way match once, when its last row arrives, to ``output``."""
     matches = ops.stream_join_order_lines(
-        stream_table(spark, customers, "cust_stream"), stream_table(spark, orders, "order_stream"),
-        stream_table(spark, lines, "line_stream"), segment, ordered_before, shipped_after,
+        stream_table(spark, customers, "cust_stream", max_files_per_trigger),
+        stream_table(spark, orders, "order_stream", max_files_per_trigger),
+        stream_table(spark, lines, "line_stream", max_files_per_trigger),
+        segment, ordered_before, shipped_after, salts,
     )
     return _start(matches, checkpoint, available_now, processing_time, "order_lines", path=output)
 
@@ -124,7 +129,7 @@ def start_shipping_priority_from_feed(
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The project's job: delimited files arriving under ``feed_root/<relation>/`` parsed
     and fed into the continuous query.
@@ -138,7 +143,7 @@ def start_shipping_priority_from_feed(
     lines = feed_files(spark, feed_root, max_files_per_trigger)
     matches = ops.stream_join_order_lines(
         _feed_relation(lines, "customer"), _feed_relation(lines, "orders"), _feed_relation(lines, "lineitem"),
-        segment, ordered_before, shipped_after,
+        segment, ordered_before, shipped_after, salts,
     )
     main = _start(matches, checkpoint.rstrip("/") + "/query", available_now, processing_time,
                   "shipping_priority_from_feed", foreach_batch=RevenueSink(output, text_log=True))

@@ -51,7 +51,7 @@ def feed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None
     Each file is read whole and split into numbered lines, so line numbers are
     exact; a file's ``received_at`` is its modification time.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", "*.*")
+    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return feed.numbered_lines(reader.load(root.rstrip("/") + "/*/"))
+    return feed.numbered_lines(reader.load(root))
