@@ -39,7 +39,7 @@ Vector = dict[int, float]
 def terms(token: bytes) -> list[str]:
     """The words in a token, in lower case, and the beginnings of longer ones."""
     words = _WORD.findall(token.decode("utf-8", "replace").lower())
-    return [w for w in words] + [w[:n] + "*" for w in words for n in BEGINNINGS if len(w) > n]
+    return words + [w[:n] + "*" for w in words for n in BEGINNINGS if len(w) > n]
 
 
 class BlockMaxIndex:
@@ -49,6 +49,7 @@ class BlockMaxIndex:
         vectors = [_unit(v) for v in vectors]
         # Vectors with the same main term lie together, which keeps the bounds tight.
         self.order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
+        self.block = block
         self.blocks: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
         self.sizes: list[int] = []
         self.most = np.zeros((n_terms, -(-len(vectors) // block)))
@@ -70,7 +71,6 @@ class BlockMaxIndex:
         if not query or not self.blocks:
             return []
         bounds = np.array(list(query.values())) @ self.most[list(query)]
-        start = 0
         for b in np.argsort(-bounds, kind="stable"):
             if bounds[b] <= 0 or len(found) == k and bounds[b] < found[-1][0] - 1e-12:
                 break
@@ -79,8 +79,7 @@ class BlockMaxIndex:
                 if t in self.blocks[b]:
                     places, weights = self.blocks[b][t]
                     scores[places] += x * weights
-            start = b * BLOCK if self.sizes[b] == BLOCK else len(self.order) - self.sizes[b]
-            found += [(float(scores[i]), self.order[start + i]) for i in np.flatnonzero(scores)]
+            found += [(float(scores[i]), self.order[b * self.block + i]) for i in np.flatnonzero(scores)]
             found = sorted(found, key=lambda f: (-f[0], f[1]))[:k]
         return found
 
