@@ -140,20 +140,20 @@ def _ratio(toxic: Column, n: Column, all_toxic: int, all_: int) -> Column:
 def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> Votes:
     """Terms, their rarity and the index, from a bounded sample of labelled texts.
 
-    Near copies, recognised by the smallest hash of their terms, count as one example, so
-    that a text sent a thousand times does not make its own words telling.
+    Texts with the same label and the same set of terms count as one example, so that a text
+    sent a thousand times does not make its own words telling.
     """
 
     def prepare():
         def compute(texts: list[bytes]):
             found = [[x for w in t.split() for x in terms(w)] for t in texts]
-            return found, [min((xxhash.xxh64_intdigest(x) >> 1 for x in set(f)), default=0) for f in found]
+            return found, [xxhash.xxh64_intdigest(" ".join(sorted(set(f)))) >> 1 for f in found]
 
         return compute
 
     rows = examples.select(*[F.col(f"`{c}`").alias(a) for c, a in ((id, "id"), (label, "label"), (text, "text"))])
     rows = with_text_columns(rows, "terms array<string>, signature long", prepare)
-    rows = rows.groupBy("signature").agg(F.min(F.struct("id", "label", "terms")).alias("r")).select("signature", "r.*")
+    rows = rows.groupBy("signature", "label").agg(F.min(F.struct("id", "terms")).alias("r")).select("signature", "label", "r.*")
     rows = stored(rows, "toxicity-examples")
     count, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
 
@@ -181,7 +181,7 @@ def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: st
         .groupBy("signature", "id", "label")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("terms"))
     )
-    found = [(r["id"], r["label"], r["terms"]) for r in sorted(kept.collect(), key=lambda r: r["signature"])]
+    found = [(r["id"], r["label"], r["terms"]) for r in sorted(kept.collect(), key=lambda r: (r["signature"], r["label"]))]
     others = count - len(found)
     otherwise = (toxic - sum(f[1] for f in found)) / others if others else 0.5
     return Votes(rarity, found, float(otherwise))
