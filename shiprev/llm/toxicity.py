@@ -1,35 +1,34 @@
 """Toxicity of a text by the votes of its nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. The terms are words and
-beginnings of words, so that other endings of a word still match, and only those that tell
-toxic from other examples. The examples lie in an inverted index of blocks, each with the
-greatest weight per term, and a search opens blocks by falling upper bound until no other
-block can hold a nearer example.
+Texts are compared by the exact cosine of their TF-IDF vectors over all their terms: words
+and beginnings of words, so that other endings of a word still match. Terms that tell toxic
+from other examples weigh more, so that an insult counts for more than the words around it.
+The examples lie in an index of blocks, each with the greatest weight per frequent term, and
+a search opens blocks by falling upper bound until no other block can hold a nearer example.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprev.llm.texts import with_text_columns
-from shiprev.storage import stored
-
-#: Labelled texts to learn from, terms to compare by, and neighbours that vote, at most.
-SAMPLE, TERMS, NEIGHBOURS = 12_000, 2_000, 15
-#: The least texts that a telling term is in.
-LEAST_TEXTS = 4
-#: Votes weigh as much as their similarity; the rate among texts without any term as much as
-#: this, so that a single far neighbour decides little.
+
+#: Labelled texts to learn from, and neighbours that vote, at most.
+SAMPLE, NEIGHBOURS = 12_000, 15
+#: The rate of toxic examples votes too, with this weight, so that far neighbours decide little.
 PRIOR_WEIGHT = 0.5
+#: The least distance counted, which bounds the weight of an equal text's vote.
+NEAREST = 0.01
 BEGINNINGS = (4, 5)
 BLOCK = 64
+#: Terms whose weights lie in a full table; the others have lists of the examples they are in.
+FREQUENT = 128
 REMEMBERED = 400_000
 
 _WORD = re.compile(r"[^\W_]+")
@@ -46,168 +45,193 @@ class BlockMaxIndex:
     """Finds the vectors with the greatest cosine to a query, opening few blocks."""
 
     def __init__(self, vectors: Iterable[Vector], n_terms: int, block: int = BLOCK):
-        vectors = [_unit(v) for v in vectors]
+        found, weights, main = [], [], []
+        for v in vectors:
+            x = np.fromiter(v.values(), np.float64, len(v))
+            found.append(np.fromiter(v, np.int32, len(v)))
+            weights.append((x / (np.sqrt(x @ x) or 1)).astype(np.float32))
+            main.append(found[-1][np.argmax(x)] if v else -1)
         # Vectors with the same main term lie together, which keeps the bounds tight.
-        self.order = sorted(range(len(vectors)), key=lambda i: (max(vectors[i], key=vectors[i].get), i))
+        self.order = np.argsort(main, kind="stable")
+        self.firsts = np.arange(0, len(main), block)
         self.block = block
-        self.blocks: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        self.sizes: list[int] = []
-        self.most = np.zeros((n_terms, -(-len(vectors) // block)))
-        for b in range(self.most.shape[1]):
-            lists: dict[int, tuple[list[int], list[float]]] = {}
-            members = self.order[b * block : (b + 1) * block]
-            for at, i in enumerate(members):
-                for t, x in vectors[i].items():
-                    places, weights = lists.setdefault(t, ([], []))
-                    places.append(at)
-                    weights.append(x)
-                    self.most[t, b] = max(self.most[t, b], x)
-            self.blocks.append({t: (np.array(p), np.array(x)) for t, (p, x) in lists.items()})
-            self.sizes.append(len(members))
+        # Every worker process gets the index, so numbers take as few bytes as they need.
+        place = np.empty(len(main), dtype=np.min_scalar_type(len(main)))
+        place[self.order] = np.arange(len(main))
+        places = np.repeat(place, [len(f) for f in found])
+        term = np.concatenate([np.empty(0, np.int32), *found])
+        weight = np.concatenate([np.empty(0, np.float32), *weights])
+        del found, weights
+
+        n = np.bincount(term, minlength=n_terms)
+        frequent = np.argsort(-n, kind="stable")[:FREQUENT]
+        self.column = np.full(n_terms, -1, dtype=np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(main), len(frequent)), dtype=np.float32)
+        full = self.column[term] >= 0
+        self.table[places[full], self.column[term[full]]] = weight[full]
+        self.most = np.maximum.reduceat(self.table, self.firsts) if main else self.table
+
+        n[frequent] = 0
+        self.starts = np.concatenate([[0], np.cumsum(n)])
+        term, places, weight = term[~full], places[~full], weight[~full]
+        by_term = np.argsort(term, kind="stable")
+        self.places, self.weights = places[by_term], weight[by_term]
 
     def nearest(self, query: Vector, k: int) -> list[tuple[float, int]]:
         """Up to ``k`` pairs of cosine and vector number, nearest first, none at zero."""
-        query, found = _unit(query), []
-        if not query or not self.blocks:
+        x = np.fromiter(query.values(), np.float64, len(query))
+        return self.search(np.fromiter(query, np.int64, len(query)), x / (np.sqrt(x @ x) or 1), k)
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """Like ``nearest``, for the known terms of a query whose whole length is one."""
+        if not len(terms) or not len(self.order):
             return []
-        bounds = np.array(list(query.values())) @ self.most[list(query)]
+        column = self.column[terms]
+        rarer, query = column < 0, np.zeros(self.table.shape[1], dtype=np.float32)
+        query[column[~rarer]] = weights[~rarer]
+        start, end = self.starts[terms[rarer]], self.starts[terms[rarer] + 1]
+        lists = [slice(0, 0), *map(slice, start.tolist(), end.tolist())]
+        each = np.concatenate([self.weights[x] for x in lists], dtype=np.float64)
+        each *= np.repeat(weights[rarer], end - start)
+        scores = np.bincount(np.concatenate([self.places[x] for x in lists]), each, len(self.order))
+
+        found, least = [], 0.0
+        bounds = np.maximum.reduceat(scores, self.firsts) + self.most @ query
         for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(found) == k and bounds[b] < found[-1][0] - 1e-12:
+            if bounds[b] <= 0 or bounds[b] < least - 1e-6:
                 break
-            scores = np.zeros(self.sizes[b])
-            for t, x in query.items():
-                if t in self.blocks[b]:
-                    places, weights = self.blocks[b][t]
-                    scores[places] += x * weights
-            found += [(float(scores[i]), self.order[b * self.block + i]) for i in np.flatnonzero(scores)]
-            found = sorted(found, key=lambda f: (-f[0], f[1]))[:k]
+            members = slice(self.firsts[b], self.firsts[b] + self.block)
+            each = scores[members] + self.table[members] @ query
+            near = np.flatnonzero((each > 0) & (each >= least))
+            if len(near):
+                found += zip(each[near].tolist(), self.order[members][near].tolist())
+                found = sorted(found, key=lambda f: (-f[0], f[1]))[:k]
+                least = found[-1][0] if len(found) == k else 0.0
         return found
 
 
-def _unit(v: Vector) -> Vector:
-    length = sum(x * x for x in v.values()) ** 0.5
-    return {t: x / length for t, x in v.items()} if length else {}
+class _Keys(dict):
+    """The keys of each token's terms, as bytes: 64-bit hashes, which stand for the terms."""
 
-
-class Votes:
-    """Scores texts by the labels of their nearest examples."""
-
-    def __init__(self, rarity: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], otherwise: float):
-        self.rarity, self.otherwise = rarity, otherwise
-        self.number = {t: i for i, t in enumerate(rarity)}
-        self.weight = np.array(list(rarity.values()))
-        self.ids = [e[0] for e in examples]
-        self.labels = [e[1] for e in examples]
-        vectors = [self.vector({self.number[t]: n for t, n in e[2].items()}) for e in examples]
-        self.index = BlockMaxIndex(vectors, len(rarity))
-
-    def vector(self, counts: dict[int, int]) -> Vector:
-        return {t: (1 + np.log(n)) * self.weight[t] for t, n in counts.items()}
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[tuple[float, int]]]:
-        near = self.index.nearest(self.vector(counts), NEIGHBOURS)
-        votes = sum(s * self.labels[i] for s, i in near)
-        total = sum(s for s, _ in near)
-        return (votes + PRIOR_WEIGHT * self.otherwise) / (total + PRIOR_WEIGHT), near
-
-
-class _Remembered(dict):
-    def __init__(self, number: dict[str, int]):
-        self.number = number
-
-    def __missing__(self, token: bytes) -> tuple[int, ...]:
+    def __missing__(self, token: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[token] = tuple(self.number[t] for t in terms(token) if t in self.number)
+        found = self[token] = b"".join(xxhash.xxh64_digest(t) for t in terms(token))
         return found
 
+    def counts(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of a text in rising order, and how often each occurs."""
+        return np.unique(np.frombuffer(b"".join(map(self.__getitem__, text.split())), dtype="<i8"), return_counts=True)
+
 
-def _ratio(toxic: Column, n: Column, all_toxic: int, all_: int) -> Column:
-    """Log-likelihood ratio between a term, in ``n`` texts, and the label."""
+def _telling(toxic: np.ndarray, n: np.ndarray, all_toxic: int, all_: int) -> np.ndarray:
+    """How much more each term weighs, that is in ``n`` texts of which ``toxic`` are toxic.
 
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    Grows with the log-likelihood ratio between term and label, beyond what the likeliest
+    of so many terms reaches by chance. Terms that do not lean toxic keep their weight.
+    """
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
 
-    rate = n / F.lit(float(all_))
-    return 2 * (
+    rate = n / all_
+    ratio = 2 * (
         part(toxic, rate * all_toxic)
         + part(n - toxic, rate * (all_ - all_toxic))
         + part(all_toxic - toxic, (1 - rate) * all_toxic)
         + part((all_ - all_toxic) - (n - toxic), (1 - rate) * (all_ - all_toxic))
     )
+    chance = 2 * np.log(max(1, len(n)))
+    return np.sqrt(1 + np.where(toxic > rate * all_toxic, np.maximum(0, ratio - chance), 0))
+
+
+class Votes:
+    """Scores texts by the labels of their nearest examples.
+
+    ``examples`` are ids, labels, and the keys and counts of all terms.
+    """
+
+    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
+        self.ids = [e[0] for e in examples]
+        self.labels = [e[1] for e in examples]
+        self.otherwise = sum(self.labels) / len(examples) if examples else 0.5
+        sizes = [len(e[2]) for e in examples]
+        keys = np.concatenate([np.empty(0, np.int64), *[e[2] for e in examples]])
+        self.keys, term, n = np.unique(keys, return_inverse=True, return_counts=True)
+        term = term.astype(np.int32)
+        del keys
+        toxic = np.bincount(term, np.repeat(np.array(self.labels, dtype=np.float64), sizes), len(n))
+        self.weight = np.log(1 + len(examples) / n) * _telling(toxic, n, sum(self.labels), max(1, len(examples)))
+        #: A term in no example weighs as much as one in a single example.
+        self.unseen = np.log(1 + len(examples))
+        ends = np.cumsum(sizes, dtype=np.int64)
+        vectors = (
+            dict(zip((t := term[end - size : end]).tolist(), ((1 + np.log(e[3])) * self.weight[t]).tolist()))
+            for e, size, end in zip(examples, sizes, ends)
+        )
+        self.index = BlockMaxIndex(vectors, len(n))
+
+    def score(self, keys: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[float, int]]]:
+        """The toxicity of a text, given all its terms, and its nearest examples."""
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        x = 1 + np.log(counts)
+        x[known] *= self.weight[at[known]]
+        x[~known] *= self.unseen
+        near = self.index.search(at[known], x[known] / (np.sqrt(x @ x) or 1), NEIGHBOURS)
+        # Similarity over distance, so that a near copy outvotes many texts that share little.
+        votes = [(s / max(1 - s, NEAREST), self.labels[i]) for s, i in near]
+        toxic = sum(v * label for v, label in votes)
+        return (toxic + PRIOR_WEIGHT * self.otherwise) / (sum(v for v, _ in votes) + PRIOR_WEIGHT), near
 
 
 def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> Votes:
-    """Terms, their rarity and the index, from a bounded sample of labelled texts.
+    """The index over all terms of a bounded sample of labelled texts.
 
     Texts with the same label and the same set of terms count as one example, so that a text
     sent a thousand times does not make its own words telling.
     """
 
     def prepare():
+        keys = _Keys()
+
         def compute(texts: list[bytes]):
-            found = [[x for w in t.split() for x in terms(w)] for t in texts]
-            return found, [xxhash.xxh64_intdigest(" ".join(sorted(set(f)))) >> 1 for f in found]
+            found = [keys.counts(t) for t in texts]
+            columns = [k.tobytes() for k, _ in found], [n.astype("<i4").tobytes() for _, n in found]
+            return *columns, [xxhash.xxh64_intdigest(k) >> 1 for k in columns[0]]
 
         return compute
 
     rows = examples.select(*[F.col(f"`{c}`").alias(a) for c, a in ((id, "id"), (label, "label"), (text, "text"))])
-    rows = with_text_columns(rows, "terms array<string>, signature long", prepare)
-    rows = rows.groupBy("signature", "label").agg(F.min(F.struct("id", "terms")).alias("r")).select("signature", "label", "r.*")
-    rows = stored(rows, "toxicity-examples")
-    count, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-
-    used = (
-        rows.select("label", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= LEAST_TEXTS)
-    )
-    used = stored(used, "toxicity-terms")
-    # By chance alone, about one term in e^(ratio/2) reaches a ratio; hardly any should here.
-    least = 2 * np.log(max(1, used.count()))
-    ratio = _ratio(F.col("toxic"), F.col("n"), toxic, count)
-    telling = used.withColumn("ratio", ratio).where((F.col("ratio") >= least) & (F.col("toxic") * count > F.col("n") * toxic))
-    chosen = telling.orderBy(F.desc("ratio"), "term").limit(TERMS).collect()
-    rarity = {r["term"]: float(np.log(1 + count / r["n"])) for r in chosen}
-
-    # At most as many small rows as examples times their telling terms come to the driver.
-    table = rows.sparkSession.createDataFrame([(t,) for t in rarity], "term string")
-    kept = (
-        rows.select("id", "label", "signature", F.explode("terms").alias("term"))
-        .join(F.broadcast(table), "term")
-        .groupBy("signature", "id", "label", "term")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("signature", "id", "label")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "n"))).alias("terms"))
-    )
-    found = [(r["id"], r["label"], r["terms"]) for r in sorted(kept.collect(), key=lambda r: (r["signature"], r["label"]))]
-    others = count - len(found)
-    otherwise = (toxic - sum(f[1] for f in found)) / others if others else 0.5
-    return Votes(rarity, found, float(otherwise))
+    rows = with_text_columns(rows, "keys binary, counts binary, signature long", prepare)
+    rows = rows.groupBy("signature", "label").agg(F.min(F.struct("id", "keys", "counts")).alias("r"))
+    found = rows.select("signature", "label", "r.*").toArrow()
+    found = sorted(zip(*[found[c].to_pylist() for c in found.column_names]), key=lambda r: r[:2])
+    return Votes([(i, y, np.frombuffer(k, "<i8"), np.frombuffer(n, "<i4")) for _, y, i, k, n in found])
 
 
 def with_toxicity(docs: DataFrame, votes: Votes, text: str = "text", keep_text: bool = False) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1 and ``evidence``, its nearest examples.
+    """``docs`` with ``toxicity`` from 0 to 1 and ``evidence``, the examples that speak for it.
 
-    ``evidence`` lists the ids and similarities of up to three examples. A text without any
-    telling term, such as a null or empty one, has none and gets the rate of toxic examples
-    among such texts. Columns of those names are replaced, others kept, rows neither merged
-    nor dropped.
+    ``evidence`` lists the ids and similarities of up to three toxic examples among the
+    nearest; a text that is rather not toxic has none. A text without any term of the
+    examples, such as a null or empty one, gets the rate of toxic examples. Columns of those
+    names are replaced, others kept, rows neither merged nor dropped.
     """
     shared = docs.sparkSession.sparkContext.broadcast(votes)
 
     def prepare():
-        votes = shared.value
-        known = _Remembered(votes.number)
+        votes, keys = shared.value, _Keys()
 
         def compute(texts: list[bytes]):
             scores, evidence = [], []
             for t in texts:
-                counts = Counter(x for found in map(known.__getitem__, t.split()) if found for x in found)
-                score, near = votes.score(counts)
+                score, near = votes.score(*keys.counts(t))
+                toxic = [{"id": votes.ids[i], "similarity": s} for s, i in near if votes.labels[i]]
                 scores.append(score)
-                evidence.append([{"id": votes.ids[i], "similarity": s} for s, i in near[:3]])
+                evidence.append(toxic[:3] if score >= 0.5 else [])
             return scores, evidence
 
         return compute
