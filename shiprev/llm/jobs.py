@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from shiprev.llm import (
     brown,
     decontaminate,
+    importance,
     mixing,
     quality_net,
     quality_rules,
+    sentence_pieces,
     simhash,
     token_store,
     toxicity,
+    whitening,
     wordpiece,
 )
 from shiprev.llm.labelled import labelled_sample
@@ -121,3 +124,37 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder("doc_id", 7) == 2
     scored = brown.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark items, and the rank of the tenth that is drawn."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    gains = importance.learn(docs, _table(spark, folder, "benchmark"))
+    drawn = importance.draw(importance.with_weights(docs, gains))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to.
+
+    ``model`` defaults to the one in the folder that TOKENIZER_DIR names.
+    """
+    pieces = sentence_pieces.Pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = sentence_pieces.with_decoded(sentence_pieces.with_piece_ids(docs, pieces), pieces)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every usable embedding, a row each.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    found = whitening.whitened_components(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    columns = ["whitened", "explained", "identity_error"]
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), *columns)

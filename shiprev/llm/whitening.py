@@ -261,7 +261,7 @@ def with_components(rows: DataFrame, whitening: Whitening, vector: str = "embedd
     new = {"whitened", "deviation", vector.lower()}
     kept = [f for f in rows.schema if f.name.lower() not in new]
     source = rows.select(F.col(f"`{vector}`").cast("array<double>").alias("input vector"), *[F.col(f"`{f.name}`") for f in kept])
-    made = StructType.fromDDL("whitened array<double>, squares long, products long")
+    made = StructType.fromDDL("whitened array<double>, squares decimal(38,0), products decimal(38,0)")
     names = [f.name for f in kept] + made.fieldNames()
     n, length = whitening.n, len(whitening.sums)
     whole, rest = np.divmod(whitening.sums, n or 1)
@@ -274,12 +274,15 @@ def with_components(rows: DataFrame, whitening: Whitening, vector: str = "embedd
                 y = (x - rest / n) @ project
                 lists = pa.ListArray.from_arrays(np.arange(len(y) + 1, dtype=np.int32) * y.shape[1], y.ravel())
                 others = [c.take(pa.array(found)) for c in batch.columns[1:]]
-                squares = [pa.array((x * x).sum(axis=1)), pa.array((x * rest).sum(axis=1))]
+                # Python's own integers take over where 64 bits could overflow.
+                if length * int(np.abs(x).max(initial=0)) * max(n, int(np.abs(x).max(initial=0))) >= 2**63:
+                    x = x.astype(object)
+                squares = [pa.array(s, pa.decimal128(38, 0)) for s in ((x * x).sum(axis=1).tolist(), (x * rest).sum(axis=1).tolist())]
                 yield pa.RecordBatch.from_arrays([*others, lists, *squares], names=names)
 
     out = source.mapInArrow(run, StructType([*kept, *made.fields]))
     # sum (n x - s)^2 with the whole part of the mean taken off both, which keeps terms small.
-    squares, products = (F.col(c).cast("decimal(38,0)") for c in ("squares", "products"))
+    squares, products = F.col("squares"), F.col("products")
     constant = sum(int(s) ** 2 for s in rest)
     deviation = F.expr(f"{n}BD * {n}BD") * squares - F.expr(f"{2 * n}BD") * products + F.expr(f"{constant}BD")
     return out.withColumn("deviation", deviation.cast("decimal(38,0)")).drop("squares", "products")
@@ -291,7 +294,7 @@ def identity_error(whitened: DataFrame, components: int) -> float:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((components + 1, components + 1))
         for batch in batches:
-            y = np.asarray(batch.column(0).flatten()).reshape(-1, components)
+            y = np.asarray(batch.column(0).flatten()).reshape(batch.num_rows, components)
             y = np.hstack([np.ones((len(y), 1)), y])
             total += y.T @ y
         yield pa.RecordBatch.from_pydict({"total": [total.ravel().tolist()]})
