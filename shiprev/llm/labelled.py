@@ -10,12 +10,14 @@ LONGEST = 200_000
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, learnable: Column, most: int, id: str = "doc_id", text: str = "text"
+    docs: DataFrame, labels: DataFrame, label: str, learnable: Column, most: int, id: str = "doc_id", text: str = "text",
+    longest: int = LONGEST,
 ) -> DataFrame:
     """Up to ``most`` rows ``(id, label, text)``, the same for the same tables.
 
     Takes the labels for which ``learnable`` holds, in the order of a hash of their ids.
-    Labels that are null, and ids without a document, are left out.
+    Labels that are null, and ids without a document, are left out, as are texts of more than
+    ``longest`` characters.
     """
     chosen = (
         labels.where(learnable & F.col(label).isNotNull() & F.col(id).isNotNull())
@@ -25,4 +27,4 @@ def labelled_sample(
         .limit(most)
     )
     found = docs.select(id, F.col(f"`{text}`").alias(text)).join(F.broadcast(chosen), id)
-    return found.where(F.coalesce(F.length(text), F.lit(0)) <= LONGEST).select(id, label, text)
+    return found.where(F.coalesce(F.length(text), F.lit(0)) <= longest).select(id, label, text)

@@ -1,16 +1,19 @@
 """Toxicity of a text by the votes of its nearest labelled examples.
 
 Texts are compared by the exact cosine of their TF-IDF vectors over all their terms: words
-and beginnings of words, so that other endings of a word still match. Terms that tell toxic
-from other examples weigh more, so that an insult counts for more than the words around it.
-The examples lie in an index of blocks, each with the greatest weight per frequent term, and
-a search opens blocks by falling upper bound until no other block can hold a nearer example.
+and the beginnings of longer words, so that other endings of a word still match. Terms that
+tell toxic from other examples weigh more, so that an insult counts for more than the words
+around it.
+
+The examples lie in blocks of similar ones. A search sums the short lists of rarer terms, and
+adds each block's greatest weights of frequent terms. It opens a block only if that bound
+reaches the nearest examples found so far.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from functools import cached_property
 
 import numpy as np
 import xxhash
@@ -25,90 +28,112 @@ SAMPLE, NEIGHBOURS = 12_000, 15
 PRIOR_WEIGHT = 0.5
 #: The least distance counted, which bounds the weight of an equal text's vote.
 NEAREST = 0.01
-BEGINNINGS = (4, 5)
+#: Letters of a beginning.
+BEGINNING = 5
 BLOCK = 64
 #: Terms whose weights lie in a full table; the others have lists of the examples they are in.
-FREQUENT = 128
+FREQUENT = 1024
+#: Texts that are searched together.
+TOGETHER = 256
 REMEMBERED = 400_000
 
 _WORD = re.compile(r"[^\W_]+")
-Vector = dict[int, float]
 
 
 def terms(token: bytes) -> list[str]:
     """The words in a token, in lower case, and the beginnings of longer ones."""
     words = _WORD.findall(token.decode("utf-8", "replace").lower())
-    return words + [w[:n] + "*" for w in words for n in BEGINNINGS if len(w) > n]
+    return words + [w[:BEGINNING] + "*" for w in words if len(w) > BEGINNING]
 
 
 class BlockMaxIndex:
-    """Finds the vectors with the greatest cosine to a query, opening few blocks."""
-
-    def __init__(self, vectors: Iterable[Vector], n_terms: int, block: int = BLOCK):
-        found, weights, main = [], [], []
-        for v in vectors:
-            x = np.fromiter(v.values(), np.float64, len(v))
-            found.append(np.fromiter(v, np.int32, len(v)))
-            weights.append((x / (np.sqrt(x @ x) or 1)).astype(np.float32))
-            main.append(found[-1][np.argmax(x)] if v else -1)
-        # Vectors with the same main term lie together, which keeps the bounds tight.
+    """Finds the vectors with the greatest cosine to a query, opening few blocks.
+
+    ``vector``, ``term`` and ``weight`` list the entries of ``n`` vectors of length one.
+    """
+
+    def __init__(
+        self, vector: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, n_terms: int,
+        block: int = BLOCK, frequent: int = FREQUENT,
+    ):
+        self.n, self.block = n, block
+        self.firsts = np.arange(0, n, block)
+        sizes = np.bincount(term, minlength=n_terms)
+        self.frequent = np.argsort(-sizes, kind="stable")[:frequent]
+        by_term = np.argsort(term, kind="stable").astype(np.int32)
+        self.starts = np.concatenate([[0], np.cumsum(sizes)])
+        vector, self.weights = vector[by_term], weight[by_term].astype(np.float32)
+        # Vectors whose greatest frequent term is the same lie together, which keeps bounds tight.
+        main, most = np.full(n, len(self.frequent)), np.zeros(n, dtype=np.float32)
+        for column, t in enumerate(self.frequent[:BLOCK * 2]):
+            x = slice(self.starts[t], self.starts[t + 1])
+            more = self.weights[x] > most[vector[x]]
+            main[vector[x][more]], most[vector[x][more]] = column, self.weights[x][more]
         self.order = np.argsort(main, kind="stable")
-        self.firsts = np.arange(0, len(main), block)
-        self.block = block
         # Every worker process gets the index, so numbers take as few bytes as they need.
-        place = np.empty(len(main), dtype=np.min_scalar_type(len(main)))
-        place[self.order] = np.arange(len(main))
-        places = np.repeat(place, [len(f) for f in found])
-        term = np.concatenate([np.empty(0, np.int32), *found])
-        weight = np.concatenate([np.empty(0, np.float32), *weights])
-        del found, weights
-
-        n = np.bincount(term, minlength=n_terms)
-        frequent = np.argsort(-n, kind="stable")[:FREQUENT]
-        self.column = np.full(n_terms, -1, dtype=np.int32)
-        self.column[frequent] = np.arange(len(frequent))
-        self.table = np.zeros((len(main), len(frequent)), dtype=np.float32)
-        full = self.column[term] >= 0
-        self.table[places[full], self.column[term[full]]] = weight[full]
-        self.most = np.maximum.reduceat(self.table, self.firsts) if main else self.table
-
-        n[frequent] = 0
-        self.starts = np.concatenate([[0], np.cumsum(n)])
-        term, places, weight = term[~full], places[~full], weight[~full]
-        by_term = np.argsort(term, kind="stable")
-        self.places, self.weights = places[by_term], weight[by_term]
-
-    def nearest(self, query: Vector, k: int) -> list[tuple[float, int]]:
-        """Up to ``k`` pairs of cosine and vector number, nearest first, none at zero."""
-        x = np.fromiter(query.values(), np.float64, len(query))
-        return self.search(np.fromiter(query, np.int64, len(query)), x / (np.sqrt(x @ x) or 1), k)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """Like ``nearest``, for the known terms of a query whose whole length is one."""
-        if not len(terms) or not len(self.order):
-            return []
-        column = self.column[terms]
-        rarer, query = column < 0, np.zeros(self.table.shape[1], dtype=np.float32)
-        query[column[~rarer]] = weights[~rarer]
-        start, end = self.starts[terms[rarer]], self.starts[terms[rarer] + 1]
-        lists = [slice(0, 0), *map(slice, start.tolist(), end.tolist())]
-        each = np.concatenate([self.weights[x] for x in lists], dtype=np.float64)
-        each *= np.repeat(weights[rarer], end - start)
-        scores = np.bincount(np.concatenate([self.places[x] for x in lists]), each, len(self.order))
-
-        found, least = [], 0.0
-        bounds = np.maximum.reduceat(scores, self.firsts) + self.most @ query
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or bounds[b] < least - 1e-6:
-                break
+        place = np.empty(n, dtype=np.min_scalar_type(n))
+        place[self.order] = np.arange(n)
+        self.places = place[vector]
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What a search reads, made where it runs: the frequent terms' columns, their weights,
+        the greatest of each block, and the lists of places and weights."""
+        column = np.full(len(self.starts) - 1, -1)
+        column[self.frequent] = np.arange(len(self.frequent))
+        table = np.zeros((self.n, len(self.frequent)), dtype=np.float32)
+        for i, t in enumerate(self.frequent):
+            x = slice(self.starts[t], self.starts[t + 1])
+            table[self.places[x], i] = self.weights[x]
+        most = np.maximum.reduceat(table, self.firsts) if self.n else table
+        return column, table, most, self.places.astype(np.int64), self.weights.astype(np.float64)
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int]]]:
+        """For each query up to ``k`` pairs of cosine and vector number, nearest first, none at zero.
+
+        A query has the known terms of a vector and their weights; its length is one, or less
+        where terms are missing.
+        """
+        if not self.n:
+            return [[] for _ in queries]
+        column, table, most, places, weights = self._tables
+        scores = np.empty((len(queries), self.n), dtype=np.float32)
+        query = np.zeros((len(queries), table.shape[1]), dtype=np.float32)
+        for i, (terms, x) in enumerate(queries):
+            full = column[terms]
+            rarer = full < 0
+            query[i, full[~rarer]] = x[~rarer]
+            start, end = self.starts[terms[rarer]], self.starts[terms[rarer] + 1]
+            lists = [slice(0, 0), *map(slice, start.tolist(), end.tolist())]
+            each = np.concatenate([weights[s] for s in lists])
+            each *= np.repeat(x[rarer], end - start)
+            scores[i] = np.bincount(np.concatenate([places[s] for s in lists]), each, self.n)
+
+        bounds = np.maximum.reduceat(scores, self.firsts, axis=1) + query @ most.T
+        best = np.zeros((len(queries), k), dtype=np.float32)
+        found = np.full((len(queries), k), -1)
+
+        def opened(b: int, rows: np.ndarray) -> None:
             members = slice(self.firsts[b], self.firsts[b] + self.block)
-            each = scores[members] + self.table[members] @ query
-            near = np.flatnonzero((each > 0) & (each >= least))
-            if len(near):
-                found += zip(each[near].tolist(), self.order[members][near].tolist())
-                found = sorted(found, key=lambda f: (-f[0], f[1]))[:k]
-                least = found[-1][0] if len(found) == k else 0.0
-        return found
+            exact = scores[rows, members] + query[rows] @ table[members].T
+            nearer = exact.max(axis=1) > best[rows, 0]
+            rows, exact = rows[nearer], exact[nearer]
+            all_ = np.hstack([best[rows], exact])
+            ids = np.hstack([found[rows], np.broadcast_to(self.order[members], exact.shape)])
+            # The least of the nearest comes first, as the bar for the next blocks.
+            top = np.argsort(all_, axis=1, kind="stable")[:, -k:]
+            best[rows], found[rows] = np.take_along_axis(all_, top, 1), np.take_along_axis(ids, top, 1)
+
+        likeliest = bounds.argmax(axis=1)
+        for b in np.unique(likeliest):
+            opened(b, np.flatnonzero(likeliest == b))
+        bounds[np.arange(len(queries)), likeliest] = 0
+        for b in np.argsort(-bounds.max(axis=0), kind="stable"):
+            rows = np.flatnonzero((bounds[:, b] > 0) & (bounds[:, b] >= best[:, 0] - 1e-5))
+            if len(rows):
+                opened(b, rows)
+        pairs = (sorted(((s, i) for s, i in zip(*x) if s > 0), key=lambda f: (-f[0], f[1])) for x in zip(best.tolist(), found.tolist()))
+        return list(pairs)
 
 
 class _Keys(dict):
@@ -149,42 +174,40 @@ def _telling(toxic: np.ndarray, n: np.ndarray, all_toxic: int, all_: int) -> np.
 class Votes:
     """Scores texts by the labels of their nearest examples.
 
-    ``examples`` are ids, labels, and the keys and counts of all terms.
+    ``sizes`` tells how many of the ``keys`` and ``counts`` of terms belong to each example.
     """
 
-    def __init__(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
-        self.ids = [e[0] for e in examples]
-        self.labels = [e[1] for e in examples]
-        self.otherwise = sum(self.labels) / len(examples) if examples else 0.5
-        sizes = [len(e[2]) for e in examples]
-        keys = np.concatenate([np.empty(0, np.int64), *[e[2] for e in examples]])
+    def __init__(self, ids: list[int], labels: list[int], sizes: np.ndarray, keys: np.ndarray, counts: np.ndarray):
+        self.ids, self.labels = ids, labels
+        self.otherwise = sum(labels) / len(labels) if labels else 0.5
         self.keys, term, n = np.unique(keys, return_inverse=True, return_counts=True)
-        term = term.astype(np.int32)
-        del keys
-        toxic = np.bincount(term, np.repeat(np.array(self.labels, dtype=np.float64), sizes), len(n))
-        self.weight = np.log(1 + len(examples) / n) * _telling(toxic, n, sum(self.labels), max(1, len(examples)))
+        term, example = term.astype(np.int32), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        toxic = np.bincount(term, np.array(labels, dtype=np.float64)[example], len(n))
+        self.weight = np.log(1 + len(ids) / n) * _telling(toxic, n, sum(labels), max(1, len(ids)))
         #: A term in no example weighs as much as one in a single example.
-        self.unseen = np.log(1 + len(examples))
-        ends = np.cumsum(sizes, dtype=np.int64)
-        vectors = (
-            dict(zip((t := term[end - size : end]).tolist(), ((1 + np.log(e[3])) * self.weight[t]).tolist()))
-            for e, size, end in zip(examples, sizes, ends)
-        )
-        self.index = BlockMaxIndex(vectors, len(n))
-
-    def score(self, keys: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[float, int]]]:
-        """The toxicity of a text, given all its terms, and its nearest examples."""
+        self.unseen = np.log(1 + len(ids))
+        x = (1 + np.log(counts)) * self.weight[term]
+        x /= np.sqrt(np.bincount(example, x * x, len(ids)))[example]
+        self.index = BlockMaxIndex(example, term, x, len(ids), len(n))
+
+    def _query(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(self.keys, keys)
         known = at < len(self.keys)
         known[known] = self.keys[at[known]] == keys[known]
         x = 1 + np.log(counts)
         x[known] *= self.weight[at[known]]
         x[~known] *= self.unseen
-        near = self.index.search(at[known], x[known] / (np.sqrt(x @ x) or 1), NEIGHBOURS)
-        # Similarity over distance, so that a near copy outvotes many texts that share little.
-        votes = [(s / max(1 - s, NEAREST), self.labels[i]) for s, i in near]
-        toxic = sum(v * label for v, label in votes)
-        return (toxic + PRIOR_WEIGHT * self.otherwise) / (sum(v for v, _ in votes) + PRIOR_WEIGHT), near
+        return at[known], x[known] / (np.sqrt(x @ x) or 1)
+
+    def score(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[float, list[tuple[float, int]]]]:
+        """The toxicity of each text, given the keys and counts of its terms, and its nearest examples."""
+        scored = []
+        for near in self.index.search([self._query(*t) for t in texts], NEIGHBOURS):
+            # Similarity over distance, so that a near copy outvotes many texts that share little.
+            votes = [(s / max(1 - s, NEAREST), self.labels[i]) for s, i in near]
+            toxic = sum(v * label for v, label in votes)
+            scored.append(((toxic + PRIOR_WEIGHT * self.otherwise) / (sum(v for v, _ in votes) + PRIOR_WEIGHT), near))
+        return scored
 
 
 def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic") -> Votes:
@@ -207,9 +230,13 @@ def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: st
     rows = examples.select(*[F.col(f"`{c}`").alias(a) for c, a in ((id, "id"), (label, "label"), (text, "text"))])
     rows = with_text_columns(rows, "keys binary, counts binary, signature long", prepare)
     rows = rows.groupBy("signature", "label").agg(F.min(F.struct("id", "keys", "counts")).alias("r"))
-    found = rows.select("signature", "label", "r.*").toArrow()
-    found = sorted(zip(*[found[c].to_pylist() for c in found.column_names]), key=lambda r: r[:2])
-    return Votes([(i, y, np.frombuffer(k, "<i8"), np.frombuffer(n, "<i4")) for _, y, i, k, n in found])
+    # Few large columns: the terms of all examples come as bytes, never as a list per example.
+    found = rows.orderBy("signature", "label").select("label", "r.*").toArrow()
+    ids, labels = found["id"].to_pylist(), found["label"].to_pylist()
+    keys, counts = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("keys", "<i8"), ("counts", "<i4")))
+    sizes = np.array([len(n) // 4 for n in found["counts"].to_pylist()], dtype=np.int64)
+    del found
+    return Votes(ids, labels, sizes, keys, counts)
 
 
 def with_toxicity(docs: DataFrame, votes: Votes, text: str = "text", keep_text: bool = False) -> DataFrame:
@@ -227,11 +254,11 @@ def with_toxicity(docs: DataFrame, votes: Votes, text: str = "text", keep_text:
 
         def compute(texts: list[bytes]):
             scores, evidence = [], []
-            for t in texts:
-                score, near = votes.score(*keys.counts(t))
-                toxic = [{"id": votes.ids[i], "similarity": s} for s, i in near if votes.labels[i]]
-                scores.append(score)
-                evidence.append(toxic[:3] if score >= 0.5 else [])
+            for start in range(0, len(texts), TOGETHER):
+                for score, near in votes.score([keys.counts(t) for t in texts[start : start + TOGETHER]]):
+                    toxic = [{"id": votes.ids[i], "similarity": s} for s, i in near if votes.labels[i]]
+                    scores.append(score)
+                    evidence.append(toxic[:3] if score >= 0.5 else [])
             return scores, evidence
 
         return compute
