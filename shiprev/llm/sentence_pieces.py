@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from shiprev.llm.texts import with_text_columns
 SPACE = "▁"
 REMEMBERED = 300_000
 #: Characters that are merged at once, and the longest word that is remembered.
-BLOCK, LONGEST_REMEMBERED = 1_000_000, 64
+BLOCK, LONGEST_REMEMBERED = 500_000, 64
+#: Texts whose words or ids are held apart at a time.
+TOGETHER = 200
 
 
 class Pieces:
@@ -59,6 +62,11 @@ class Pieces:
         #: Ids whose text loses its first space at the start of a text.
         self.spaced = {i for piece, (i, _) in self.scores.items() if piece.startswith(SPACE)}
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """Made where it is used, and shared by the tasks that a worker process runs in turn."""
+        return Encoder(self)
+
 
 class Encoder:
     """Encodes words by rounds of merges over flat arrays."""
@@ -193,6 +201,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
+        return [ids for i in range(0, len(texts), TOGETHER) for ids in self._encode(texts[i : i + TOGETHER])]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -225,7 +236,7 @@ def with_piece_ids(
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def prepare():
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder
         return lambda texts: [encoder.encode([t.decode("utf-8", "replace") for t in texts])]
 
     return with_text_columns(docs, f"`{ids}` array<int>", prepare, text, keep_text)
@@ -258,7 +269,8 @@ def with_decoded(docs: DataFrame, pieces: Pieces, ids: str = "ids", text: str =
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = shared.value
         for batch in batches:
-            found = [decode(i, pieces) for i in batch.column(0).to_pylist()]
+            parts = (batch.column(0).slice(i, TOGETHER).to_pylist() for i in range(0, batch.num_rows, TOGETHER))
+            found = [decode(ids, pieces) for part in parts for ids in part]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.string())], names=schema.names)
 
     return source.mapInArrow(run, schema)
