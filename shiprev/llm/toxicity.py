@@ -190,6 +190,11 @@ class Votes:
         x /= np.sqrt(np.bincount(example, x * x, len(ids)))[example]
         self.index = BlockMaxIndex(example, term, x, len(ids), len(n))
 
+    @cached_property
+    def terms(self) -> _Keys:
+        """The keys of tokens met so far, shared by the tasks that a worker process runs in turn."""
+        return _Keys()
+
     def _query(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.searchsorted(self.keys, keys)
         known = at < len(self.keys)
@@ -250,7 +255,7 @@ def with_toxicity(docs: DataFrame, votes: Votes, text: str = "text", keep_text:
     shared = docs.sparkSession.sparkContext.broadcast(votes)
 
     def prepare():
-        votes, keys = shared.value, _Keys()
+        votes, keys = shared.value, shared.value.terms
 
         def compute(texts: list[bytes]):
             scores, evidence = [], []
