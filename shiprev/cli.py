@@ -9,6 +9,9 @@ Commands
 ``ingest``
     Loads pending delimited feed files (a ``feed_lines`` table) into typed tables
     under ``--warehouse``, each file exactly once.
+``refresh``
+    Brings the result stored under ``--store`` up to date with rows that arrived since
+    the last refresh, and writes the orders that changed to ``--output``.
 ``stream``
     Runs the continuous query over three folders of arriving Parquet files.
 ``stream-feed``
@@ -23,8 +26,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from shiprev import jobs
-from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
-from shiprev.plans import ingest
+from shiprev.operators.filters import (
+    ORDERED_BEFORE,
+    SEGMENT,
+    SHIPPED_AFTER,
+    filter_order_date,
+    filter_segment,
+    filter_ship_date,
+)
+from shiprev.plans import ingest, refresh
 from shiprev.plans import shipping_priority as sp
 from shiprev.sources import sinks
 from shiprev.sources.tables import read_table
@@ -86,6 +96,12 @@ def main(argv: list[str] | None = None) -> int:
         t.add_argument(f"--{name}", required=True)
     _query_args(t)
 
+    r = sub.add_parser("refresh", help="bring a stored result up to date with new rows")
+    for name in ("customers", "orders", "lines", "store", "output"):
+        r.add_argument(f"--{name}", required=True)
+    _query_args(r)
+    r.add_argument("--since", default=None, help="first arrival time that is new; by default that of the last refresh")
+
     i = sub.add_parser("ingest", help="load pending feed files into typed tables")
     i.add_argument("--feed", required=True, help="Parquet table of feed lines")
     i.add_argument("--warehouse", required=True)
@@ -125,6 +141,14 @@ def main(argv: list[str] | None = None) -> int:
             sinks.write_parquet(result, a.output)
     elif a.command == "shipping-priority-files":
         jobs.shipping_priority_from_files(spark, a.customers, a.orders, a.lines, a.output, **_params(a))
+    elif a.command == "refresh":
+        changed = refresh.refresh(
+            filter_segment(read_table(spark, a.customers, "cust_stream"), a.segment),
+            filter_order_date(read_table(spark, a.orders, "order_stream"), a.ordered_before),
+            filter_ship_date(read_table(spark, a.lines, "line_stream"), a.shipped_after),
+            a.store, a.since,
+        )
+        sinks.write_parquet(changed, a.output)
     elif a.command == "ingest":
         batch = ingest.ingest(spark, read_table(spark, a.feed, "feed_lines"), a.warehouse, a.max_files)
         print("nothing pending" if batch is None else f"loaded batch {batch}")

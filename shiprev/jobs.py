@@ -18,7 +18,7 @@ from shiprev.operators import aggregates, backlog, checks, filters, joins
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.operators import ordering
 from shiprev import storage
-from shiprev.plans import ingest
+from shiprev.plans import ingest, refresh
 from shiprev.plans import shipping_priority as sp
 from shiprev.sources import feed, sinks
 from shiprev.sources.tables import read_tables, stream_tables
@@ -511,9 +511,13 @@ FROM m GROUP BY ALL HAVING bool_or(fresh)
 """
 
 
-def refresh_revenue(spark: SparkSession, folder: str, since="2026-01-11 00:00:00+00:00", **params) -> DataFrame:
-    """The orders whose revenue rows arriving since an instant have changed or added."""
-    return backlog.refresh_revenue(*_qualifying(spark, folder, **params), since)
+def refresh_revenue(
+    spark: SparkSession, folder: str, since: str | None = "2026-01-11 00:00:00+00:00", store: str | None = None, **params
+) -> DataFrame:
+    """Brings the result stored at ``store`` up to date with the rows that arrived since an
+    instant, and returns the orders whose revenue they have changed or added."""
+    target = store or storage.fresh_folder(spark, "stored_revenue")
+    return refresh.refresh(*_qualifying(spark, folder, **params), target, since)
 
 
 RETENTION_LOSS_SQL = """

@@ -87,7 +87,7 @@ def refresh_revenue(customers: DataFrame, orders: DataFrame, lines: DataFrame, s
     Each relation is summed with its old rows apart before the joins, so that matches of old
     rows alone and of all rows come from the same pass.
     """
-    since = F.lit(since).cast("timestamp")
+    since = F.lit(since).cast("timestamp")  # also takes a column
     old = lambda: F.col("arrived_at") < since
     both = lambda: (F.count(F.lit(1)), F.count(F.when(old(), 1)))
     n, was = both()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,3 +41,41 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for the duration of a ``with`` block; the files go at its end."""
+    path = fresh_folder(df.sparkSession, name)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        target, fs = file_system(df.sparkSession, path)
+        fs.delete(target, True)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """``path`` as Spark's file systems name it, and the file system that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Writes a small value to the file ``path``, replacing what was there."""
+    target, fs = file_system(spark, path)
+    out = fs.create(target, True)
+    out.write(json.dumps(value).encode())
+    out.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in the file ``path``; None if there is none, or one that was never finished."""
+    target, fs = file_system(spark, path)
+    if not fs.exists(target):
+        return None
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(fs.open(target), "UTF-8")
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
