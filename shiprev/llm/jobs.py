@@ -141,7 +141,7 @@ def piece_ids(spark: SparkSession, folder: str, model: str | None = None) -> Dat
     """
     pieces = sentence_pieces.Pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = sentence_pieces.with_decoded(sentence_pieces.with_piece_ids(docs, pieces), pieces)
+    found = sentence_pieces.with_piece_ids(docs, pieces, decoded="decoded")
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -225,23 +225,6 @@ class _Either(dict):
         return self.known[word]
 
 
-def with_piece_ids(
-    docs: DataFrame, pieces: Pieces, text: str = "text", ids: str = "ids", keep_text: bool = False
-) -> DataFrame:
-    """``docs`` with the piece ids of each whole text, as the array column ``ids``.
-
-    A null or empty text has no ids. A column of that name is replaced, others are kept,
-    rows neither merged nor dropped.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
-
-    def prepare():
-        encoder = shared.value.encoder
-        return lambda texts: [encoder.encode([t.decode("utf-8", "replace") for t in texts])]
-
-    return with_text_columns(docs, f"`{ids}` array<int>", prepare, text, keep_text)
-
-
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
     return "\ufffd" * (error.end - error.start), error.end
 
@@ -259,6 +242,30 @@ def decode(ids: list[int], pieces: Pieces) -> str:
     return (found[1:] if first in pieces.spaced else found).decode("utf-8", "replace each byte")
 
 
+def with_piece_ids(
+    docs: DataFrame, pieces: Pieces, text: str = "text", ids: str = "ids", decoded: str | None = None, keep_text: bool = False
+) -> DataFrame:
+    """``docs`` with the piece ids of each whole text, as the array column ``ids``.
+
+    A column ``decoded``, where named, gets the text that these ids decode to. A null or
+    empty text has no ids. Columns of those names are replaced, others are kept, rows neither
+    merged nor dropped.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+    def prepare():
+        pieces = shared.value
+
+        def compute(texts: list[bytes]):
+            found = pieces.encoder.encode([t.decode("utf-8", "replace") for t in texts])
+            return [found, [decode(i.tolist(), pieces) for i in found]] if decoded else [found]
+
+        return compute
+
+    fields = f"`{ids}` array<int>" + (f", `{decoded}` string" if decoded else "")
+    return with_text_columns(docs, fields, prepare, text, keep_text)
+
+
 def with_decoded(docs: DataFrame, pieces: Pieces, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text that each array of ``ids`` stands for; null ids give an empty one."""
     kept = [f for f in docs.schema if f.name.lower() != text.lower()]

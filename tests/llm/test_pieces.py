@@ -51,10 +51,10 @@ def test_long_unbroken_texts(pieces, library):
 
 
 def test_odd_rows_and_none(odd_documents, pieces):
-    rows = with_decoded(with_piece_ids(odd_documents, pieces, keep_text=True), pieces)
-    assert rows.columns == [*odd_documents.columns, "ids", "decoded"]
+    rows = with_decoded(with_piece_ids(odd_documents, pieces, decoded="same", keep_text=True), pieces)
+    assert rows.columns == [*odd_documents.columns, "ids", "same", "decoded"]
     found = rows.collect()
-    assert len(found) == 7 and all(r.decoded == (r.text or "") for r in found)
+    assert len(found) == 7 and all(r.decoded == r.same == (r.text or "") for r in found)
     assert with_piece_ids(odd_documents.limit(0), pieces).count() == 0
 
 
