@@ -21,7 +21,8 @@ from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.sources import feed
 from shiprev.streaming import operators as ops
 from shiprev.streaming.snapshot import RevenueSink
-from shiprev.streaming.sources import arriving_tables, feed_files, stream_table
+from shiprev.streaming.sources import arriving_rows, feed_files, split_tables, stream_table
+from shiprev.streaming.updates import BUCKETS, UpdateSink
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str, name: str, **sink) -> StreamingQuery:
@@ -112,10 +113,29 @@ def start_shipping_priority(
     bounds each micro-batch; files are taken oldest first. ``salts`` is the number of
     state partitions that a hot customer or order is spread over.
     """
-    customers, orders, lines = arriving_tables(spark, arrivals, max_files_per_trigger)
+    customers, orders, lines = split_tables(arriving_rows(spark, arrivals, max_files_per_trigger))
     matches = ops.stream_join_order_lines(customers, orders, lines, segment, ordered_before, shipped_after, salts)
     return _start(matches, checkpoint, available_now, processing_time, "shipping_priority",
-                  foreach_batch=RevenueSink(output))
+                  foreach_batch=RevenueSink(output, checkpoint))
+
+
+def start_revenue_under_updates(
+    spark: SparkSession, arrivals: str, output: str, checkpoint: str,
+    segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
+    shipped_after: dt.date | str = SHIPPED_AFTER,
+    available_now: bool = True, processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None, buckets: int = BUCKETS,
+) -> StreamingQuery:
+    """The continuous query where a row sent again replaces the earlier row of its key.
+
+    Corrected prices, moved dates and changed segments revise or withdraw what was reported;
+    see :mod:`shiprev.streaming.updates` for reading the log and the current orders under
+    ``output``. ``buckets`` is fixed by the first start; size it so that one bucket of the
+    lines fits a task.
+    """
+    return _start(arriving_rows(spark, arrivals, max_files_per_trigger), checkpoint, available_now, processing_time,
+                  "revenue_under_updates",
+                  foreach_batch=UpdateSink(output, checkpoint, segment, ordered_before, shipped_after, buckets))
 
 
 def _feed_relation(lines: DataFrame, relation: str) -> DataFrame:
@@ -146,7 +166,8 @@ def start_shipping_priority_from_feed(
         segment, ordered_before, shipped_after, salts,
     )
     main = _start(matches, checkpoint.rstrip("/") + "/query", available_now, processing_time,
-                  "shipping_priority_from_feed", foreach_batch=RevenueSink(output, text_log=True))
+                  "shipping_priority_from_feed",
+                  foreach_batch=RevenueSink(output, checkpoint.rstrip("/") + "/query", text_log=True))
     rejects = feed.rejects(lines).select("file_name", "line_no", "relation", "reason", "field", "line")
     quarantine = _start(rejects, checkpoint.rstrip("/") + "/rejects", available_now, processing_time,
                         "feed_quarantine", path=output.rstrip("/") + "/rejects")

@@ -4,15 +4,13 @@ Under an output folder the sink keeps
 
 * ``update_log/batch_id=N/``: the batch's update rows, Parquet (and, on request,
   ``update_log_text/batch_id=N/`` with the same rows as comma-separated text);
-* ``snapshot/v=N/``: the full per-order snapshot after batch ``N``, sorted by
-  revenue, written as a new version; versions the sink wrote in the same run
-  are deleted once two newer ones exist.
-
-Both are keyed by the micro-batch id, so a batch replayed after a failure
-overwrites its own output and nothing is duplicated. A snapshot version is the
-previous version merged with the batch's latest row per group, keeping for
-each group the row with the largest ``seq``, so an older update can never
-replace a newer one, also across restarts.
+* ``snapshot/slot=N/``: the full per-order snapshot, sorted by revenue, after each of the
+  last few batches.
+
+The totals that the next batch goes on from lie with the checkpoint, in a table of buckets
+whose versions are the batch numbers. A batch always starts from the version before it, so a
+replayed batch, or one redone from a restored checkpoint, gives the same rows again and
+nothing is duplicated. A batch rewrites only the buckets of totals that it touches.
 """
 
 from __future__ import annotations
@@ -26,8 +24,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from shiprev.functions.revenue import add_nullable, as_revenue, line_revenue
 from shiprev.operators.aggregates import GROUP_COLUMNS
 from shiprev.operators.ordering import revenue_order, running_totals
-from shiprev.storage import stored
+from shiprev.sources.buckets import BucketedTable
+from shiprev.storage import file_system, stored_for_now
 from shiprev.streaming.operators import UPDATE_SCHEMA
+from shiprev.streaming.run import Run, last_batch
 
 LOG = "update_log"
 TEXT_LOG = "update_log_text"
@@ -35,12 +35,10 @@ SNAPSHOT = "snapshot"
 #: Snapshot versions kept: each replaces the one so many batches older. A replayed batch
 #: needs the version before it, and a reader may still be reading the one before that.
 SLOTS = 3
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+TOTALS = "totals"
+TOTALS_SCHEMA = (
+    "l_orderkey long, o_orderdate date, o_shippriority int, revenue decimal(31,4), updates long, last_released_at timestamp"
+)
 
 
 def _path_of(output: str, batch_id: int) -> str:
@@ -49,7 +47,7 @@ def _path_of(output: str, batch_id: int) -> str:
 
 def snapshot_versions(spark: SparkSession, output: str) -> list[str]:
     """Paths of the complete snapshot versions under ``output``, oldest first."""
-    root, fs = _fs(spark, os.path.join(output, SNAPSHOT))
+    root, fs = file_system(spark, os.path.join(output, SNAPSHOT))
     if not fs.exists(root):
         return []
     written = []
@@ -69,8 +67,11 @@ def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_update_log(spark: SparkSession, output: str) -> DataFrame:
-    """All update-log rows written so far."""
-    return _read_log(spark, output).drop("batch_id")
+    """All update-log rows of the batches written so far."""
+    last = last_batch(spark, output)
+    if last is None:
+        raise FileNotFoundError(f"no update log under {output}")
+    return _read_log(spark, output).where(F.col("batch_id") <= last["batch"]).drop("batch_id")
 
 
 def _read_log(spark: SparkSession, output: str) -> DataFrame:
@@ -83,7 +84,7 @@ def _text_line(c: list[Column]) -> Column:
     return F.concat_ws(",", *[F.coalesce(x.cast("string"), F.lit("")) for x in c])
 
 
-def _with_totals(matches: DataFrame, previous: DataFrame | None) -> DataFrame:
+def _with_totals(matches: DataFrame, previous: DataFrame) -> DataFrame:
     """One row per match with its group's ``seq`` and revenue so far, on from ``previous``.
 
     Matches are numbered by release time; those released at the same instant are taken
@@ -97,8 +98,6 @@ def _with_totals(matches: DataFrame, previous: DataFrame | None) -> DataFrame:
     rows = running_totals(
         rows, order, groups=GROUP_COLUMNS, value=F.col("term"), count_name="seq", sum_name="revenue"
     )
-    if previous is None:
-        return rows.select(*GROUP_COLUMNS, "seq", "released_at", as_revenue(F.col("revenue")).alias("revenue"))
     before = previous.select(
         *[F.col(c).alias(f"_{c}") for c in GROUP_COLUMNS], F.col("revenue").alias("_revenue"), "updates"
     )
@@ -113,22 +112,26 @@ def _with_totals(matches: DataFrame, previous: DataFrame | None) -> DataFrame:
 class RevenueSink:
     """``foreachBatch`` handler that turns matches into the update log and the next snapshot.
 
-    The snapshot is also the state that running totals go on from. A batch reads the version
-    of the batch before it, so a replayed batch starts from the same totals again.
+    ``checkpoint`` is the checkpoint folder of the streaming query that calls it.
     """
 
-    def __init__(self, output: str, text_log: bool = False):
+    def __init__(self, output: str, checkpoint: str, text_log: bool = False):
         self.output = output
+        self.checkpoint = checkpoint
         self.text_log = text_log
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        run = Run(self.checkpoint, self.output)
+        name = run.start(spark, batch_id)
+        totals = BucketedTable(spark, os.path.join(self.checkpoint, TOTALS), TOTALS_SCHEMA, GROUP_COLUMNS)
+        base = batch_id - 1 if batch_id else None
         # The joins run once, whatever is then read from their matches.
-        matches = stored(batch, "matches")
-        previous = spark.read.parquet(_path_of(self.output, batch_id - 1)) if batch_id else None
-
-        log = _with_totals(matches, previous).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._write_partition(log, os.path.join(self.output, LOG), "parquet")
+        with stored_for_now(batch, "matches") as matches:
+            touched = totals.touched(matches.withColumn("l_orderkey", F.col("o_orderkey")))
+            previous = totals.read(base, touched)
+            log = _with_totals(matches, previous).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self._write_partition(log, os.path.join(self.output, LOG), "parquet")
         log = _read_log(spark, self.output).where(F.col("batch_id") == batch_id)
         if self.text_log:
             at = F.to_utc_timestamp("released_at", F.current_timezone())
@@ -143,13 +146,15 @@ class RevenueSink:
             F.max("seq").alias("updates"),
             F.max("released_at").alias("last_released_at"),
         )
-        if previous is not None:
-            latest = previous.unionByName(latest).groupBy(*GROUP_COLUMNS).agg(
-                F.max_by("revenue", "updates").alias("revenue"),
-                F.max("updates").alias("updates"),
-                F.max("last_released_at").alias("last_released_at"),
-            )
-        latest.orderBy(*revenue_order()).write.mode("overwrite").parquet(_path_of(self.output, batch_id))
+        same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in GROUP_COLUMNS]
+        latest = latest.alias("new").join(previous.alias("old"), same, "left").select(
+            *[f"new.{c}" for c in [*GROUP_COLUMNS, "revenue", "updates"]],
+            F.greatest("new.last_released_at", "old.last_released_at").alias("last_released_at"),
+        )
+        with stored_for_now(latest, "latest") as changes:
+            totals.merge(changes, base, batch_id)
+        totals.read(batch_id).orderBy(*revenue_order()).write.mode("overwrite").parquet(_path_of(self.output, batch_id))
+        run.done(spark, name, batch_id)
 
     @staticmethod
     def _write_partition(df: DataFrame, path: str, fmt: str) -> None:

@@ -23,23 +23,26 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def arriving_tables(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+TABLES = {"cust_stream": "c_custkey", "order_stream": "o_orderkey", "line_stream": "l_orderkey"}
+
+
+def arriving_rows(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Customer, order and line rows from Parquet files arriving anywhere under ``root``.
 
     One source reads the files of all three tables, oldest first, so a bounded batch never
-    runs ahead in one table. A row belongs to the table whose key it has.
+    runs ahead in one table. A row has values in the columns of its own table only.
     """
-    names = ("cust_stream", "order_stream", "line_stream")
-    fields = {f.name: f for n in names for f in schemas.STREAM_SCHEMAS[n]}
+    fields = {f.name: f for n in TABLES for f in schemas.STREAM_SCHEMAS[n]}
     reader = spark.readStream.schema(StructType(list(fields.values()))).option("recursiveFileLookup", True)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    rows = reader.parquet(root)
-    keys = ("c_custkey", "o_orderkey", "l_orderkey")
+    return reader.parquet(root)
+
+
+def split_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The customer, order and line rows among ``rows``; a row belongs to the table whose key it has."""
     customers, orders, lines = (
-        rows.where(F.col(k).isNotNull()).select(*schemas.STREAM_SCHEMAS[n].fieldNames()) for k, n in zip(keys, names)
+        rows.where(F.col(k).isNotNull()).select(*schemas.STREAM_SCHEMAS[n].fieldNames()) for n, k in TABLES.items()
     )
     return customers, orders, lines
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from shiprev import schemas
 from shiprev.plans import ingest
 from shiprev.sources import feed
+from shiprev.storage import checkpoint_root
 from shiprev.streaming import snapshot
 from tests.conftest import data_dir, rows_of, sort_key
 
@@ -31,30 +34,68 @@ def matches(spark, rows):
     )
 
 
+def sink(root, checkpoint="ckpt", output="out"):
+    return snapshot.RevenueSink(os.path.join(root, output), os.path.join(root, checkpoint))
+
+
 def test_totals_go_on_across_batches_replays_and_restarts(spark, scratch):
+    out = os.path.join(scratch, "out")
     first = matches(spark, [(1, 1, "10"), (1, 2, "15"), (2, 2, "7"), (3, 3, None)])
-    snapshot.RevenueSink(scratch)(first, 0)
-    snapshot.RevenueSink(scratch)(first, 0)  # the same batch again, as after a failure before its commit
+    sink(scratch)(first, 0)
+    sink(scratch)(first, 0)  # the same batch again, as after a failure before its commit
     later = matches(spark, [(1, 5, "5"), (3, 5, "1"), (2, 1, "2")])  # the last was released earlier
-    snapshot.RevenueSink(scratch)(later, 1)
-    snapshot.RevenueSink(scratch)(later, 1)
-    snap = {r[0]: r[3:] for r in rows_of(snapshot.read_snapshot(spark, scratch))}
+    sink(scratch)(later, 1)
+    sink(scratch)(later, 1)
+    snap = {r[0]: r[3:] for r in rows_of(snapshot.read_snapshot(spark, out))}
     hour = lambda h: (T0 + dt.timedelta(hours=h)).isoformat()
     assert snap == {1: ("30", 3, hour(5)), 2: ("9", 2, hour(2)), 3: ("1", 2, hour(5))}
-    log = sorted((r[0], r[3], r[5]) for r in rows_of(snapshot.read_update_log(spark, scratch)))
+    log = sorted((r[0], r[3], r[5]) for r in rows_of(snapshot.read_update_log(spark, out)))
     assert log == [(1, 1, "10"), (1, 2, "25"), (1, 3, "30"), (2, 1, "7"), (2, 2, "9"), (3, 1, None), (3, 2, "1")]
     for batch in range(2, 6):  # old versions go, whichever run wrote them
-        snapshot.RevenueSink(scratch)(matches(spark, [(4, 9, "1")]), batch)
-    assert len(snapshot.snapshot_versions(spark, scratch)) == snapshot.SLOTS
-    assert {r[0]: r[3] for r in rows_of(snapshot.read_snapshot(spark, scratch))}[4] == "4"
+        sink(scratch)(matches(spark, [(4, 9, "1")]), batch)
+    assert len(snapshot.snapshot_versions(spark, out)) == snapshot.SLOTS
+    assert {r[0]: r[3] for r in rows_of(snapshot.read_snapshot(spark, out))}[4] == "4"
+
+
+def test_no_matches_stay_behind(spark, scratch):
+    left = lambda: set(glob.glob(os.path.join(checkpoint_root(spark).removeprefix("file:"), "*")))
+    before = left()
+    for batch in range(20):
+        sink(scratch)(matches(spark, [(1, batch, "1")]), batch)
+    assert not [f for f in left() - before if "matches" in f or "latest" in f]
+    assert rows_of(snapshot.read_snapshot(spark, os.path.join(scratch, "out")))[0][3:5] == ("20", 20)
+
+
+def test_a_restored_checkpoint_goes_on_from_its_own_totals(spark, scratch):
+    out = os.path.join(scratch, "out")
+    for batch in range(4):
+        if batch == 2:
+            shutil.copytree(os.path.join(scratch, "ckpt"), os.path.join(scratch, "older"))
+        sink(scratch)(matches(spark, [(1, batch, "1"), (10 + batch, batch, "5")]), batch)
+    # From the copy, batch 2 comes with other rows; what batch 3 wrote no longer counts.
+    sink(scratch, "older")(matches(spark, [(1, 7, "100")]), 2)
+    assert {r[0]: r[3] for r in rows_of(snapshot.read_snapshot(spark, out))} == {1: "102", 10: "5", 11: "5"}
+    log = sorted((r[0], r[3], r[5]) for r in rows_of(snapshot.read_update_log(spark, out)))
+    assert log == [(1, 1, "1"), (1, 2, "2"), (1, 3, "102"), (10, 1, "5"), (11, 1, "5")]
+
+
+def test_outputs_and_checkpoints_that_do_not_belong_together_are_refused(spark, scratch):
+    rows = matches(spark, [(1, 1, "1")])
+    sink(scratch)(rows, 0)
+    with pytest.raises(ValueError, match="another run"):
+        sink(scratch, checkpoint="new")(rows, 0)
+    with pytest.raises(ValueError, match="lacks earlier batches"):
+        sink(scratch, output="moved")(rows, 1)
+    with pytest.raises(ValueError, match="without its totals"):
+        sink(scratch, checkpoint="partly copied")(rows, 1)
+    sink(scratch)(rows, 1)
 
 
 def test_totals_are_exact_beyond_64_bits(spark, scratch):
     big = "9999999999999.99"
-    sink = snapshot.RevenueSink(scratch)
     for batch in range(2):
-        sink(matches(spark, [(1, h, big) for h in range(150)]), batch)
-    assert rows_of(snapshot.read_snapshot(spark, scratch))[0][3] == format((300 * Decimal(big)).normalize(), "f")
+        sink(scratch)(matches(spark, [(1, h, big) for h in range(150)]), batch)
+    assert rows_of(snapshot.read_snapshot(spark, os.path.join(scratch, "out")))[0][3] == format((300 * Decimal(big)).normalize(), "f")
 
 
 def test_ingest_after_a_run_that_died_before_its_log(spark, scratch, monkeypatch):
