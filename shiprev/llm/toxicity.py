@@ -180,14 +180,22 @@ class Votes:
     def __init__(self, ids: list[int], labels: list[int], sizes: np.ndarray, keys: np.ndarray, counts: np.ndarray):
         self.ids, self.labels = ids, labels
         self.otherwise = sum(labels) / len(labels) if labels else 0.5
-        self.keys, term, n = np.unique(keys, return_inverse=True, return_counts=True)
-        term, example = term.astype(np.int32), np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        # Numbers the terms in little more memory than the keys themselves take.
+        order = np.argsort(keys, kind="stable").astype(np.int32)
+        ranked = keys[order]
+        new = np.diff(ranked, prepend=ranked[:1] - 1) != 0
+        self.keys, n = ranked[new], np.diff(np.flatnonzero(np.append(new, True)))
+        del ranked
+        term = np.empty(len(order), dtype=np.int32)
+        term[order] = np.cumsum(new, dtype=np.int32) - 1
+        del order, new
+        example = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         toxic = np.bincount(term, np.array(labels, dtype=np.float64)[example], len(n))
         self.weight = np.log(1 + len(ids) / n) * _telling(toxic, n, sum(labels), max(1, len(ids)))
         #: A term in no example weighs as much as one in a single example.
         self.unseen = np.log(1 + len(ids))
-        x = (1 + np.log(counts)) * self.weight[term]
-        x /= np.sqrt(np.bincount(example, x * x, len(ids)))[example]
+        x = (1 + np.log(counts, dtype=np.float32)) * self.weight.astype(np.float32)[term]
+        x /= np.sqrt(np.bincount(example, x * x, len(ids))).astype(np.float32)[example]
         self.index = BlockMaxIndex(example, term, x, len(ids), len(n))
 
     @cached_property
@@ -258,13 +266,14 @@ def with_toxicity(docs: DataFrame, votes: Votes, text: str = "text", keep_text:
         votes, keys = shared.value, shared.value.terms
 
         def compute(texts: list[bytes]):
-            scores, evidence = [], []
-            for start in range(0, len(texts), TOGETHER):
-                for score, near in votes.score([keys.counts(t) for t in texts[start : start + TOGETHER]]):
+            # Copies of a text are searched once.
+            distinct, found = list(dict.fromkeys(texts)), {}
+            for start in range(0, len(distinct), TOGETHER):
+                some = distinct[start : start + TOGETHER]
+                for text, (score, near) in zip(some, votes.score([keys.counts(t) for t in some])):
                     toxic = [{"id": votes.ids[i], "similarity": s} for s, i in near if votes.labels[i]]
-                    scores.append(score)
-                    evidence.append(toxic[:3] if score >= 0.5 else [])
-            return scores, evidence
+                    found[text] = score, toxic[:3] if score >= 0.5 else []
+            return [[found[t][i] for t in texts] for i in (0, 1)]
 
         return compute
 
