@@ -12,6 +12,8 @@ Commands
 ``refresh``
     Brings the result stored under ``--store`` up to date with rows that arrived since
     the last refresh, and writes the orders that changed to ``--output``.
+``compare``
+    Writes the orders on which two stored results differ to ``--output``.
 ``stream``
     Runs the continuous query over three folders of arriving Parquet files.
 ``stream-feed``
@@ -26,6 +28,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from shiprev import jobs
+from shiprev.operators.backlog import compare_results
 from shiprev.operators.filters import (
     ORDERED_BEFORE,
     SEGMENT,
@@ -102,6 +105,10 @@ def main(argv: list[str] | None = None) -> int:
     _query_args(r)
     r.add_argument("--since", default=None, help="first arrival time that is new; by default that of the last refresh")
 
+    d = sub.add_parser("compare", help="list the orders on which two stored results differ")
+    for name in ("first", "second", "output"):
+        d.add_argument(f"--{name}", required=True, help="Parquet folder")
+
     i = sub.add_parser("ingest", help="load pending feed files into typed tables")
     i.add_argument("--feed", required=True, help="Parquet table of feed lines")
     i.add_argument("--warehouse", required=True)
@@ -149,6 +156,8 @@ def main(argv: list[str] | None = None) -> int:
             a.store, a.since,
         )
         sinks.write_parquet(changed, a.output)
+    elif a.command == "compare":
+        sinks.write_parquet(compare_results(spark.read.parquet(a.first), spark.read.parquet(a.second)), a.output)
     elif a.command == "ingest":
         batch = ingest.ingest(spark, read_table(spark, a.feed, "feed_lines"), a.warehouse, a.max_files)
         print("nothing pending" if batch is None else f"loaded batch {batch}")

@@ -10,6 +10,7 @@ views named like the tables; the test suite runs both and compares them.
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from shiprev.operators import aggregates, backlog, checks, filters, joins
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
 from shiprev.operators import ordering
 from shiprev import storage
-from shiprev.plans import ingest, refresh
+from shiprev.plans import history, ingest, refresh
 from shiprev.plans import shipping_priority as sp
 from shiprev.sources import feed, sinks
 from shiprev.sources.tables import read_tables, stream_tables
@@ -520,6 +521,61 @@ def refresh_revenue(
     return refresh.refresh(*_qualifying(spark, folder, **params), target, since)
 
 
+ROW_HISTORY_SQL = """
+WITH v AS (
+  SELECT 'cust_stream' AS relation, c_custkey AS key1, CAST(NULL AS INTEGER) AS key2, arrived_at,
+         {'a': c_mktsegment, 'b': NULL::BIGINT, 'c': NULL::DATE, 'd': NULL::INTEGER,
+          'e': NULL::DECIMAL(15,2), 'f': NULL::DECIMAL(4,2), 'g': NULL::DATE} AS v FROM cust_stream
+  UNION ALL
+  SELECT 'order_stream', o_orderkey, NULL, arrived_at,
+         {'a': NULL, 'b': o_custkey, 'c': o_orderdate, 'd': o_shippriority, 'e': NULL, 'f': NULL, 'g': NULL} FROM order_stream
+  UNION ALL
+  SELECT 'line_stream', l_orderkey, l_linenumber, arrived_at,
+         {'a': NULL, 'b': NULL, 'c': NULL, 'd': NULL, 'e': l_extendedprice, 'f': l_discount, 'g': l_shipdate} FROM line_stream
+), t AS (
+  SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY relation, key1, key2, arrived_at ORDER BY
+    v.a DESC NULLS LAST, v.b DESC NULLS LAST, v.c DESC NULLS LAST, v.d DESC NULLS LAST,
+    v.e DESC NULLS LAST, v.f DESC NULLS LAST, v.g DESC NULLS LAST) = 1
+), c AS (
+  SELECT * FROM t WINDOW w AS (PARTITION BY relation, key1, key2 ORDER BY arrived_at)
+  QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w
+)
+SELECT relation, key1, key2, row_number() OVER w AS version, arrived_at AS valid_from, lead(arrived_at) OVER w AS valid_to,
+       v.a AS c_mktsegment, v.b AS o_custkey, v.c AS o_orderdate, v.d AS o_shippriority,
+       v.e AS l_extendedprice, v.f AS l_discount, v.g AS l_shipdate
+FROM c WINDOW w AS (PARTITION BY relation, key1, key2 ORDER BY arrived_at)
+"""
+
+
+def row_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Brings the histories stored under ``store`` up to date with the arrived rows, and returns
+    every version that a customer, order or line has had, with the time when it held."""
+    target = store or storage.fresh_folder(spark, "histories")
+    history.update(spark, target, *stream_tables(spark, folder))
+    return history.read_all(spark, target)
+
+
+DELAYING_SUPPLIERS_SQL = """
+WITH s AS (
+  SELECT l_orderkey, l_suppkey, coalesce(bool_or(l_receiptdate > l_commitdate), false) AS late
+  FROM line_stream
+  WHERE l_suppkey IS NOT NULL AND l_orderkey IN (SELECT o_orderkey FROM order_stream WHERE o_orderstatus = 'F')
+  GROUP BY l_orderkey, l_suppkey
+)
+SELECT l_suppkey, COUNT(*) AS delayed_orders
+FROM s WHERE late
+  AND EXISTS (SELECT 1 FROM s o WHERE o.l_orderkey = s.l_orderkey AND o.l_suppkey <> s.l_suppkey)
+  AND NOT EXISTS (SELECT 1 FROM s o WHERE o.l_orderkey = s.l_orderkey AND o.l_suppkey <> s.l_suppkey AND o.late)
+GROUP BY l_suppkey ORDER BY delayed_orders DESC, l_suppkey
+"""
+
+
+def delaying_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers by the number of completed orders that each delayed as the only late one."""
+    _, o, l = stream_tables(spark, folder)
+    return backlog.delaying_suppliers(o, l)
+
+
 RETENTION_LOSS_SQL = """
 WITH m AS (
   SELECT l_orderkey, o_orderdate, o_shippriority, l_extendedprice * (1 - l_discount) AS term,
@@ -579,7 +635,7 @@ def shipping_priority_from_feed(spark: SparkSession, folder: str, output: str |
     under ``output`` (replacing what was there) and returns the written result, sorted."""
     lines = _feed(spark, folder)
     out = output or storage.fresh_folder(spark, "shipping_priority_from_feed")
-    return _query_lines(spark, {r: lines for r in feed.RELATIONS}, out, **params)
+    return _query_lines(spark, lines, out, **params)
 
 
 def shipping_priority_from_files(
@@ -590,13 +646,14 @@ def shipping_priority_from_files(
     Writes the sorted result and the malformed lines under ``output``, replacing what was
     there, and returns the written result, sorted."""
     paths = dict(zip(feed.RELATIONS, (customers, orders, lines)))
-    return _query_lines(spark, {r: feed.read_large_files(spark, r, p) for r, p in paths.items()}, output, **params)
+    parts = [feed.read_large_files(spark, r, p) for r, p in paths.items()]
+    return _query_lines(spark, functools.reduce(DataFrame.unionByName, parts), output, **params)
 
 
-def _query_lines(spark: SparkSession, lines: dict[str, DataFrame], out: str, **params) -> DataFrame:
-    # Both outputs come from one parse per relation.
-    parsed = {r: storage.stored(feed.classify(df, r), f"parsed-{r}") for r, df in lines.items()}
-    c, o, l = (feed.loaded(parsed[r], r) for r in feed.RELATIONS)
+def _query_lines(spark: SparkSession, lines: DataFrame, out: str, **params) -> DataFrame:
+    # Both outputs come from one parse of all lines.
+    parsed = storage.stored(feed.classify_all(lines), "parsed-feed")
+    c, o, l = (feed.loaded(parsed, r) for r in feed.RELATIONS)
     sinks.write_parquet(sp.shipping_priority(c, o, l, **params), os.path.join(out, "result"))
     sinks.write_parquet(feed.rejected(parsed), os.path.join(out, "rejects"))
     return spark.read.parquet(os.path.join(out, "result")).orderBy(*ordering.revenue_order())

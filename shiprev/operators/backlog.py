@@ -168,3 +168,45 @@ def retention_loss(customers: DataFrame, orders: DataFrame, lines: DataFrame, mo
             F.sum("missing").cast("long").alias("missing_orders"),
         )
     )
+
+
+def delaying_suppliers(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per supplier, the completed orders that it delayed while all other suppliers were on time.
+
+    A supplier is late in an order with any line received after its commit date. Orders with
+    one supplier do not count. Lines are first reduced to one row per order and supplier, so
+    an order with very many lines leaves each task small. Sorted by number, then supplier.
+    """
+    late = F.coalesce(F.col("l_receiptdate") > F.col("l_commitdate"), F.lit(False))
+    each = lines.where(F.col("l_suppkey").isNotNull()).groupBy("l_orderkey", "l_suppkey").agg(F.max(late).alias("late"))
+    only = each.groupBy("l_orderkey").agg(
+        F.count(F.lit(1)).alias("suppliers"),
+        F.count_if("late").alias("n_late"),
+        F.max(F.when(F.col("late"), F.col("l_suppkey"))).alias("l_suppkey"),
+    )
+    done = orders.where(F.col("o_orderstatus") == "F").select("o_orderkey")
+    found = only.where("suppliers > 1 and n_late = 1").join(done, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
+    counts = found.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("delayed_orders"))
+    return counts.orderBy(F.desc("delayed_orders"), "l_suppkey")
+
+
+def compare_results(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The orders on which two results of the query differ: held by one only, or with another revenue.
+
+    Rows correspond when all three group columns are equal, nulls included. Output: the group,
+    ``status`` (``only_first``, ``only_second`` or ``changed``), both revenues and their
+    difference, to which a missing or null revenue adds nothing.
+    """
+    side = lambda df, name: df.select(*[F.col(c).alias(f"{name}_{c}") for c in GROUP_COLUMNS], F.struct("revenue").alias(name))
+    same = [F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}")) for c in GROUP_COLUMNS]
+    both = side(first, "a").join(side(second, "b"), same, "full").where(~F.col("a").eqNullSafe(F.col("b")))
+    status = F.when(F.col("b").isNull(), "only_first").when(F.col("a").isNull(), "only_second").otherwise("changed")
+    here = F.col("a").isNotNull()
+    revenue = lambda name: F.coalesce(F.col(f"{name}.revenue"), F.lit(0).cast("decimal(31,4)"))
+    return both.select(
+        *[F.when(here, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(c) for c in GROUP_COLUMNS],
+        status.alias("status"),
+        F.col("a.revenue").alias("first_revenue"),
+        F.col("b.revenue").alias("second_revenue"),
+        (revenue("b") - revenue("a")).cast("decimal(32,4)").alias("difference"),
+    )

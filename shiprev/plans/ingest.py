@@ -24,7 +24,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiprev import schemas
 from shiprev.sources import feed as fd
 from shiprev.storage import stored
 
@@ -79,32 +78,20 @@ def ingest(spark: SparkSession, feed: DataFrame, warehouse: str, max_files: int
     batch_id = max(time.time_ns() // 1000, 0 if last is None else int(last) + 1)
 
     lines = feed.join(pending, "file_name", "left_semi")
-    parsed = {r: stored(fd.classify(lines, r), f"parsed-{r}") for r in fd.RELATIONS}
+    parsed = stored(fd.classify_all(lines), "parsed-feed")
     stamp = F.lit(batch_id).cast("long").alias("batch_id")
-    for r, p in parsed.items():
-        names = [n for n, _ in schemas.LAYOUTS[r]]
-        typed = p.where(F.col("status") == fd.LOADED).select("file_name", "line_no", *names, stamp)
-        _write_batch(typed, _path(warehouse, r))
-    quarantined = [
-        p.where(F.col("status") == fd.REJECTED).select(
-            "file_name", "line_no", "relation", "reason", "field", "line", "received_at", stamp
-        )
-        for p in parsed.values()
-    ]
-    _write_batch(quarantined[0].unionByName(quarantined[1]).unionByName(quarantined[2]), _path(warehouse, REJECTS))
-
-    def counts(p: DataFrame) -> DataFrame:
-        return p.groupBy("file_name", "relation").agg(
-            F.min("received_at").alias("received_at"),
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("status") == fd.SKIPPED, 1)).alias("skipped"),
-            F.count(F.when(F.col("status") == fd.REJECTED, 1)).alias("rejected"),
-            F.count(F.when(F.col("status") == fd.LOADED, 1)).alias("loaded"),
-        )
-
-    stats = [counts(p) for p in parsed.values()]
-    log_rows = stats[0].unionByName(stats[1]).unionByName(stats[2]).select("*", stamp)
-    _write_batch(log_rows, _path(warehouse, LOG))
+    for r in fd.RELATIONS:
+        _write_batch(fd.loaded(parsed, r).select("*", stamp), _path(warehouse, r))
+    quarantined = parsed.where(F.col("status") == fd.REJECTED)
+    columns = ["file_name", "line_no", "relation", "reason", "field", "line", "received_at"]
+    _write_batch(quarantined.select(*columns, stamp), _path(warehouse, REJECTS))
+
+    counts = parsed.groupBy("file_name", "relation").agg(
+        F.min("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in (fd.SKIPPED, fd.REJECTED, fd.LOADED)],
+    )
+    _write_batch(counts.select("*", stamp), _path(warehouse, LOG))
     return batch_id
 
 

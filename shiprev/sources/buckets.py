@@ -1,4 +1,4 @@
-"""A stored table with one row per key that is changed bucket by bucket.
+"""A stored table that is changed key by key, bucket by bucket.
 
 Rows lie in buckets by a hash of their key. A merge writes the buckets that it touches anew,
 each into the next of its ``SLOTS`` folders, and then a list that says which folder of each
@@ -26,7 +26,7 @@ BUCKETS = 64
 
 
 class BucketedTable:
-    """The table at ``path`` with the columns ``schema`` and at most one row per ``keys``.
+    """The table at ``path`` with the columns ``schema``, whose rows are replaced by ``keys``.
 
     ``buckets`` counts when the table is new; size it so that a bucket fits a task. ``run``
     names the job that owns the table: a table of another run is refused.
@@ -89,9 +89,10 @@ class BucketedTable:
         return rows.where(F.element_at(F.lit(counts), F.col("_bucket") + 1) == F.col("_slot")).select(*self.schema.names)
 
     def merge(self, changes: DataFrame, base: int | None, version: int, note: Any = None) -> list[int]:
-        """Makes ``version`` from version ``base`` with the rows ``changes`` replaced or added.
+        """Makes ``version`` from version ``base``: the keys in ``changes`` get the rows given there.
 
-        ``changes`` has one row per key; it is read more than once, so pass a stored table.
+        ``changes`` has all rows of each of its keys; it is read more than once, so pass a
+        stored table.
         Returns the buckets written; all others keep their files. Versions from ``version`` on,
         such as those of a run that is done again from an earlier state, no longer count.
         """

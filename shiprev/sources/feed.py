@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprev import schemas
@@ -92,22 +92,19 @@ def header_line(relation: str) -> str:
     return ",".join(name for name, _ in schemas.LAYOUTS[relation])
 
 
-def classify(feed: DataFrame, relation: str) -> DataFrame:
-    """Parses the feed lines of one relation.
-
-    Output: ``file_name, line_no, received_at, line, relation, status, reason,
-    field`` and the relation's typed columns, which are complete only when
-    ``status`` is loaded (a rejected line may carry some typed fields).
-    """
-    layout = schemas.LAYOUTS[relation]
-    rows = feed.where(F.col("file_name").startswith(relation + "/"))
+def _split(rows: DataFrame) -> DataFrame:
+    """``rows`` with the fields of each line as ``_fields``."""
     is_tbl = F.col("file_name").rlike(r"\.tbl(/|$)")
     fields = F.when(is_tbl, tbl_fields(F.col("line"))).otherwise(csv_fields(F.col("line")))
     # Exploding a one-element array yields the same row once, but as a Generate
     # node: the optimizer cannot inline the tokenizer into the many expressions
     # (and pushed-down filters) that read the fields, so each line is split once.
-    staged = rows.select("*", F.explode(F.array(fields)).alias("_fields"))
+    return rows.select("*", F.explode(F.array(fields)).alias("_fields"))
 
+
+def _outcome(relation: str) -> tuple[dict[str, Column], list[Column]]:
+    """``status``, ``reason`` and ``field`` of a split line, and its typed columns."""
+    layout = schemas.LAYOUTS[relation]
     f = F.col("_fields")
     count_ok = F.coalesce(F.size(f) == len(layout), F.lit(False))
     values, failures = [], []
@@ -122,18 +119,40 @@ def classify(feed: DataFrame, relation: str) -> DataFrame:
     skipped = F.col("line").rlike(r"^\s*$") | (F.col("line") == F.lit(header_line(relation)))
     reason = F.when(skipped, None).when(~count_ok, F.lit(FIELD_COUNT)).otherwise(first_reason)
     status = F.when(skipped, F.lit(SKIPPED)).when(reason.isNotNull(), F.lit(REJECTED)).otherwise(F.lit(LOADED))
+    return {"status": status, "reason": reason, "field": F.when(skipped | ~count_ok, None).otherwise(first_field)}, values
 
-    return staged.select(
-        "file_name",
-        "line_no",
-        "received_at",
-        "line",
-        F.lit(relation).alias("relation"),
-        status.alias("status"),
-        reason.alias("reason"),
-        F.when(skipped | ~count_ok, None).otherwise(first_field).alias("field"),
-        *values,
-    )
+
+LINE = ["file_name", "line_no", "received_at", "line"]
+
+
+def classify(feed: DataFrame, relation: str) -> DataFrame:
+    """Parses the feed lines of one relation.
+
+    Output: ``file_name, line_no, received_at, line, relation, status, reason,
+    field`` and the relation's typed columns, which are complete only when
+    ``status`` is loaded (a rejected line may carry some typed fields).
+    """
+    outcome, values = _outcome(relation)
+    rows = _split(feed.where(F.col("file_name").startswith(relation + "/")))
+    return rows.select(*LINE, F.lit(relation).alias("relation"), *[c.alias(n) for n, c in outcome.items()], *values)
+
+
+def classify_all(feed: DataFrame) -> DataFrame:
+    """Parses the feed lines of all relations in one pass.
+
+    Output: like :func:`classify`, with a line's typed columns in a struct named after its
+    relation, which is null unless ``status`` is loaded; the other relations' are null.
+    """
+    own = {r: F.col("file_name").startswith(r + "/") for r in RELATIONS}
+    relation = F.coalesce(*[F.when(is_own, F.lit(r)) for r, is_own in own.items()])
+    rows = _split(feed.select(*LINE, relation.alias("relation")).where(F.col("relation").isNotNull()))
+    outcomes = {r: _outcome(r) for r in RELATIONS}
+    of = lambda name: F.coalesce(*[F.when(F.col("relation") == r, o[name]) for r, (o, _) in outcomes.items()])
+    typed_rows = [
+        F.when((F.col("relation") == r) & (o["status"] == LOADED), F.struct(*values)).alias(r)
+        for r, (o, values) in outcomes.items()
+    ]
+    return rows.select(*LINE, "relation", *[of(n).alias(n) for n in ("status", "reason", "field")], *typed_rows)
 
 
 def scan(feed: DataFrame, relation: str) -> DataFrame:
@@ -144,7 +163,7 @@ def scan(feed: DataFrame, relation: str) -> DataFrame:
 
 def rejects(feed: DataFrame) -> DataFrame:
     """Every malformed line of every relation, with the reason and first offending field."""
-    return rejected({r: classify(feed, r) for r in RELATIONS})
+    return rejected(classify_all(feed))
 
 
 def parsed_relations(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -153,18 +172,12 @@ def parsed_relations(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def loaded(classified: DataFrame, relation: str) -> DataFrame:
-    """The typed rows of an already classified relation (see :func:`classify`)."""
-    names = [n for n, _ in schemas.LAYOUTS[relation]]
-    return classified.where(F.col("status") == LOADED).select("file_name", "line_no", *names)
+    """The typed rows of one relation among already classified lines (see :func:`classify_all`)."""
+    rows = classified.where((F.col("relation") == relation) & (F.col("status") == LOADED))
+    return rows.select("file_name", "line_no", f"{relation}.*")
 
 
-def rejected(classified: dict[str, DataFrame]) -> DataFrame:
-    """The malformed lines of already classified relations, as :func:`rejects` lists them."""
-    parts = [
-        c.where(F.col("status") == REJECTED).select("file_name", "line_no", "relation", "reason", "field", "line")
-        for c in classified.values()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def rejected(classified: DataFrame) -> DataFrame:
+    """The malformed lines among already classified ones, as :func:`rejects` lists them."""
+    rows = classified.where(F.col("status") == REJECTED)
+    return rows.select("file_name", "line_no", "relation", "reason", "field", "line")

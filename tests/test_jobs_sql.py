@@ -38,6 +38,8 @@ CASES = {
     "refresh_revenue": (jobs.refresh_revenue, jobs.REFRESH_REVENUE_SQL, False),
     "retention_loss": (jobs.retention_loss, jobs.RETENTION_LOSS_SQL, False),
     "join_state_size": (jobs.join_state_size, jobs.JOIN_STATE_SIZE_SQL, False),
+    "delaying_suppliers": (jobs.delaying_suppliers, jobs.DELAYING_SUPPLIERS_SQL, True),
+    "row_history": (jobs.row_history, jobs.ROW_HISTORY_SQL, False),
 }
 
 

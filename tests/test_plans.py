@@ -48,6 +48,11 @@ def test_batch_plans_stay_in_the_jvm_without_cross_products(spark, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
+@pytest.mark.parametrize("name", ["feed_rejects", "scan_lineitem"])
+def test_the_feed_is_read_once(spark, name):
+    assert plan_of(getattr(jobs, name)(spark, data_dir("sf0.01"))).count("FileScan") == 1
+
+
 @pytest.fixture(scope="module")
 def many_files(spark, tmp_path_factory):
     """The stream tables in several files each, as a large table would be."""
