@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shiprev import schemas
-from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
+from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER, filter_segment
 from shiprev.sources import feed
 from shiprev.streaming import operators as ops
+from shiprev.streaming.distinct import FirstSightings
 from shiprev.streaming.snapshot import RevenueSink
 from shiprev.streaming.sources import arriving_rows, feed_files, split_tables, stream_table
 from shiprev.streaming.updates import BUCKETS, UpdateSink
@@ -61,9 +62,11 @@ def start_distinct_customers(
     spark: SparkSession, source: str, output: str, checkpoint: str, segment: str = SEGMENT,
     available_now: bool = True, processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Emits each qualifying customer (key, segment) once, to Parquet at ``output``."""
-    rows = ops.stream_distinct(stream_table(spark, source, "cust_stream", max_files_per_trigger), segment)
-    return _start(rows, checkpoint, available_now, processing_time, "distinct_customers", path=output)
+    """Emits each qualifying customer (key, segment) once, to the log under ``output``; see
+    :mod:`shiprev.streaming.distinct` for reading it."""
+    rows = filter_segment(stream_table(spark, source, "cust_stream", max_files_per_trigger), segment)
+    return _start(rows, checkpoint, available_now, processing_time, "distinct_customers",
+                  foreach_batch=FirstSightings(output, checkpoint))
 
 
 def start_customer_orders(

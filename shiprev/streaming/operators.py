@@ -21,13 +21,10 @@ Running totals are taken from the matches of each micro-batch by
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shiprev.operators.filters import (
     ORDERED_BEFORE,
@@ -54,41 +51,6 @@ UPDATE_SCHEMA = T.StructType(
 )
 
 
-# -- first sighting ---------------------------------------------------------
-
-FIRST_SEEN_SCHEMA = T.StructType(
-    [
-        T.StructField("c_custkey", T.LongType()),
-        T.StructField("c_mktsegment", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
-    ]
-)
-
-
-def _first_seen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    earliest = None
-    for frame in batches:
-        m = frame["arrived_at"].min()
-        earliest = m if earliest is None or m < earliest else earliest
-    if state.exists or earliest is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"c_custkey": [key[0]], "c_mktsegment": [key[1]], "arrived_at": [earliest]})
-
-
-def stream_distinct(customers: DataFrame, segment: str = SEGMENT) -> DataFrame:
-    """Each qualifying ``(c_custkey, c_mktsegment)`` once, the first time it is seen.
-
-    Keys already emitted stay in checkpointed state, so copies arriving later,
-    even after a restart, are dropped; ``arrived_at`` is the earliest arrival
-    among the qualifying copies of the batch that first holds the key.
-    """
-    rows = filter_segment(customers, segment).select("c_custkey", "c_mktsegment", "arrived_at")
-    return rows.groupBy("c_custkey", "c_mktsegment").applyInPandasWithState(
-        _first_seen, FIRST_SEEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 # -- joins ------------------------------------------------------------------
 
 

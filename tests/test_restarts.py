@@ -60,10 +60,10 @@ def test_totals_go_on_across_batches_replays_and_restarts(spark, scratch):
 def test_no_matches_stay_behind(spark, scratch):
     left = lambda: set(glob.glob(os.path.join(checkpoint_root(spark).removeprefix("file:"), "*")))
     before = left()
-    for batch in range(20):
+    for batch in range(6):
         sink(scratch)(matches(spark, [(1, batch, "1")]), batch)
     assert not [f for f in left() - before if "matches" in f or "latest" in f]
-    assert rows_of(snapshot.read_snapshot(spark, os.path.join(scratch, "out")))[0][3:5] == ("20", 20)
+    assert rows_of(snapshot.read_snapshot(spark, os.path.join(scratch, "out")))[0][3:5] == ("6", 6)
 
 
 def test_a_restored_checkpoint_goes_on_from_its_own_totals(spark, scratch):

@@ -9,7 +9,7 @@ import shutil
 import pytest
 
 from shiprev.streaming import jobs as sj
-from shiprev.streaming import snapshot
+from shiprev.streaming import distinct, snapshot
 from tests import fixtures as fx
 from tests.conftest import rows_of
 
@@ -131,7 +131,7 @@ def test_distinct_customers_never_emit_a_pair_twice(spark, scratch):
     for part in (early, late):
         arrivals.deliver("c", part)
         sj.run_until_done(sj.start_distinct_customers(spark, arrivals.inbox["c"], out, ckpt), 600)
-    got = sorted(rows_of(spark.read.parquet(out)))
+    got = sorted(rows_of(distinct.read_first_seen(spark, out)))
     assert got == [
         (1, "BUILDING", fx.at(1).isoformat()),
         (2, "BUILDING", fx.at(2).isoformat()),
