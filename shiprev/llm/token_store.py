@@ -265,3 +265,28 @@ def read_documents(spark: SparkSession, path: str, id: str = "doc_id") -> DataFr
     return found.join(shards, "shard").select(
         f"`{id}`", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def read_ids(spark: SparkSession, path: str, wanted: DataFrame, id: str = "doc_id") -> DataFrame:
+    """The stored documents among ``wanted`` ids, a row each: the id and ``ids``, without the end id.
+
+    Blocks that hold a wanted document are found by their lists of ids alone. Of these blocks
+    only the wanted parts are read: ``select`` gives where each begins and ends. Repeated
+    stored rows come back as often as they are stored; null and unknown ids find nothing.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    places = blocks.select("shard", "block", F.posexplode("doc_ids").alias("place", "wanted id"))
+    asked = wanted.select(F.col(f"`{id}`").cast("long").alias("wanted id")).distinct()
+    found = places.join(asked, "wanted id").groupBy("shard", "block").agg(F.collect_list("place").alias("places"))
+    parts = blocks.join(found, ["shard", "block"]).select("width", "doc_ids", "ends", "ids", "places")
+
+    def run(batches):
+        for batch in batches:
+            for b in batch.to_pylist():
+                ends, ids = EliasFano.from_bytes(b["ends"]), np.frombuffer(b["ids"], f"<u{b['width']}")
+                spans = [(ends.select(i - 1) if i else 0, ends.select(i) - 1) for i in b["places"]]
+                columns = [[b["doc_ids"][i] for i in b["places"]], [ids[s:e].astype(np.int64) for s, e in spans]]
+                types = pa.int64(), pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=[id, "ids"])
+
+    return parts.mapInArrow(run, f"`{id}` long, ids array<long>")

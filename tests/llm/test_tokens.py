@@ -5,7 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
-from shiprev.llm.token_store import EliasFano, read_documents, write_tokens
+from shiprev.llm.token_store import EliasFano, read_documents, read_ids, write_tokens
 from shiprev.llm.wordpiece import LongestMatch, with_token_counts
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -39,6 +39,18 @@ def test_store_holds_the_ids_of_whole_texts(spark, scratch, documents):
     assert got == want
 
 
+def test_single_documents_are_read_back(spark, scratch, documents):
+    from tokenizers import Tokenizer
+
+    texts = [" ".join(random.Random(i).choices(["the", "The,", "of", "zq'x", "12"], k=i % 50)) for i in range(400)]
+    path = os.path.join(scratch, "tokens")
+    write_tokens(documents([*texts, None]), path, TOKENIZER)
+    wanted = [0, 1, 63, 64, 65, 200, 399, 400, 9999, None, 64]
+    got = {r.doc_id: r.ids for r in read_ids(spark, path, spark.createDataFrame([(i,) for i in wanted], "doc_id long")).collect()}
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    assert got == {i: tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate([*texts, ""]) if i in wanted}
+
+
 def test_store_of_odd_rows_and_none(spark, scratch, odd_documents):
     write_tokens(odd_documents, os.path.join(scratch, "a"), TOKENIZER)
     rows = read_documents(spark, os.path.join(scratch, "a")).orderBy("start").collect()
