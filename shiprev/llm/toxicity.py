@@ -35,7 +35,7 @@ BLOCK = 64
 FREQUENT = 1024
 #: Texts that are searched together.
 TOGETHER = 256
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -86,7 +86,7 @@ class BlockMaxIndex:
             x = slice(self.starts[t], self.starts[t + 1])
             table[self.places[x], i] = self.weights[x]
         most = np.maximum.reduceat(table, self.firsts) if self.n else table
-        return column, table, most, self.places.astype(np.int64), self.weights.astype(np.float64)
+        return column, table, most, self.places.astype(np.int64), self.weights
 
     def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[float, int]]]:
         """For each query up to ``k`` pairs of cosine and vector number, nearest first, none at zero.
@@ -106,7 +106,7 @@ class BlockMaxIndex:
             start, end = self.starts[terms[rarer]], self.starts[terms[rarer] + 1]
             lists = [slice(0, 0), *map(slice, start.tolist(), end.tolist())]
             each = np.concatenate([weights[s] for s in lists])
-            each *= np.repeat(x[rarer], end - start)
+            each *= np.repeat(x[rarer].astype(np.float32), end - start)
             scores[i] = np.bincount(np.concatenate([places[s] for s in lists]), each, self.n)
 
         bounds = np.maximum.reduceat(scores, self.firsts, axis=1) + query @ most.T
@@ -185,7 +185,7 @@ class Votes:
         ranked = keys[order]
         new = np.diff(ranked, prepend=ranked[:1] - 1) != 0
         self.keys, n = ranked[new], np.diff(np.flatnonzero(np.append(new, True)))
-        del ranked
+        del ranked, keys
         term = np.empty(len(order), dtype=np.int32)
         term[order] = np.cumsum(new, dtype=np.int32) - 1
         del order, new
@@ -246,10 +246,11 @@ def learn(examples: DataFrame, id: str = "doc_id", text: str = "text", label: st
     # Few large columns: the terms of all examples come as bytes, never as a list per example.
     found = rows.orderBy("signature", "label").select("label", "r.*").toArrow()
     ids, labels = found["id"].to_pylist(), found["label"].to_pylist()
-    keys, counts = (np.frombuffer(b"".join(found[c].to_pylist()), t) for c, t in (("keys", "<i8"), ("counts", "<i4")))
     sizes = np.array([len(n) // 4 for n in found["counts"].to_pylist()], dtype=np.int64)
+    columns = [found[c] for c in ("keys", "counts")]
     del found
-    return Votes(ids, labels, sizes, keys, counts)
+    # Each column is let go as soon as its numbers are taken from it.
+    return Votes(ids, labels, sizes, *(np.frombuffer(b"".join(columns.pop(0).to_pylist()), t) for t in ("<i8", "<i4")))
 
 
 def with_toxicity(docs: DataFrame, votes: Votes, text: str = "text", keep_text: bool = False) -> DataFrame:
