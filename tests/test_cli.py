@@ -6,6 +6,7 @@ import glob
 import os
 
 from shiprev import cli, jobs
+from shiprev.plans import refresh
 from tests.conftest import data_dir, rows_of
 
 
@@ -57,6 +58,22 @@ def test_command_parquet_output_matches_query(spark, scratch):
     assert got == want and len(got) > 0
 
 
+def test_refresh_command_takes_only_rows_since_the_last_one(spark, scratch):
+    early, folder = os.path.join(scratch, "early"), data_dir("sf0.001")
+    names = {"customers": "cust_stream", "orders": "order_stream", "lines": "line_stream"}
+    for name in names.values():
+        rows = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        rows.where("arrived_at < '2026-01-10'").write.parquet(os.path.join(early, f"{name}.parquet"))
+    store = os.path.join(scratch, "store")
+    for i, source in enumerate((early, folder, folder)):
+        tables = [x for k, n in names.items() for x in (f"--{k}", os.path.join(source, f"{n}.parquet"))]
+        out = os.path.join(scratch, f"changed-{i}")
+        cli.main(["refresh", *tables, "--store", store, "--output", out])
+        want = sorted((r[0], r[2], r[3], r[1]) for r in rows_of(jobs.shipping_priority(spark, source)))
+        assert sorted(rows_of(refresh.read_result(spark, store))) == want
+        assert (spark.read.parquet(out).count() > 0) == (i < 2)
+
+
 def test_stream_command_catches_up_and_resumes(spark, scratch):
     from shiprev.streaming import snapshot
     from tests import fixtures as fx
