@@ -142,7 +142,14 @@ class _Keys(dict):
     def __missing__(self, token: bytes) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[token] = b"".join(xxhash.xxh64_digest(t) for t in terms(token))
+        word = token.strip(b".,;:!?()'\"").lower()
+        if word.isalnum():  # one word of plain letters and digits, as most are
+            found = xxhash.xxh64_digest(word)
+            if len(word) > BEGINNING:
+                found += xxhash.xxh64_digest(word[:BEGINNING] + b"*")
+        else:
+            found = b"".join(xxhash.xxh64_digest(t) for t in terms(token))
+        self[token] = found
         return found
 
     def counts(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
