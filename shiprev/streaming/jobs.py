@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shiprev import schemas
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER, filter_segment
 from shiprev.sources import feed
-from shiprev.streaming import operators as ops
+from shiprev.storage import stored_for_now
 from shiprev.streaming.distinct import FirstSightings
+from shiprev.streaming.matching import Matching, MatchSink
 from shiprev.streaming.snapshot import RevenueSink
 from shiprev.streaming.sources import arriving_rows, feed_files, split_tables, stream_table
 from shiprev.streaming.updates import BUCKETS, UpdateSink
@@ -73,15 +73,19 @@ def start_customer_orders(
     spark: SparkSession, customers: str, orders: str, output: str, checkpoint: str,
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     available_now: bool = True, processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Emits each customer-order match once, whichever side arrives first, to ``output``."""
-    pairs = ops.stream_join_customer_orders(
-        stream_table(spark, customers, "cust_stream", max_files_per_trigger),
-        stream_table(spark, orders, "order_stream", max_files_per_trigger),
-        segment, ordered_before, salts,
+    """Emits each customer-order match once, whichever side arrives first, under ``output``; see
+    :func:`shiprev.streaming.matching.read_matches` for reading them."""
+    rows = stream_table(spark, customers, "cust_stream", max_files_per_trigger).unionByName(
+        stream_table(spark, orders, "order_stream", max_files_per_trigger), allowMissingColumns=True
     )
-    return _start(pairs, checkpoint, available_now, processing_time, "customer_orders", path=output)
+    matching, sink = Matching(checkpoint, segment, ordered_before), MatchSink(output, checkpoint)
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        sink(matching.customer_orders(*split_tables(batch, "cust_stream", "order_stream"), batch_id), batch_id)
+
+    return _start(rows, checkpoint, available_now, processing_time, "customer_orders", foreach_batch=complete)
 
 
 def start_order_lines(
@@ -89,16 +93,19 @@ def start_order_lines(
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Emits each three-way match once, when its last row arrives, to ``output``."""
-    matches = ops.stream_join_order_lines(
-        stream_table(spark, customers, "cust_stream", max_files_per_trigger),
-        stream_table(spark, orders, "order_stream", max_files_per_trigger),
-        stream_table(spark, lines, "line_stream", max_files_per_trigger),
-        segment, ordered_before, shipped_after, salts,
-    )
-    return _start(matches, checkpoint, available_now, processing_time, "order_lines", path=output)
+    """Emits each three-way match once, when its last row arrives, under ``output``; see
+    :func:`shiprev.streaming.matching.read_matches` for reading them."""
+    rows = stream_table(spark, customers, "cust_stream", max_files_per_trigger)
+    for path, name in ((orders, "order_stream"), (lines, "line_stream")):
+        rows = rows.unionByName(stream_table(spark, path, name, max_files_per_trigger), allowMissingColumns=True)
+    matching, sink = Matching(checkpoint, segment, ordered_before, shipped_after), MatchSink(output, checkpoint)
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        sink(matching.order_lines(*split_tables(batch), batch_id), batch_id)
+
+    return _start(rows, checkpoint, available_now, processing_time, "order_lines", foreach_batch=complete)
 
 
 def start_shipping_priority(
@@ -106,20 +113,22 @@ def start_shipping_priority(
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """The continuous query over the stream-table files arriving anywhere under ``arrivals``.
 
     Appends every update to ``output/update_log`` and rewrites the sorted
     per-order snapshot (``output/snapshot``) after each batch; see
     :mod:`shiprev.streaming.snapshot` for reading them. ``max_files_per_trigger``
-    bounds each micro-batch; files are taken oldest first. ``salts`` is the number of
-    state partitions that a hot customer or order is spread over.
+    bounds each micro-batch; files are taken oldest first.
     """
-    customers, orders, lines = split_tables(arriving_rows(spark, arrivals, max_files_per_trigger))
-    matches = ops.stream_join_order_lines(customers, orders, lines, segment, ordered_before, shipped_after, salts)
-    return _start(matches, checkpoint, available_now, processing_time, "shipping_priority",
-                  foreach_batch=RevenueSink(output, checkpoint))
+    matching, sink = Matching(checkpoint, segment, ordered_before, shipped_after), RevenueSink(output, checkpoint)
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        sink(matching.order_lines(*split_tables(batch), batch_id), batch_id)
+
+    return _start(arriving_rows(spark, arrivals, max_files_per_trigger), checkpoint, available_now, processing_time,
+                  "shipping_priority", foreach_batch=complete)
 
 
 def start_revenue_under_updates(
@@ -141,10 +150,9 @@ def start_revenue_under_updates(
                   foreach_batch=UpdateSink(output, checkpoint, segment, ordered_before, shipped_after, buckets))
 
 
-def _feed_relation(lines: DataFrame, relation: str) -> DataFrame:
-    names = [n for n, _ in schemas.LAYOUTS[relation]]
-    parsed = feed.classify(lines, relation).where(F.col("status") == feed.LOADED)
-    return parsed.select(*names, F.col("received_at").alias("arrived_at"))
+def _feed_relation(parsed: DataFrame, relation: str) -> DataFrame:
+    loaded = parsed.where((F.col("relation") == relation) & (F.col("status") == feed.LOADED))
+    return loaded.select(f"{relation}.*", F.col("received_at").alias("arrived_at"))
 
 
 def start_shipping_priority_from_feed(
@@ -152,7 +160,7 @@ def start_shipping_priority_from_feed(
     segment: str = SEGMENT, ordered_before: dt.date | str = ORDERED_BEFORE,
     shipped_after: dt.date | str = SHIPPED_AFTER,
     available_now: bool = True, processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None, salts: int = ops.SALTS,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The project's job: delimited files arriving under ``feed_root/<relation>/`` parsed
     and fed into the continuous query.
@@ -164,13 +172,16 @@ def start_shipping_priority_from_feed(
     ``checkpoint``.
     """
     lines = feed_files(spark, feed_root, max_files_per_trigger)
-    matches = ops.stream_join_order_lines(
-        _feed_relation(lines, "customer"), _feed_relation(lines, "orders"), _feed_relation(lines, "lineitem"),
-        segment, ordered_before, shipped_after, salts,
-    )
-    main = _start(matches, checkpoint.rstrip("/") + "/query", available_now, processing_time,
-                  "shipping_priority_from_feed",
-                  foreach_batch=RevenueSink(output, checkpoint.rstrip("/") + "/query", text_log=True))
+    state = checkpoint.rstrip("/") + "/query"
+    matching, sink = Matching(state, segment, ordered_before, shipped_after), RevenueSink(output, state, text_log=True)
+
+    def complete(batch: DataFrame, batch_id: int) -> None:
+        with stored_for_now(batch, "parsed-feed") as parsed:  # lines are parsed once for all relations
+            relations = [_feed_relation(parsed, r) for r in feed.RELATIONS]
+            sink(matching.order_lines(*relations, batch_id), batch_id)
+
+    main = _start(feed.classify_all(lines), state, available_now, processing_time,
+                  "shipping_priority_from_feed", foreach_batch=complete)
     rejects = feed.rejects(lines).select("file_name", "line_no", "relation", "reason", "field", "line")
     quarantine = _start(rejects, checkpoint.rstrip("/") + "/rejects", available_now, processing_time,
                         "feed_quarantine", path=output.rstrip("/") + "/rejects")

@@ -19,16 +19,18 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from shiprev.functions.revenue import add_nullable, as_revenue, line_revenue
 from shiprev.operators.aggregates import GROUP_COLUMNS
 from shiprev.operators.ordering import revenue_order, running_totals
 from shiprev.sources.buckets import BucketedTable
 from shiprev.storage import file_system, stored_for_now
-from shiprev.streaming.operators import UPDATE_SCHEMA
 from shiprev.streaming.run import Run, last_batch
 
+#: The update log: one row per match with its group's number and revenue so far.
+LOG_SCHEMA = (
+    "l_orderkey long, o_orderdate date, o_shippriority int, seq long, released_at timestamp, revenue decimal(31,4), batch_id long"
+)
 LOG = "update_log"
 TEXT_LOG = "update_log_text"
 SNAPSHOT = "snapshot"
@@ -76,8 +78,7 @@ def read_update_log(spark: SparkSession, output: str) -> DataFrame:
 
 def _read_log(spark: SparkSession, output: str) -> DataFrame:
     # Declared, as there is no file to take a schema from before the first match.
-    schema = StructType([*UPDATE_SCHEMA.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(os.path.join(output, LOG))
+    return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(output, LOG))
 
 
 def _text_line(c: list[Column]) -> Column:

@@ -39,12 +39,12 @@ def arriving_rows(spark: SparkSession, root: str, max_files_per_trigger: int | N
     return reader.parquet(root)
 
 
-def split_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The customer, order and line rows among ``rows``; a row belongs to the table whose key it has."""
-    customers, orders, lines = (
-        rows.where(F.col(k).isNotNull()).select(*schemas.STREAM_SCHEMAS[n].fieldNames()) for n, k in TABLES.items()
-    )
-    return customers, orders, lines
+def split_tables(rows: DataFrame, *names: str) -> list[DataFrame]:
+    """The customer, order and line rows among ``rows``, or those of the named tables; a row
+    belongs to the table whose key it has."""
+    return [
+        rows.where(F.col(TABLES[n]).isNotNull()).select(*schemas.STREAM_SCHEMAS[n].fieldNames()) for n in names or TABLES
+    ]
 
 
 def feed_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
