@@ -26,6 +26,11 @@ INTEGER = r"^-?[0-9]+$"
 DECIMAL = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# Days that exist in every year.
+PLAIN_DATE = (
+    r"[1-9][0-9]{3}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+
 BAD_NUMBER = "bad_number"
 BAD_DATE = "bad_date"
 FIELD_COUNT = "field_count"
@@ -67,3 +72,14 @@ def typed(token: Column, dtype: T.DataType) -> tuple[Column, Column | None]:
         ok = token.rlike(DATE) & value.isNotNull()
         return value, F.when(~ok, F.lit(BAD_DATE))
     return token, None
+
+
+def plain_field(dtype: T.DataType, separator: str) -> str:
+    """A pattern of unquoted fields that :func:`typed` surely accepts, if not of all of them."""
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return f"-?[0-9]{{1,{18 if isinstance(dtype, T.LongType) else 9}}}"
+    if isinstance(dtype, T.DecimalType):
+        return rf"-?[0-9]{{1,{dtype.precision - dtype.scale}}}(?:\.[0-9]{{1,2}})?"
+    if isinstance(dtype, T.DateType):
+        return PLAIN_DATE
+    return f'[^{separator}"\\r\\n]*+'

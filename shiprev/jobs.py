@@ -14,6 +14,7 @@ import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiprev.operators import aggregates, backlog, checks, filters, joins
 from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER
@@ -645,17 +646,26 @@ def shipping_priority_from_files(
 
     Writes the sorted result and the malformed lines under ``output``, replacing what was
     there, and returns the written result, sorted."""
-    paths = dict(zip(feed.RELATIONS, (customers, orders, lines)))
-    parts = [feed.read_large_files(spark, r, p) for r, p in paths.items()]
-    return _query_lines(spark, functools.reduce(DataFrame.unionByName, parts), output, **params)
+    parsed = []
+    for relation, path in zip(feed.RELATIONS, (customers, orders, lines)):
+        rows = feed.classify(feed.read_large_files(spark, relation, path), relation)
+        # Of well-formed lines only the typed columns are read again.
+        rows = rows.withColumn("line", F.when(F.col("status") == feed.REJECTED, F.col("line")))
+        parsed.append(storage.stored(rows, f"parsed-{relation}"))
+    loaded = [rows.where(F.col("status") == feed.LOADED) for rows in parsed]
+    rejected = functools.reduce(DataFrame.unionByName, [feed.rejected(rows) for rows in parsed])
+    return _write_query(spark, loaded, rejected, output, **params)
 
 
 def _query_lines(spark: SparkSession, lines: DataFrame, out: str, **params) -> DataFrame:
     # Both outputs come from one parse of all lines.
     parsed = storage.stored(feed.classify_all(lines), "parsed-feed")
-    c, o, l = (feed.loaded(parsed, r) for r in feed.RELATIONS)
-    sinks.write_parquet(sp.shipping_priority(c, o, l, **params), os.path.join(out, "result"))
-    sinks.write_parquet(feed.rejected(parsed), os.path.join(out, "rejects"))
+    return _write_query(spark, [feed.loaded(parsed, r) for r in feed.RELATIONS], feed.rejected(parsed), out, **params)
+
+
+def _write_query(spark: SparkSession, relations: list[DataFrame], rejected: DataFrame, out: str, **params) -> DataFrame:
+    sinks.write_parquet(sp.shipping_priority(*relations, **params), os.path.join(out, "result"))
+    sinks.write_parquet(rejected, os.path.join(out, "rejects"))
     return spark.read.parquet(os.path.join(out, "result")).orderBy(*ordering.revenue_order())
 
 

@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiprev import schemas
-from shiprev.functions.parsing import FIELD_COUNT, csv_fields, tbl_fields, typed
+from shiprev.functions.parsing import FIELD_COUNT, csv_fields, plain_field, tbl_fields, typed
 from shiprev.storage import stored
 
 RELATIONS = ("customer", "orders", "lineitem")
 
+TBL = r"\.tbl(/|$)"  # names of pipe-separated files
+
 SKIPPED = "skipped"
 REJECTED = "rejected"
 LOADED = "loaded"
@@ -94,7 +96,7 @@ def header_line(relation: str) -> str:
 
 def _split(rows: DataFrame) -> DataFrame:
     """``rows`` with the fields of each line as ``_fields``."""
-    is_tbl = F.col("file_name").rlike(r"\.tbl(/|$)")
+    is_tbl = F.col("file_name").rlike(TBL)
     fields = F.when(is_tbl, tbl_fields(F.col("line"))).otherwise(csv_fields(F.col("line")))
     # Exploding a one-element array yields the same row once, but as a Generate
     # node: the optimizer cannot inline the tokenizer into the many expressions
@@ -102,24 +104,47 @@ def _split(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.explode(F.array(fields)).alias("_fields"))
 
 
-def _outcome(relation: str) -> tuple[dict[str, Column], list[Column]]:
-    """``status``, ``reason`` and ``field`` of a split line, and its typed columns."""
-    layout = schemas.LAYOUTS[relation]
-    f = F.col("_fields")
-    count_ok = F.coalesce(F.size(f) == len(layout), F.lit(False))
-    values, failures = [], []
-    for i, (name, dtype) in enumerate(layout):
-        value, failure = typed(F.get(f, i), dtype)
-        values.append(F.when(count_ok, value).alias(name))
-        if failure is not None:
-            failures.append((name, failure))
+def _values(relation: str) -> list[Column]:
+    """The typed columns of a split line of ``relation``, null where the field count is wrong."""
+    layout, f = schemas.LAYOUTS[relation], F.col("_fields")
+    whole = F.coalesce(F.size(f) == len(layout), F.lit(False))
+    return [F.when(whole, typed(F.get(f, i), dtype)[0]).alias(name) for i, (name, dtype) in enumerate(layout)]
+
+
+def _first_failure(relation: str) -> Column:
+    """What is wrong with a split line first, as ``reason`` and ``field``; null if nothing is."""
+    layout, f = schemas.LAYOUTS[relation], F.col("_fields")
+    found = lambda reason, field: F.struct(reason.alias("reason"), field.cast("string").alias("field"))
+    whole = F.coalesce(F.size(f) == len(layout), F.lit(False))
+    failures = [(name, typed(F.get(f, i), dtype)[1]) for i, (name, dtype) in enumerate(layout)]
+    each = [F.when(fail.isNotNull(), found(fail, F.lit(name))) for name, fail in failures if fail is not None]
+    return F.when(~whole, found(F.lit(FIELD_COUNT), F.lit(None))).otherwise(F.coalesce(*each))
 
-    first_reason = F.coalesce(*[fail for _, fail in failures])
-    first_field = F.coalesce(*[F.when(fail.isNotNull(), F.lit(name)) for name, fail in failures])
-    skipped = F.col("line").rlike(r"^\s*$") | (F.col("line") == F.lit(header_line(relation)))
-    reason = F.when(skipped, None).when(~count_ok, F.lit(FIELD_COUNT)).otherwise(first_reason)
-    status = F.when(skipped, F.lit(SKIPPED)).when(reason.isNotNull(), F.lit(REJECTED)).otherwise(F.lit(LOADED))
-    return {"status": status, "reason": reason, "field": F.when(skipped | ~count_ok, None).otherwise(first_field)}, values
+
+def _plainly_whole(relation: str) -> Column:
+    """Whether one look at a line shows that all its fields are there and of their types.
+
+    Most well-formed lines pass; for any other, the fields are checked one by one.
+    """
+    types = [dtype for _, dtype in schemas.LAYOUTS[relation]]
+    piped = "".join(plain_field(t, "|") + r"\|" for t in types)
+    line, is_tbl = F.col("line"), F.col("file_name").rlike(TBL)
+    return F.when(is_tbl, line.rlike(f"^{piped}$")).otherwise(line.rlike(f"^{','.join(plain_field(t, ',') for t in types)}$"))
+
+
+def _judged(rows: DataFrame, failure: Column, whole: Column, header: Column) -> DataFrame:
+    """Split lines with ``status``, ``reason`` and ``field``.
+
+    The failure is exploded like the fields, so that each field is checked once, however
+    many columns are taken from the outcome.
+    """
+    skipped = F.col("line").rlike(r"^\s*$") | (F.col("line") == header)
+    bad = F.when(~(skipped | whole), failure)
+    rows = rows.select("*", F.explode(F.array(F.struct(skipped.alias("skipped"), bad.alias("bad")))).alias("_outcome"))
+    status = F.when(F.col("_outcome.skipped"), SKIPPED).when(F.col("_outcome.bad").isNotNull(), REJECTED).otherwise(LOADED)
+    return rows.select(
+        "*", status.alias("status"), F.col("_outcome.bad.reason").alias("reason"), F.col("_outcome.bad.field").alias("field")
+    )
 
 
 LINE = ["file_name", "line_no", "received_at", "line"]
@@ -132,9 +157,9 @@ def classify(feed: DataFrame, relation: str) -> DataFrame:
     field`` and the relation's typed columns, which are complete only when
     ``status`` is loaded (a rejected line may carry some typed fields).
     """
-    outcome, values = _outcome(relation)
     rows = _split(feed.where(F.col("file_name").startswith(relation + "/")))
-    return rows.select(*LINE, F.lit(relation).alias("relation"), *[c.alias(n) for n, c in outcome.items()], *values)
+    rows = _judged(rows, _first_failure(relation), _plainly_whole(relation), F.lit(header_line(relation)))
+    return rows.select(*LINE, F.lit(relation).alias("relation"), "status", "reason", "field", *_values(relation))
 
 
 def classify_all(feed: DataFrame) -> DataFrame:
@@ -146,13 +171,12 @@ def classify_all(feed: DataFrame) -> DataFrame:
     own = {r: F.col("file_name").startswith(r + "/") for r in RELATIONS}
     relation = F.coalesce(*[F.when(is_own, F.lit(r)) for r, is_own in own.items()])
     rows = _split(feed.select(*LINE, relation.alias("relation")).where(F.col("relation").isNotNull()))
-    outcomes = {r: _outcome(r) for r in RELATIONS}
-    of = lambda name: F.coalesce(*[F.when(F.col("relation") == r, o[name]) for r, (o, _) in outcomes.items()])
+    of = lambda each: F.coalesce(*[F.when(F.col("relation") == r, each(r)) for r in RELATIONS])
+    rows = _judged(rows, of(_first_failure), of(_plainly_whole), of(lambda r: F.lit(header_line(r))))
     typed_rows = [
-        F.when((F.col("relation") == r) & (o["status"] == LOADED), F.struct(*values)).alias(r)
-        for r, (o, values) in outcomes.items()
+        F.when((F.col("relation") == r) & (F.col("status") == LOADED), F.struct(*_values(r))).alias(r) for r in RELATIONS
     ]
-    return rows.select(*LINE, "relation", *[of(n).alias(n) for n in ("status", "reason", "field")], *typed_rows)
+    return rows.select(*LINE, "relation", "status", "reason", "field", *typed_rows)
 
 
 def scan(feed: DataFrame, relation: str) -> DataFrame:

@@ -10,8 +10,10 @@ import re
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shiprev.functions import parsing
 from shiprev import jobs, schemas
 from shiprev.plans import ingest
 from shiprev.sources import feed
@@ -300,3 +302,13 @@ def test_one_large_file_is_read_in_pieces_with_exact_line_numbers(spark, scratch
         ]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_field_that_looks_plain_always_fits_its_type(spark):
+    tokens = ["7", "-7", "+7", " 7", "", "1.5", "1.555", "9" * 9, "9" * 10, "9" * 18, "9" * 19, "99.99", "100.00",
+              "1995-02-28", "1995-02-29", "1995-02-30", "1995-04-30", "1995-04-31", "1995-12-31", "1995-13-01", "0000-01-01"]
+    rows = spark.createDataFrame([(t,) for t in tokens], "token string")
+    for dtype in (T.IntegerType(), T.LongType(), T.DecimalType(4, 2), T.DecimalType(15, 2), T.DateType()):
+        plain = rows.where(F.col("token").rlike(f"^{parsing.plain_field(dtype, '|')}$"))
+        assert plain.count() > 0
+        assert plain.where(parsing.typed(F.col("token"), dtype)[1].isNotNull()).count() == 0
