@@ -22,7 +22,7 @@ from shiprev.storage import stored_for_now
 from shiprev.streaming.distinct import FirstSightings
 from shiprev.streaming.matching import Matching, MatchSink
 from shiprev.streaming.snapshot import RevenueSink
-from shiprev.streaming.sources import arriving_rows, feed_files, split_tables, stream_table
+from shiprev.streaming.sources import arriving_rows, feed_files, split_tables, stream_table, used_rows
 from shiprev.streaming.updates import BUCKETS, UpdateSink
 
 
@@ -77,8 +77,8 @@ def start_customer_orders(
 ) -> StreamingQuery:
     """Emits each customer-order match once, whichever side arrives first, under ``output``; see
     :func:`shiprev.streaming.matching.read_matches` for reading them."""
-    rows = stream_table(spark, customers, "cust_stream", max_files_per_trigger).unionByName(
-        stream_table(spark, orders, "order_stream", max_files_per_trigger), allowMissingColumns=True
+    rows = used_rows(spark, customers, "cust_stream", max_files_per_trigger).unionByName(
+        used_rows(spark, orders, "order_stream", max_files_per_trigger), allowMissingColumns=True
     )
     matching, sink = Matching(checkpoint, segment, ordered_before), MatchSink(output, checkpoint)
 
@@ -97,9 +97,9 @@ def start_order_lines(
 ) -> StreamingQuery:
     """Emits each three-way match once, when its last row arrives, under ``output``; see
     :func:`shiprev.streaming.matching.read_matches` for reading them."""
-    rows = stream_table(spark, customers, "cust_stream", max_files_per_trigger)
+    rows = used_rows(spark, customers, "cust_stream", max_files_per_trigger)
     for path, name in ((orders, "order_stream"), (lines, "line_stream")):
-        rows = rows.unionByName(stream_table(spark, path, name, max_files_per_trigger), allowMissingColumns=True)
+        rows = rows.unionByName(used_rows(spark, path, name, max_files_per_trigger), allowMissingColumns=True)
     matching, sink = Matching(checkpoint, segment, ordered_before, shipped_after), MatchSink(output, checkpoint)
 
     def complete(batch: DataFrame, batch_id: int) -> None:

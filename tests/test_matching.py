@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shiprev.streaming import jobs as sj
-from shiprev.streaming import matching
+from shiprev.streaming import matching, sources
 from tests import fixtures as fx
 from tests.conftest import rows_of
 from tests.test_streaming import Arrivals
@@ -53,3 +53,10 @@ def test_waiting_rows_are_kept_on_disk_and_not_in_memory(spark, scratch, start):
         assert not query.lastProgress["stateOperators"]
     if start == "order_lines":
         assert matching.read_matches(spark, out).count() == 4
+
+
+def test_batches_bring_only_the_columns_that_the_query_uses(spark, scratch):
+    rows = sources.arriving_rows(spark, scratch)
+    assert set(rows.columns) == {c for used in sources.USED.values() for c in used}
+    assert not {"c_comment", "o_comment", "l_comment"} & set(rows.columns)
+    assert [t.columns for t in sources.split_tables(rows)] == list(sources.USED.values())
