@@ -108,8 +108,11 @@ class BucketedTable:
                 slots[b] = (slots[b] + 1) % SLOTS
             rows = kept.unionByName(new).withColumn("_bucket", self.bucket())
             rows = rows.withColumn("_slot", F.element_at(F.lit(slots), F.col("_bucket") + 1))
+            # Dealt in turn, as hashed numbers would leave several buckets to one task and none to another.
+            turn = F.array_position(F.lit(touched), F.col("_bucket")).cast("int")
+            tasks = min(len(touched), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
             (
-                rows.repartition("_bucket")
+                rows.repartitionById(tasks, turn)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("_slot", "_bucket")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 
+from shiprev.sources.buckets import BucketedTable
+from shiprev.storage import stored
 from shiprev.streaming import jobs as sj
 from shiprev.streaming import matching, sources
 from tests import fixtures as fx
@@ -60,3 +63,12 @@ def test_batches_bring_only_the_columns_that_the_query_uses(spark, scratch):
     assert set(rows.columns) == {c for used in sources.USED.values() for c in used}
     assert not {"c_comment", "o_comment", "l_comment"} & set(rows.columns)
     assert [t.columns for t in sources.split_tables(rows)] == list(sources.USED.values())
+
+
+def test_a_merge_gives_every_task_its_share_of_the_buckets(spark, scratch):
+    table = BucketedTable(spark, os.path.join(scratch, "table"), "k long, v long", ["k"], buckets=8)
+    changes = stored(spark.range(1000).selectExpr("id AS k", "id AS v"), "changes")
+    assert table.merge(changes, None, 0) == list(range(8))
+    files = glob.glob(os.path.join(scratch, "table", "rows", "*", "*", "part-*"))
+    assert len({os.path.basename(f).split("-")[1] for f in files}) == 8  # the number of the task that wrote it
+    assert sorted(table.read(0).collect()) == [(k, k) for k in range(1000)]
