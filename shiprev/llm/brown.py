@@ -5,10 +5,10 @@ the two before it, times that of each word within its class. Exchange clustering
 classes: words move, one by one, to the class where the corpus becomes likeliest, until none
 gains by moving.
 
-The most frequent words are units of their own. All others share a unit with the words of
-similar ending, within which each has its own smoothed probability, so the clustering works
-on a table of bounded size while every word of the corpus is counted. Every text also ends
-with a token of its own.
+The most frequent words are clustered first, together with groups of all others by their
+ending, so that this works on a table of bounded size. Then every other learned word, down to
+the rarest, moves to the class where its own neighbours make the corpus likeliest. Only words
+that were never learned go by their ending. Every text also ends with a token of its own.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from shiprev.storage import stored
 CLASSES = 64
 #: Units are the end of a text, ``ENDINGS`` groups of words, and the most frequent words.
 ENDINGS, UNITS = 255, 1024
-#: Words whose counts every task holds; the counts of rarer ones are joined.
+#: How often a word has a neighbour of some class: first the classes before it, then those after it.
+BESIDE = np.dtype([("side", "<u2"), ("n", "<u4")])
+#: Words whose counts and classes every task holds; those of rarer ones are joined.
 COMMON = 200_000
 #: Distinct words that a task counts before it passes their counts on; bounds its memory.
 COUNTED = 200_000
@@ -97,6 +99,18 @@ def transitions(counts: np.ndarray) -> np.ndarray:
     return np.log10((counts + SMOOTHING * two) / (counts.sum(axis=-1, keepdims=True) + SMOOTHING))
 
 
+def attraction(between: np.ndarray) -> np.ndarray:
+    """What a neighbour of each class, before a word or after it, adds to the word's fit in each class.
+
+    ``between[i, j]`` counts how often class j follows class i. A fit is the gain in the
+    corpus' log-likelihood, with all other words left where they are.
+    """
+    share = (between.sum(axis=0) + 1) / (between.sum() + len(between))
+    follows = (between + SMOOTHING * share) / (between.sum(axis=1, keepdims=True) + SMOOTHING)
+    gain = np.log(follows / share)
+    return np.concatenate([gain, gain.T])
+
+
 def _parts(batches, rows: int = 1000):
     """The batches in smaller parts, whose arrays take little memory."""
     for batch in batches:
@@ -120,6 +134,10 @@ class _Runs:
         scored[starts] = scored[starts + 1] = False
         return cls(units, starts, scored)
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over the scored units of each text."""
+        return np.add.reduceat(np.where(self.scored, values, 0), self.starts)
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """Every word with its count in the texts to learn from, and in all texts."""
@@ -180,6 +198,83 @@ def _summed(frame: DataFrame, count, size: int) -> np.ndarray:
     return total
 
 
+def _neighbours(first, classes: int):
+    """Lists, for each word that is no unit, the classes beside it in some texts."""
+
+    def run(batches):
+        class_of, settled, _, words = first.value
+        for batch in _parts(batches, 2000):
+            r = _Runs.of(batch.column(0).to_pylist())
+            at = np.flatnonzero(~settled[r.units])
+            if not len(at):
+                continue
+            code, beside = r.units[at].astype(np.int64), class_of[r.units]
+            rare = batch.column(1).flatten().dictionary_encode()
+            code[code <= ENDINGS] = len(class_of) + rare.indices.to_numpy()
+            sides = np.concatenate([beside[at - 1], classes + beside[at + 1]])
+            pairs, n = np.unique(np.tile(code, 2) * 2 * classes + sides, return_counts=True)
+            code, entries = pairs // (2 * classes), np.empty(len(pairs), dtype=BESIDE)
+            entries["side"], entries["n"] = pairs % (2 * classes), n
+            starts = np.flatnonzero(np.diff(code, prepend=-1))
+            code = code[starts]
+            ends = pa.py_buffer(np.append(starts, len(pairs)).astype("<i4") * BESIDE.itemsize)
+            entries = pa.Array.from_buffers(pa.binary(), len(code), [None, ends, pa.py_buffer(entries.tobytes())])
+            common = code < len(class_of)
+            rare = rare.dictionary.take(pa.array(code[~common] - len(class_of)))
+            names = pa.concat_arrays([words.take(pa.array(code[common] - ENDINGS - 1)), rare])
+            yield pa.RecordBatch.from_arrays([names, pa.array(code, mask=~common), entries], ["word", "code", "beside"])
+
+    return run
+
+
+def _placed(first, classes: int):
+    """Gives each word the class that fits its neighbours best, and its count.
+
+    It leaves the class of its ending only for a gain that outweighs naming another class.
+    Otherwise, a word seen once would be fitted to the chance of its two neighbours.
+    """
+
+    def run(batches):
+        class_of, _, gain, _ = first.value
+        for batch in _parts(batches):
+            beside = [b"".join(x) for x in batch.column(2).to_pylist()]
+            word = np.repeat(np.arange(len(beside)), [len(x) // BESIDE.itemsize for x in beside])
+            entries = np.frombuffer(b"".join(beside), dtype=BESIDE)
+            table = np.bincount(word * 2 * classes + entries["side"], entries["n"], len(beside) * 2 * classes)
+            table = table.reshape(len(beside), 2 * classes)
+            fit, n = table @ gain, table[:, :classes].sum(axis=1)
+            fit[np.arange(len(fit)), [class_of[ending(w)] for w in batch.column(0).to_pylist()]] += np.log(classes)
+            best = np.argmax(fit, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(best.astype(np.int32)), pa.array(n.astype(np.int64))], ["word", "code", "class", "n"]
+            )
+
+    return run
+
+
+def _classed(tables):
+    """Turns the units of texts into classes, and sums up what does not depend on their order."""
+
+    def run(batches):
+        class_of, count, size, all_words = tables.value
+        for batch in _parts(batches):
+            r, found = _Runs.of(batch.column(2).to_pylist()), batch.column(3)
+            c, n = class_of[r.units].astype("<i4"), count[r.units]
+            rare = np.flatnonzero((r.units > 0) & (r.units <= ENDINGS))
+            text = np.repeat(np.arange(len(batch)), found.value_lengths().fill_null(0).to_numpy())
+            place, of, times = (x.to_numpy() for x in found.flatten().flatten())
+            place = rare[np.searchsorted(rare, r.starts)[text] + place]
+            c[place], n[place] = of, times
+            each = np.ones(len(c), int), (n > 0).astype(int), np.log10((n + 1) / all_words), np.log10((n + 1) / size[c])
+            texts = [x.tobytes() for x in np.split(c, r.starts[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(texts, pa.binary()), *(pa.array(r.sums(x)) for x in each)],
+                ["id", "learn", "units", "n_tokens", "n_known", "base", "emission"],
+            )
+
+    return run
+
+
 def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str = "text", classes: int = CLASSES) -> DataFrame:
     """One row per document: its log10 probability under the model, and under a plain one.
 
@@ -201,22 +296,13 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     common = _most_frequent(vocabulary, COMMON)
     words, counts = [r[0] for r in common], np.array([r[1] for r in common], dtype=np.int64)
 
-    # Counts of learned words that are no units, by ending: all of them, and distinct ones.
     tops = np.argsort(-counts, kind="stable")[: UNITS - ENDINGS - 1]
     tops = tops[counts[tops] > 0]
-    group = (1 + F.crc32(F.substring("word", -3, 3)) % ENDINGS).alias("ending")
-    by_ending = vocabulary.where("n > 0").groupBy(group).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()
-    tokens, distinct = np.zeros(ENDINGS + 1, dtype=np.int64), np.zeros(ENDINGS + 1, dtype=np.int64)
-    for r in by_ending:
-        tokens[r["ending"]], distinct[r["ending"]] = r["n"], r["v"]
-    all_tokens, all_distinct = int(tokens.sum()) + ends, int(distinct.sum()) + (ends > 0)
-    for i in tops:
-        tokens[ending(words[i])] -= counts[i]
-        distinct[ending(words[i])] -= 1
+    known = vocabulary.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    all_tokens, all_distinct = known[0] + ends, known[1] + (ends > 0)
 
     # Codes: 0 the end, then endings of rarer words, then common words.
-    groups = np.concatenate([np.arange(ENDINGS + 1), [ending(w) for w in words]]).astype(np.int64)
-    unit = groups.copy()
+    unit = np.concatenate([np.arange(ENDINGS + 1), [ending(w) for w in words]]).astype(np.int64)
     unit[ENDINGS + 1 + tops] = ENDINGS + 1 + np.arange(len(tops))
     context = docs.sparkSession.sparkContext
     codes = context.broadcast({w: ENDINGS + 1 + i for i, w in enumerate(words)})
@@ -252,65 +338,67 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
 
     follows = _summed(learned, pairs, n * n).reshape(n, n)
     of = exchange(follows, classes)
-    class_of = of[unit]
+    between = np.zeros((classes, classes))
+    np.add.at(between, (of[:, None], of), follows)
+    settled = np.zeros(len(unit), dtype=bool)
+    settled[0] = settled[ENDINGS + 1 + tops] = True
+    first = context.broadcast((of[unit], settled, attraction(between), pa.array(words, pa.binary())))
+
+    # Every learned word that is no unit, with the class that its neighbours make likeliest.
+    placed = (
+        learned.select("units", "rare")
+        .mapInArrow(_neighbours(first, classes), "word binary, code long, beside binary")
+        .groupBy("word")
+        .agg(F.first("code").alias("code"), F.collect_list("beside").alias("beside"))
+        .mapInArrow(_placed(first, classes), "word binary, code long, class int, n long")
+    )
+    placed = stored(placed, "word-classes")
+    class_of, count = of[unit], np.concatenate([[ends], np.zeros(ENDINGS, dtype=np.int64), counts])
+    found = placed.where("code IS NOT NULL").select("code", "class").toArrow()
+    class_of[found["code"].to_numpy()] = found["class"].to_numpy()
+
+    # In each class, a word has its count and one more; unknown words count as one of each ending.
+    size = np.bincount(class_of[settled], count[settled] + 1, classes) + np.bincount(of[1 : ENDINGS + 1], minlength=classes)
+    for r in placed.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        size[r["class"]] += r["n"]
+    tables = context.broadcast((class_of, count, size, all_tokens + all_distinct + 1))
+
+    # A text's rarer words are looked up by joining, as no task holds them all.
+    rarer = (
+        encoded.select("row", F.posexplode("rare").alias("at", "word"))
+        .join(placed.where("code IS NULL").select("word", "class", "n"), "word")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("at", "class", "n")).alias("found"))
+    )
+    columns = f"id {kind}, learn boolean, units binary, n_tokens long, n_known long, base double, emission double"
+    classed = encoded.drop("rare").join(rarer, "row", "left").select("id", "learn", "units", "found")
+    classed = stored(classed.mapInArrow(_classed(tables), columns), "text-classes")
 
     def triples(r: _Runs) -> np.ndarray:
-        c = class_of[r.units]
+        c = r.units.astype(np.int64)
         return ((c[:-2] * classes + c[1:-1]) * classes + c[2:])[r.scored[2:]]
 
-    moves = transitions(_summed(learned, triples, classes**3).reshape((classes,) * 3)).ravel()
-
-    # What each code adds to the scores, but for the share of a rarer word in its ending.
-    seen = follows.sum(axis=0)
-    in_class = (seen + 1) / (np.bincount(of, seen, classes) + np.bincount(of, minlength=classes))[of]
-    count = np.concatenate([[ends], np.zeros(ENDINGS), counts])
-    share = (count + 1) / (tokens + distinct + 1)[groups]
-    share[: ENDINGS + 1] = 1
-    share[ENDINGS + 1 + tops] = 1
-    emission = np.log10(in_class[unit] * share)
-    base = np.log10((count + 1) / (all_tokens + all_distinct + 1))
-    base[1 : ENDINGS + 1] = 0
-    tables = context.broadcast((class_of, moves, emission, base, count > 0))
+    counted = _summed(classed.where("learn"), triples, classes**3)
+    moves = context.broadcast(transitions(counted.reshape((classes,) * 3)).ravel())
 
     def score(batches):
-        class_of, moves, emission, base, known = tables.value
         for batch in _parts(batches):
-            r = _Runs.of(batch.column(2).to_pylist())
-            c = class_of[r.units]
+            r = _Runs.of(batch.column(1).to_pylist())
+            c = r.units.astype(np.int64)
             each = np.zeros(len(c))
-            each[2:] = moves[(c[:-2] * classes + c[1:-1]) * classes + c[2:]]
-            sums = [
-                np.add.reduceat(np.where(r.scored, x, 0), r.starts)
-                for x in (np.ones(len(c), int), known[r.units].astype(int), base[r.units], each + emission[r.units])
-            ]
+            each[2:] = moves.value[(c[:-2] * classes + c[1:-1]) * classes + c[2:]]
+            total = r.sums(each) + batch.column(5).to_numpy()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], *map(pa.array, sums)], ["row", "id", "n_tokens", "n_known", "base", "score"]
+                [batch.column(0), *batch.columns[2:5], pa.array(total)], ["id", "n_tokens", "n_known", "base", "score"]
             )
 
-    scored = encoded.select("row", "id", "units").mapInArrow(
-        score, f"row long, id {kind}, n_tokens long, n_known long, base double, score double"
-    )
-    of_ending = F.get(F.array(*[F.lit(int(x)) for x in tokens + distinct + 1]), group)
-    times = F.coalesce("n", F.lit(0))
-    rarer = (
-        encoded.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.select("word", "n"), "word", "left")
-        .select(
-            "row",
-            (times > 0).cast("long").alias("known"),
-            F.log10((times + 1) / F.lit(float(all_tokens + all_distinct + 1))).alias("rare_base"),
-            F.log10((times + 1) / of_ending).alias("rare_score"),
-        )
-        .groupBy("row")
-        .agg(*[F.sum(c).alias(c) for c in ("known", "rare_base", "rare_score")])
-    )
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.join(rarer, "row", "left").select(
+    scored = classed.drop("learn").mapInArrow(score, f"id {kind}, n_tokens long, n_known long, base double, score double")
+    return scored.select(
         F.col("id").alias(id),
         "n_tokens",
-        plus("n_known", "known").alias("n_known"),
+        "n_known",
         F.lit(all_tokens).cast("long").alias("train_tokens"),
-        plus("base", "rare_base").alias("base_score"),
-        plus("score", "rare_score").alias("score"),
-        F.pow(F.lit(10.0), -plus("score", "rare_score") / F.col("n_tokens")).alias("perplexity"),
+        F.col("base").alias("base_score"),
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shiprev.llm import quality_net, toxicity
+from shiprev.llm import brown, quality_net, toxicity
 from shiprev.llm.brown import exchange, score_texts, transitions
 
 
@@ -140,6 +140,22 @@ def test_language_model_beats_single_word_counts(spark, documents):
     assert sum(r.score for r in held_out) > 0.95 * sum(r.base_score for r in held_out)
 
 
+def test_rarer_words_find_their_class_by_their_neighbours(documents, monkeypatch):
+    # Only "the", "to", "it" and "be" are clustered first. All others end alike, so their endings tell nothing.
+    monkeypatch.setattr(brown, "UNITS", brown.ENDINGS + 5)
+    rng = random.Random(3)
+    some = lambda frequent, kind: frequent if rng.random() < 0.25 else f"{kind}{rng.randrange(60)}ing"
+    texts = [" ".join(f"the {some('it', 'n')} to {some('be', 'v')}" for _ in range(20)) for _ in range(200)]
+    found = []
+    for common in (brown.COMMON, 4):  # the rarer words are looked up in memory, then by joining
+        monkeypatch.setattr(brown, "COMMON", common)
+        found.append(score_texts(documents(texts), F.col("doc_id") % 5 != 0, classes=8).orderBy("doc_id").collect())
+    # A word of 60, three times in four, against one of 120 in a shared class.
+    assert 10 ** (-sum(r.score for r in found[0]) / sum(r.n_tokens for r in found[0])) < 6.8
+    for a, b in zip(*found):
+        assert a == pytest.approx(b)
+
+
 def test_language_model_on_odd_rows_and_none(odd_documents):
     assert score_texts(odd_documents, F.col("doc_id") > 1).count() == 7
     assert all(math.isfinite(r.score) for r in score_texts(odd_documents, F.lit(False)).collect())
