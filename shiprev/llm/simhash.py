@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiprev.llm.groups import connected
-from shiprev.llm.texts import with_text_columns
+from shiprev.llm.texts import small_batches, with_text_columns
 from shiprev.storage import stored
 
 BITS = 64
@@ -189,7 +189,8 @@ def near_duplicates(
     further columns are ignored.
     """
     rows = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
-    prints = stored(with_fingerprints(rows, "text", shingle_words), "simhash-fingerprints")
+    with small_batches(docs.sparkSession):
+        prints = stored(with_fingerprints(rows, "text", shingle_words), "simhash-fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "simhash-distinct")
     roots = connected(fingerprint_links(distinct.select("fingerprint"), radius, crowded))
     grouped = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(

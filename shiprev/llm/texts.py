@@ -7,15 +7,37 @@ space, tab and line breaks, and no other letter changes its case.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 Compute = Callable[[list[bytes]], Sequence]
+#: Bytes of rows that a task hands to Python at once.
+BATCH_BYTES = 4 << 20
+
+
+@contextlib.contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in the ``with`` block hand rows to Python in batches of ``BATCH_BYTES``.
+
+    A batch has 10,000 rows by default, however long their texts are. Executors and their
+    Python workers hold several copies of it, and keep much of that memory for later stages.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def with_text_columns(

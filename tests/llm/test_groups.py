@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from shiprev.llm import simhash
+from shiprev.llm import simhash, texts
 from shiprev.llm.groups import connected
 
 
@@ -87,3 +87,22 @@ def test_odd_rows_and_empty_table(spark, odd_documents):
     assert found[2] == found[3] == found[4] == ("0" * 16, 2)
     assert simhash.without_near_duplicates(odd_documents).count() == 3
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_long_texts_come_in_small_batches(spark, monkeypatch):
+    """One batch of all long texts would take an executor's memory several times over."""
+    most, fingerprinted = 2 * texts.BATCH_BYTES, simhash.with_fingerprints
+
+    def bounded(batches):
+        for batch in batches:
+            assert batch.nbytes <= most, f"{batch.nbytes} bytes in a batch"
+            yield batch
+
+    monkeypatch.setattr(
+        simhash, "with_fingerprints", lambda rows, *args: fingerprinted(rows.mapInArrow(bounded, rows.schema), *args)
+    )
+    docs = spark.range(200).coalesce(1).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 20000) AS text")
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    assert simhash.near_duplicates(docs).count() == 200
+    assert spark.conf.get(key, None) == before
