@@ -81,7 +81,8 @@ class BucketedTable:
         chosen = range(self.buckets) if buckets is None else buckets
         full = [b for b in chosen if slots[b] >= 0]
         if not full:
-            return self.spark.createDataFrame([], self.schema)
+            # The condition tells the optimizer that nothing is there, so it leaves out joins with it.
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         schema = StructType([*self.schema.fields]).add("_slot", IntegerType()).add("_bucket", IntegerType())
         rows = self.spark.read.schema(schema).parquet(os.path.join(self.path, "rows"))
         # A condition on folder names alone, so only these folders are read.

@@ -44,11 +44,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextlib.contextmanager
-def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
-    """Like :func:`stored`, for the duration of a ``with`` block; the files go at its end."""
+def stored_for_now(df: DataFrame, name: str, *by: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for the duration of a ``with`` block; the files go at its end.
+
+    Rows lie in a folder per value of the columns ``by``, so a reader of some values skips the rest.
+    """
     path = fresh_folder(df.sparkSession, name)
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*by).parquet(path)
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:
         target, fs = file_system(df.sparkSession, path)

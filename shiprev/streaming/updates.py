@@ -31,7 +31,7 @@ from shiprev.operators.filters import ORDERED_BEFORE, SEGMENT, SHIPPED_AFTER, as
 from shiprev.sources.buckets import BUCKETS, BucketedTable
 from shiprev.storage import stored_for_now
 from shiprev.streaming.run import Run, last_batch
-from shiprev.streaming.sources import split_tables
+from shiprev.streaming.sources import TABLES, split_tables
 
 LOG, ORDERS = "change_log", "orders"
 RESULT_SCHEMA = "l_orderkey long, revenue decimal(31,4), o_orderdate date, o_shippriority int, listed boolean"
@@ -78,13 +78,31 @@ def _among(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.alias("a").join(others.select(*keys).alias("b"), same, "left_semi")
 
 
-def replaced_versions(rows: DataFrame, table: BucketedTable, base: int | None, values: Sequence[str]) -> DataFrame:
-    """The keys whose current row changes: ``keys``, and structs ``old`` (null if new) and ``new``."""
-    version = F.struct("arrived_at", *values)
-    newest = rows.groupBy(*table.keys).agg(F.max(version).alias("version"))
+def newest_rows(batch: DataFrame) -> DataFrame:
+    """The newest row of every key among arriving rows of all three relations, with its ``relation``.
+
+    A row has no values in the columns of other relations, so one comparison suits them all.
+    """
+    relation = F.coalesce(*[F.when(F.col(key).isNotNull(), name) for name, key in TABLES.items()])
+    keys = ["relation", *[k for names, _ in VERSIONS.values() for k in names]]
+    version = F.struct("arrived_at", *[c for _, values in VERSIONS.values() for c in values])
+    known = batch.withColumn("relation", relation).where(F.col("relation").isNotNull())
+    return known.groupBy(*keys).agg(F.max(version).alias("version")).select(*keys, "version.*")
+
+
+def replaced_versions(newest: DataFrame, table: BucketedTable, base: int | None, values: Sequence[str]) -> DataFrame:
+    """The keys whose current row changes: ``keys``, and structs ``old`` (null if new) and ``new``.
+
+    ``newest`` has one row per key; it is read more than once, so pass a stored table.
+    """
+    version = F.struct("arrived_at", *values).alias("version")
+    newest = newest.select(*table.keys, version)
+    if base is None:
+        none = F.lit(None).cast(newest.schema["version"].dataType)
+        return newest.select(*table.keys, none.alias("old"), F.col("version").alias("new"))
     held = _among(table.read(base, table.touched(newest)), newest, table.keys)
     both = newest.withColumn("held", F.lit(False)).unionByName(
-        held.select(*table.keys, version.alias("version"), F.lit(True).alias("held"))
+        held.select(*table.keys, version, F.lit(True).alias("held"))
     )
     found = both.groupBy(*table.keys).agg(
         F.max(F.when(F.col("held"), F.col("version"))).alias("old"), F.max("version").alias("new")
@@ -92,6 +110,21 @@ def replaced_versions(rows: DataFrame, table: BucketedTable, base: int | None, v
     return found.where(~F.col("old").eqNullSafe(F.col("new")))
 
 
+def _touched(orders: DataFrame, *tables: BucketedTable) -> dict[int, list[int]]:
+    """The buckets that hold the given orders, by the number of buckets of a table.
+
+    All ``tables`` are kept by order key, so those with equally many buckets share one look.
+    """
+    return {n: table.touched(orders.toDF(*table.keys)) for n, table in {t.buckets: t for t in tables}.items()}
+
+
+def _added_up(steps: DataFrame) -> DataFrame:
+    """Per order the sums over rows of ``TOTALS_SCHEMA``."""
+    return steps.groupBy("l_orderkey").agg(
+        F.sum("n").alias("n"), F.sum("terms").alias("terms"), F.sum("total").cast("decimal(38,4)").alias("total")
+    )
+
+
 class UpdateSink:
     """``foreachBatch`` handler over the arriving rows of all three relations."""
 
@@ -112,30 +145,36 @@ class UpdateSink:
         name, base = run.start(spark, batch_id), batch_id - 1 if batch_id else None
         results = BucketedTable(spark, os.path.join(self.output, ORDERS), RESULT_SCHEMA, ["l_orderkey"], self.buckets, run=name)
         with contextlib.ExitStack() as stack:
-            keep = lambda df, what: stack.enter_context(stored_for_now(df, what))
+            keep = lambda df, what, *by: stack.enter_context(stored_for_now(df, what, *by))
+            arrived = keep(newest_rows(batch), "arrived", "relation")
             tables, changed = {}, {}
-            for rows, (relation, (keys, values)) in zip(split_tables(keep(batch, "arrived")), VERSIONS.items()):
+            for source, (relation, (keys, values)) in zip(TABLES, VERSIONS.items()):
+                [rows] = split_tables(arrived.where(F.col("relation") == source), source)
                 fields = [f"{k} {'int' if k == 'l_linenumber' else 'long'}" for k in keys]
                 fields += ["arrived_at timestamp", *[f"{c} {t}" for c, t in values.items()]]
                 table = tables[relation] = self._table(spark, relation, ", ".join(fields), keys)
-                changed[relation] = keep(replaced_versions(rows, table, base, [*values]), relation)
+                found = replaced_versions(rows, table, base, [*values])
+                # At first every stored row is a change as it is, so it need not be stored again.
+                changed[relation] = found if base is None else keep(found, relation)
                 table.merge(changed[relation].select(*keys, "new.*"), base, batch_id)
 
             totals = self._table(spark, "totals", TOTALS_SCHEMA, ["l_orderkey"])
-            moved = keep(self._moved(changed["lines"], totals, base), "totals")
+            steps = keep(self._steps(changed["lines"]), "steps")
+            moved = steps if base is None else keep(self._moved(steps, totals, base), "totals")
             totals.merge(moved, base, batch_id)
 
-            concerned = keep(self._concerned(changed, moved, tables["orders"].read(batch_id)), "concerned")
-            now = self._result(concerned, tables, totals, batch_id)
-            before = _among(results.read(base, results.touched(concerned)).where("listed"), concerned, ["l_orderkey"])
+            concerned = keep(self._concerned(changed, moved, tables["orders"].read(base)), "concerned")
+            touched = {} if base is None else _touched(concerned, tables["orders"], totals, results)
+            now = self._result(concerned, tables, totals, batch_id, touched)
+            before = _among(results.read(base, touched.get(results.buckets)).where("listed"), concerned, ["l_orderkey"])
             changes = keep(self._changes(before, now), "changes")
             self._log(changes, batch_id)
             listed = F.col("change") != "withdrawn"
             results.merge(changes.select(*RESULT, listed.alias("listed")), base, batch_id)
         run.done(spark, name, batch_id)
 
-    def _moved(self, lines: DataFrame, totals: BucketedTable, base: int | None) -> DataFrame:
-        """The new sums of the orders whose lines changed, from what goes off and on."""
+    def _steps(self, lines: DataFrame) -> DataFrame:
+        """What the changed lines take off the sums of their orders and put on."""
         sign = lambda n, side: F.struct(F.lit(n).cast("long").alias("sign"), f"{side}.l_extendedprice", f"{side}.l_discount", f"{side}.l_shipdate")
         versions = lines.select("l_orderkey", F.explode(F.array(sign(-1, "old"), sign(1, "new"))).alias("v"))
         # A line without an old version has nulls there, and so no ship date that qualifies.
@@ -146,27 +185,36 @@ class UpdateSink:
             F.when(line_revenue().isNull(), 0).otherwise(F.col("sign")).alias("terms"),
             (F.coalesce(line_revenue(), F.lit(0)) * F.col("sign").cast("int")).cast("decimal(38,4)").alias("total"),
         )
-        add = [F.sum("n").alias("n"), F.sum("terms").alias("terms"), F.sum("total").cast("decimal(38,4)").alias("total")]
-        steps = steps.groupBy("l_orderkey").agg(*add).where("n <> 0 or terms <> 0 or total <> 0")
+        return _added_up(steps).where("n <> 0 or terms <> 0 or total <> 0")
+
+    @staticmethod
+    def _moved(steps: DataFrame, totals: BucketedTable, base: int) -> DataFrame:
+        """The new sums of the orders with ``steps``, which is read more than once."""
         held = _among(totals.read(base, totals.touched(steps)), steps, ["l_orderkey"])
-        return steps.unionByName(held).groupBy("l_orderkey").agg(*add)
+        return _added_up(steps.unionByName(held))
 
     def _concerned(self, changed: dict[str, DataFrame], moved: DataFrame, orders: DataFrame) -> DataFrame:
-        """The keys of all orders that a change can have added, changed or withdrawn."""
+        """The keys of all orders that a change can have added, changed or withdrawn.
+
+        ``orders`` are those held before, as the others are among the changed ones.
+        """
         member = lambda side: F.coalesce(F.col(f"{side}.c_mktsegment") == self.segment, F.lit(False))
         crossed = changed["customers"].where(member("old") != member("new"))
         theirs = orders.join(crossed, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
         found = moved.select("l_orderkey").union(changed["orders"].select("o_orderkey")).union(theirs.select("o_orderkey"))
         return found.distinct()
 
-    def _result(self, concerned: DataFrame, tables: dict[str, BucketedTable], totals: BucketedTable, version: int) -> DataFrame:
+    def _result(
+        self, concerned: DataFrame, tables: dict[str, BucketedTable], totals: BucketedTable, version: int,
+        touched: dict[int, list[int]],
+    ) -> DataFrame:
         """The rows of the result for the concerned orders that qualify now."""
         keys = concerned.select(F.col("l_orderkey").alias("o_orderkey"))
-        orders = tables["orders"].read(version, tables["orders"].touched(keys)).where(F.col("o_orderdate") < F.lit(self.before))
+        orders = tables["orders"].read(version, touched.get(tables["orders"].buckets)).where(F.col("o_orderdate") < F.lit(self.before))
         orders = _among(orders, keys, ["o_orderkey"])
         members = tables["customers"].read(version).where(F.col("c_mktsegment") == self.segment)
         orders = orders.join(members.select("c_custkey"), F.col("o_custkey") == F.col("c_custkey"), "left_semi")
-        sums = totals.read(version, totals.touched(concerned)).where("n > 0")
+        sums = totals.read(version, touched.get(totals.buckets)).where("n > 0")
         revenue = as_revenue(F.when(F.col("terms") > 0, F.col("total")))
         found = orders.join(sums, F.col("o_orderkey") == F.col("l_orderkey"))
         return found.select("l_orderkey", revenue.alias("revenue"), "o_orderdate", "o_shippriority")

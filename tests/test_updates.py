@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql.types import DateType, DecimalType, StructType
 
 from shiprev import schemas
+from shiprev.sources.buckets import BucketedTable
 from shiprev.streaming import updates
 from tests import fixtures as fx
 from tests.conftest import rows_of
@@ -105,3 +106,32 @@ def test_random_updates_equal_the_query_over_current_rows(spark, scratch, seed):
             terms = [float(p) * (1 - float(d)) for p, d, _ in mine if p and d]
             want[key] = (round(sum(terms), 4) if terms else None, date, priority)
     assert {k: (None if v[0] is None else float(v[0]), *v[1:]) for k, v in got.items()} == want
+
+
+def test_repeated_and_keyless_rows_of_a_batch(spark, scratch):
+    # Made-up rows: copies, two prices at the same instant, and rows whose key is missing.
+    u = Updates(spark, scratch)
+    price = lambda p, key=10, number=1, hour=2: (key, number, p, "0.00", "1995-04-01", hour)
+    got = u.send(
+        customers=[(1, "BUILDING", 1), (1, "BUILDING", 1), (None, "BUILDING", 1)],
+        orders=[(10, 1, "1995-01-01", 0, 1), (10, 1, "1995-01-01", 0, 1), (None, 1, "1995-01-01", 0, 1)],
+        lines=[price("5.00"), price("7.00"), price("9.00", hour=1), price("1.00", number=None), price("3.00", key=None)],
+    )
+    assert got == {10: ("8", "1995-01-01", 0)}
+    assert u.send(lines=[price("7.00"), price("2.00", number=None, hour=3), price("4.00", key=None, hour=3)]) == {
+        10: ("9", "1995-01-01", 0)
+    }
+
+
+def test_first_rows_are_neither_grouped_nor_joined_again(spark, scratch):
+    rows = updates.newest_rows(arrivals(spark, customers=[(1, "BUILDING", 1), (1, None, 2), (2, None, 1)]))
+    rows.write.parquet(os.path.join(scratch, "rows"))
+    stored = spark.read.parquet(os.path.join(scratch, "rows"))
+    table = BucketedTable(spark, os.path.join(scratch, "t"), "c_custkey long, arrived_at timestamp, c_mktsegment string", ["c_custkey"])
+    found = updates.replaced_versions(stored, table, None, ["c_mktsegment"])
+    assert {r.c_custkey: (r.old, r.new.c_mktsegment) for r in found.collect()} == {1: (None, None), 2: (None, None)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    # An empty table leaves no trace in the plan of a join with it.
+    joined = stored.join(table.read(None).select("c_custkey"), "c_custkey", "left_anti")
+    assert "Join" not in joined._jdf.queryExecution().executedPlan().toString()
