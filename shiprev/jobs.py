Store only needed rows of parsed files (shipping_priority_from_files)

Symptom: Every parsed line was stored with all its columns and read again twice, though the query filters most customers and half of the orders away.
Evidence: Over the small tables the query read 1,310,063 rows at 1,313 CPU seconds a GB.
Fix: Parsed lines pass the filters before they are stored, with the columns that the query uses; malformed lines are kept whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 843 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 8.63 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5520 -> 4166 s, shuffle 0.88 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 52.76 -> 52.22 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 528 -> 528 MB; with hot keys, at 1 GB of input CPU 1412 -> 1007 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 8.58 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -646,13 +646,22 @@ def shipping_priority_from_files(
 
     Writes the sorted result and the malformed lines under ``output``, replacing what was
     there, and returns the written result, sorted."""
+    segment, before = params.get("segment", SEGMENT), params.get("ordered_before", ORDERED_BEFORE)
+    after = params.get("shipped_after", SHIPPED_AFTER)
+    needed = (
+        (customers, sp.CUSTOMER_USED, F.col("c_mktsegment") == F.lit(segment)),
+        (orders, sp.ORDER_USED, F.col("o_orderdate") < F.lit(filters.as_date(before))),
+        (lines, sp.LINE_USED, F.col("l_shipdate") > F.lit(filters.as_date(after))),
+    )
+    malformed, well_formed = F.col("status") == feed.REJECTED, F.col("status") == feed.LOADED
     parsed = []
-    for relation, path in zip(feed.RELATIONS, (customers, orders, lines)):
+    for relation, (path, used, qualifies) in zip(feed.RELATIONS, needed):
         rows = feed.classify(feed.read_large_files(spark, relation, path), relation)
-        # Of well-formed lines only the typed columns are read again.
-        rows = rows.withColumn("line", F.when(F.col("status") == feed.REJECTED, F.col("line")))
+        # Only malformed lines and what the query uses are read again, so nothing else is stored.
+        rows = rows.where(malformed | (well_formed & qualifies)).withColumn("line", F.when(malformed, F.col("line")))
+        rows = rows.select("file_name", "line_no", "relation", "status", "reason", "field", "line", *used)
         parsed.append(storage.stored(rows, f"parsed-{relation}"))
-    loaded = [rows.where(F.col("status") == feed.LOADED) for rows in parsed]
+    loaded = [rows.where(well_formed) for rows in parsed]
     rejected = functools.reduce(DataFrame.unionByName, [feed.rejected(rows) for rows in parsed])
     return _write_query(spark, loaded, rejected, output, **params)
 

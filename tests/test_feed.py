@@ -312,3 +312,34 @@ def test_a_field_that_looks_plain_always_fits_its_type(spark):
         plain = rows.where(F.col("token").rlike(f"^{parsing.plain_field(dtype, '|')}$"))
         assert plain.count() > 0
         assert plain.where(parsing.typed(F.col("token"), dtype)[1].isNotNull()).count() == 0
+
+
+def test_of_parsed_files_only_what_the_query_needs_is_stored(spark, scratch, monkeypatch):
+    # Made-up files: of each relation a row that qualifies, one that does not, and a malformed one.
+    line = lambda order, shipped: f"{order}|1|1|1|1.00|10.00|0.10|0.00|N|O|{shipped}|1995-01-01|1995-01-01|a|b|c|"
+    texts = {
+        "customer": ["1|n|a|1|p|1.00|BUILDING|c|", "2|n|a|1|p|1.00|building|c|", "3|n|a||p|1.00|BUILDING|c|"],
+        "orders": ["1|1|O|1.00|1995-01-01|p|c|0|t|", "2|1|O|1.00|1995-03-15|p|c|0|t|", "3|1|O|1.00||p|c|0|t|"],
+        "lineitem": [line(1, "1995-01-01"), line(1, "1993-03-15"), line("x", "1995-01-01")],
+    }
+    for relation, rows in texts.items():
+        with open(os.path.join(scratch, f"{relation}.tbl"), "w", encoding="utf-8") as f:
+            f.write("\n".join(rows) + "\n")
+    stored, keep = {}, jobs.storage.stored
+
+    def noted(df, name):
+        stored[name] = ({r.status for r in df.collect()}, df.count(), len(df.columns))
+        return keep(df, name)
+
+    monkeypatch.setattr(jobs.storage, "stored", noted)
+    out = os.path.join(scratch, "out")
+    result = jobs.shipping_priority_from_files(spark, *[os.path.join(scratch, f"{r}.tbl") for r in texts], out)
+    assert [(r.l_orderkey, str(r.revenue)) for r in result.collect()] == [(1, "9.0000")]
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert sorted((r.file_name, r.line_no, r.field, r.line) for r in rejects) == [
+        ("customer/customer.tbl", 3, "c_nationkey", texts["customer"][2]),
+        ("lineitem/lineitem.tbl", 3, "l_orderkey", texts["lineitem"][2]),
+        ("orders/orders.tbl", 3, "o_orderdate", texts["orders"][2]),
+    ]
+    both = {feed.LOADED, feed.REJECTED}
+    assert stored == {"parsed-customer": (both, 2, 9), "parsed-orders": (both, 2, 11), "parsed-lineitem": (both, 2, 12)}
